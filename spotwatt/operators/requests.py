@@ -26,8 +26,8 @@ WHOLE_RANGES = {
 JSON_KEYS = {name: name.capitalize() if name in FUEL_COLUMNS else name for name in MODEL_INPUTS}
 
 _PLAIN_DECIMAL = r"\A[+-]?(?:\d+(?:\.\d*)?|\.\d+)\z"
-_FIELDS = struct_of(**dict.fromkeys(JSON_KEYS.values(), VariantType()))
-_ENVELOPE = struct_of(bodies=ArrayType(_FIELDS), seal=LongType(), malformed=StringType())
+_FIELDS = struct_of(**dict.fromkeys(JSON_KEYS.values(), VariantType()), seal=LongType())
+_ENVELOPE = struct_of(parts=ArrayType(_FIELDS), malformed=StringType())
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -74,16 +74,18 @@ def as_sent(model_input: DataFrame) -> DataFrame:
 def _parse_enveloped(body: Column) -> Column:
     """Spark's parser ignores whatever follows the first JSON value, so the body is parsed in an envelope.
 
-    The envelope's seal is only reached if the body ends cleanly. Fields are read as variants, which keep
-    the number 1, the text "1" and ``true`` apart.
+    The body lies between two seals, which it can't forge as they are its own hash. Fields are read as
+    variants, which keep the number 1, the text "1" and ``true`` apart.
     """
-    enveloped = F.concat(F.lit('{"bodies":['), body, F.lit('],"seal":'), F.xxhash64(body), F.lit("}"))
-    return F.from_json(enveloped, _ENVELOPE, _STRICT_JSON)
+    seal = F.concat(F.lit('{"seal":'), F.xxhash64(body), F.lit("}"))
+    parts = F.concat(F.lit('{"parts":['), seal, F.lit(","), body, F.lit(","), seal, F.lit("]}"))
+    return F.from_json(parts, _ENVELOPE, _STRICT_JSON)
 
 
 def _only_object(envelope: Column, body: Column) -> Column:
-    is_intact = envelope.malformed.isNull() & (envelope.seal == F.xxhash64(body))
-    return F.when(is_intact & (F.size(envelope.bodies) == 1), F.get(envelope.bodies, 0))
+    opening, content, closing = (F.get(envelope.parts, place) for place in range(3))
+    is_sealed = (opening.seal == F.xxhash64(body)) & (closing.seal == opening.seal)
+    return F.when(envelope.malformed.isNull() & is_sealed, content)
 
 
 def _is_text(field: Column) -> Column:
