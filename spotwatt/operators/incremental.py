@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from spotwatt.functions.times import hour_start, utc_month
 from spotwatt.operators.features import WEEK_ROWS, add_features
 from spotwatt.operators.frames import union_all
-from spotwatt.operators.ordering import first_rows, time_blocks
+from spotwatt.operators.ordering import first_rows
 from spotwatt.operators.series import hourly_market
 from spotwatt.schemas import LOAD, NUMERIC_FEATURES, PRICE, SERIES_KEY, TIME, ZONE
 from spotwatt.scratch import materialize
@@ -56,7 +56,7 @@ def matrix_changes(
     """
     anchor = F.col("anchor")
     needed = readings.join(scope, ZONE).where(anchor.isNull() | (hour_start(F.col(TIME)) > anchor[TIME]))
-    anchors = time_blocks(scope.where(anchor.isNotNull()).select(ZONE, "anchor.*"))
+    anchors = scope.where(anchor.isNotNull()).select(ZONE, "anchor.*")
     rebuilt = add_features(union_all([hourly_market(needed), anchors]))
 
     def affected(matrix: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from spotwatt.functions import metrics
 from spotwatt.functions.numbers import finite_or_null, is_finite
 from spotwatt.functions.times import epoch_hour, hour_start, next_epoch_hour_at, parse_utc
 from spotwatt.operators.frames import rows_of
-from spotwatt.operators.series import resample_hourly
+from spotwatt.operators.series import hourly_prices
 from spotwatt.operators.split_checks import ALL_ZONES
 from spotwatt.schemas import PREDICTION, PRICE, TIME, ZONE
 
@@ -20,7 +20,9 @@ NAIVE_PREDICTORS = ("lag_24h", "lag_168h")
 def prediction_history(log: DataFrame) -> DataFrame:
     """Every served prediction, newest first. An unreadable time is null and comes last."""
     timed = log.select(parse_utc(F.col("logged_at")).alias("logged_time"), PREDICTION, "model_alias")
-    return timed.orderBy(F.desc_nulls_last("logged_time"))
+    # A tie-breaker lets the sort spread a burst of equal or unreadable times over many tasks.
+    numbered = timed.withColumn("arrival", F.monotonically_increasing_id())
+    return numbered.orderBy(F.desc_nulls_last("logged_time"), "arrival").drop("arrival")
 
 
 def prediction_summary(log: DataFrame) -> DataFrame:
@@ -51,10 +53,8 @@ def served_accuracy(log: DataFrame, prices: DataFrame) -> DataFrame:
     target = next_epoch_hour_at(parse_utc(F.col("logged_at")), F.col("dayofweek"), F.col("hour"))
     # Keyed differently from the aggregation, the prices get a shuffle of their own before the join.
     # Only then can adaptive execution split an hour that draws much of the traffic.
-    actuals = resample_hourly(prices, [ZONE], PRICE).select(
-        ZONE, epoch_hour(F.col(TIME)).alias("target"), F.col("mean_value").alias("actual")
-    )
-    actual, predicted = F.col("actual"), finite_or_null(F.col(PREDICTION))
+    actuals = hourly_prices(prices).select(ZONE, epoch_hour(F.col(TIME)).alias("target"), PRICE)
+    actual, predicted = F.col(PRICE), finite_or_null(F.col(PREDICTION))
     return (
         log.withColumn("target", target)
         .join(actuals, [ZONE, "target"], "left")

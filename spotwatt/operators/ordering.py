@@ -6,13 +6,13 @@ blocks, and whatever crosses a boundary is worked out from a summary of one row
 are exactly those of the plain window. Keys must not be null.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from spotwatt.functions.times import epoch_hour
-from spotwatt.schemas import TIME
+from spotwatt.schemas import TIME, ZONE
 from spotwatt.scratch import materialize
 
 BLOCK = "block"
@@ -21,10 +21,11 @@ BLOCK_ROWS = "block_rows"
 ROWS_BEFORE = "rows_before"
 KEY_ROWS = "key_rows"
 
-HOURS_PER_BLOCK = 1024
+HOURS_PER_BLOCK = 672
 ROWS_PER_CHUNK = 4096
 
 Order = Sequence[Column | str]
+WindowStep = Callable[[WindowSpec], dict[str, Column]]
 
 
 def time_blocks(rows: DataFrame, hours: int = HOURS_PER_BLOCK) -> DataFrame:
@@ -68,6 +69,11 @@ def number_rows(blocked: DataFrame, keys: Sequence[str], order: Order) -> DataFr
     )
 
 
+def number_in_time(rows: DataFrame) -> DataFrame:
+    """:func:`number_rows` along each zone's time order."""
+    return number_rows(time_blocks(rows), [ZONE], [TIME])
+
+
 def number_and_fill(blocked: DataFrame, keys: Sequence[str], order: str, fill: Sequence[str]) -> DataFrame:
     """:func:`number_rows` that also replaces nulls in ``fill`` by the key's latest earlier value."""
     closing = [
@@ -99,29 +105,23 @@ def _add_offsets(numbered_in_block: DataFrame, offsets: DataFrame, keys: Sequenc
 
 
 def look_back(
-    numbered: DataFrame,
-    keys: Sequence[str],
-    reach: int,
-    columns: Callable[[WindowSpec], Mapping[str, Column]],
-    chunk_rows: int = ROWS_PER_CHUNK,
+    numbered: DataFrame, keys: Sequence[str], reach: int, *steps: WindowStep, chunk_rows: int = ROWS_PER_CHUNK
 ) -> DataFrame:
-    """Add window columns that look at most ``reach`` rows back along ``row_no``.
+    """Add window columns that depend on at most ``reach`` earlier rows along ``row_no``.
 
     Each key is dealt into chunks of ``chunk_rows``. A chunk also borrows the ``reach`` rows before it,
-    which are dropped again once the window has seen them.
+    which are dropped again once the windows have seen them.
 
     Args:
-        columns: Builds the new columns from an ordered window without a frame.
+        steps: Each builds columns from an ordered window without a frame, and may use those of earlier
+            steps. All share one shuffle and one sort.
     """
     index = F.col(ROW_NO) - 1
     own_chunk = F.floor(index / chunk_rows)
-    chunks = F.sequence(own_chunk, F.floor((index + reach) / chunk_rows))
-    return (
-        numbered.withColumn("chunk", F.explode(chunks))
-        .withColumns(dict(columns(Window.partitionBy(*keys, "chunk").orderBy(ROW_NO))))
-        .where(F.col("chunk") == own_chunk)
-        .drop("chunk")
-    )
+    rows = numbered.withColumn("chunk", F.explode(F.sequence(own_chunk, F.floor((index + reach) / chunk_rows))))
+    for step in steps:
+        rows = rows.withColumns(step(Window.partitionBy(*keys, "chunk").orderBy(ROW_NO)))
+    return rows.where(F.col("chunk") == own_chunk).drop("chunk")
 
 
 def with_previous(blocked: DataFrame, keys: Sequence[str], order: Order, column: str) -> DataFrame:

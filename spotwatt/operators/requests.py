@@ -4,14 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, VariantType
 
-from spotwatt.schemas import (
-    FUEL_COLUMNS,
-    MODEL_INPUTS,
-    NUMERIC_FEATURES,
-    PRICE_CAP_FLAG,
-    ZONE,
-    struct_of,
-)
+from spotwatt.functions.times import hour_start
+from spotwatt.schemas import FUEL_COLUMNS, MODEL_INPUTS, NUMERIC_FEATURES, PRICE_CAP_FLAG, ZONE, struct_of
 
 BAD_BODY = "body"
 
@@ -41,16 +35,17 @@ def validate(requests: DataFrame) -> DataFrame:
     ``errors`` is 'body' unless the body is one JSON object, and otherwise lists the failing fields.
     """
     fields = F.col("fields")
-    values = {name: _number(fields[JSON_KEYS[name]]) for name in NUMERIC_FEATURES}
-    wholes = {name: _whole(F.col(name), *bounds) for name, bounds in WHOLE_RANGES.items()}
+    numbers = F.transform(F.array(*[f"fields.{JSON_KEYS[name]}" for name in NUMERIC_FEATURES]), _number)
+    values = {name: F.get("numbers", place) for place, name in enumerate(NUMERIC_FEATURES)}
+    wholes = {name: _whole(values[name], *bounds) for name, bounds in WHOLE_RANGES.items()}
     failing = F.concat_ws(",", *[F.when(F.col(name).isNull(), name) for name in sorted(MODEL_INPUTS)])
     accepted = F.col("errors") == ""
     return (
         # Exploding a single element keeps the optimizer from parsing the body again for each field.
         requests.withColumn("envelope", F.explode(F.array(_parse_enveloped(F.col("body")))))
         .withColumn("fields", _only_object(F.col("envelope"), F.col("body")))
-        .withColumns({ZONE: _text(fields[ZONE]), **values})
-        .withColumns(wholes)
+        .withColumn("numbers", numbers)
+        .withColumns({ZONE: _text(fields[ZONE]), **values, **wholes})
         .withColumn("errors", F.when(fields.isNull(), BAD_BODY).otherwise(failing))
         .select(
             *requests.columns,
@@ -61,6 +56,27 @@ def validate(requests: DataFrame) -> DataFrame:
     )
 
 
+def hourly_quality(deliveries: DataFrame) -> DataFrame:
+    """Per UTC hour: the deliveries, the distinct requests, and how many of these were accepted or refused.
+
+    Args:
+        deliveries: Validated requests, each row standing for a number of ``deliveries``.
+    """
+    errors = F.col("errors")
+    return (
+        deliveries.groupBy(hour_start(F.col("received_at")).alias("hour_start"), "request_id", "errors")
+        .agg(F.sum("deliveries").alias("deliveries"))
+        .groupBy("hour_start")
+        .agg(
+            F.sum("deliveries").alias("deliveries"),
+            F.count("*").alias("requests"),
+            F.count_if(errors == "").alias("accepted"),
+            F.count_if(errors == BAD_BODY).alias("bad_body"),
+            F.count_if(~errors.isin("", BAD_BODY)).alias("bad_fields"),
+        )
+    )
+
+
 def as_model_input(accepted: DataFrame) -> DataFrame:
     """Shift ``dayofweek`` from the requests' Monday 0 to the Monday 1 that the model was trained on."""
     return accepted.withColumn("dayofweek", F.col("dayofweek") + 1)

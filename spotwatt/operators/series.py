@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ByteType, DoubleType, StringType, TimestampType
 
 from spotwatt.functions.numbers import stored_mean
-from spotwatt.functions.times import epoch_hour, from_epoch_hour, hour_start
+from spotwatt.functions.times import HOURS_PER_DAY, epoch_hour, from_epoch_hour, hour_start
 from spotwatt.operators.frames import union_all
 from spotwatt.operators.ordering import BLOCK, time_blocks, with_previous
 from spotwatt.schemas import (
@@ -82,26 +82,23 @@ def align_on_prices(readings: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
 
 def hourly_market(readings: DataFrame) -> DataFrame:
-    """Hourly means of the aligned series, one row per priced hour, in time blocks.
+    """Hourly means of the aligned series, one row per priced hour.
 
-    Alignment comes first, so a reading between two price instants plays no part.
+    Alignment comes first, so a reading between two price instants plays no part. One shuffle by zone and day
+    serves both groupings.
     """
-    return _hourly_means(align_on_prices(_gather_blocks(readings), keep=[BLOCK]), MARKET_COLUMNS)
+    days = time_blocks(readings, HOURS_PER_DAY).repartition(ZONE, BLOCK)
+    return (
+        align_on_prices(days, keep=[BLOCK])
+        .groupBy(ZONE, BLOCK, hour_start(F.col(TIME)).alias(TIME))
+        .agg(*[stored_mean(F.col(name)).alias(name) for name in MARKET_COLUMNS])
+        .drop(BLOCK)
+    )
 
 
 def hourly_prices(prices: DataFrame) -> DataFrame:
-    """The mean price of every hour that has a price row, in time blocks."""
-    return _hourly_means(_gather_blocks(prices), [PRICE])
-
-
-def _gather_blocks(rows: DataFrame) -> DataFrame:
-    """Shuffle once by zone and time block, which serves every later grouping and window inside a block."""
-    return time_blocks(rows).repartition(ZONE, BLOCK)
-
-
-def _hourly_means(blocked: DataFrame, columns: Sequence[str]) -> DataFrame:
-    means = [stored_mean(F.col(name)).alias(name) for name in columns]
-    return blocked.groupBy(ZONE, BLOCK, hour_start(F.col(TIME)).alias(TIME)).agg(*means)
+    """The mean price of every hour that has a price row."""
+    return resample_hourly(prices, [ZONE], PRICE).select(*SERIES_KEY, F.col("mean_value").alias(PRICE))
 
 
 def named_series(prices: DataFrame, load: DataFrame, generation: DataFrame, by_fuel: bool = True) -> DataFrame:

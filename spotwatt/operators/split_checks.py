@@ -60,14 +60,14 @@ def split_leakage(sets: DataFrame) -> DataFrame:
     """:func:`split_boundaries` with the number of rows that lie at or before an earlier split's end."""
     boundaries = materialize(split_boundaries(sets))
     seen_until = F.greatest("train_end", only_in("test", F.col("val_end")))
+    # Grouping by the join key itself would tie the count to the join's partitions and keep a hot zone whole.
     leaking = (
         in_datasets(sets, "val", "test")
         .join(boundaries.where("leak"), ZONE)
         .where(F.col(TIME) <= seen_until)
-        .groupBy(ZONE, DATASET)
+        .groupBy(F.struct(ZONE).alias("zone"))
         .count()
-        .groupBy(ZONE)
-        .agg(F.sum("count").alias("leaking_rows"))
+        .select("zone.*", F.col("count").alias("leaking_rows"))
     )
     return boundaries.join(leaking, ZONE, "left").fillna(0, ["leaking_rows"])
 

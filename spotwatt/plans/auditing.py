@@ -17,9 +17,20 @@ from spotwatt.sources.tables import save_result
 log = logging.getLogger(__name__)
 
 
+def open_for_audit(spark: SparkSession, features_path: str) -> DataFrame:
+    """Read the feature sets as they are, and log the row count or the absence of each."""
+    sets = read_feature_sets(spark, features_path, with_positions=True)
+    for dataset, row_count, present in audits.dataset_inventory(sets).collect():
+        if present:
+            log.info("The %s set has %d rows.", dataset, row_count)
+        else:
+            log.warning("The %s set is missing or empty; the audit carries on without it.", dataset)
+    return sets
+
+
 def audit_feature_sets(spark: SparkSession, features_path: str, report_dir: str) -> dict[str, DataFrame]:
     """Write, and return by name, all audits of the feature sets. A missing set or column is reported."""
-    sets = read_feature_sets(spark, features_path, with_positions=True)
+    sets = open_for_audit(spark, features_path)
     reports = {
         "inventory": audits.dataset_inventory(sets),
         "checks": audits.audit_splits(sets),
@@ -33,7 +44,7 @@ def profile_files(spark: SparkSession, paths: Mapping[str, str], report_dir: str
     """Profile any Parquet tables, given by name, and write and return the reports.
 
     ``status`` marks each table 'ok', 'empty' or 'unreadable'. The readable ones go on to ``types``,
-    ``statistics`` and ``sample``.
+    ``statistics`` and ``sample``; only if there are none does the job fail.
     """
     tables = {}
 
@@ -48,11 +59,14 @@ def profile_files(spark: SparkSession, paths: Mapping[str, str], report_dir: str
         return {profiling.TABLE: name, "status": status}
 
     statuses = map_concurrently(spark, open_table, paths)
-    reports = {"status": local_table(spark, statuses, f"{profiling.TABLE} string, status string")}
-    if tables:
-        reports["types"] = profiling.column_types(tables)
-        reports["statistics"] = profiling.profile_tables(tables)
-        reports["sample"] = profiling.preview_rows(tables)
+    if not tables:
+        raise FileNotFoundError(f"None of these tables can be read: {', '.join(paths.values())}.")
+    reports = {
+        "status": local_table(spark, statuses, f"{profiling.TABLE} string, status string"),
+        "types": profiling.column_types(tables),
+        "statistics": profiling.profile_tables(tables),
+        "sample": profiling.preview_rows(tables),
+    }
     return _save_reports(spark, reports, report_dir)
 
 

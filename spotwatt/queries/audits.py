@@ -6,39 +6,40 @@ from spotwatt.operators import audits, split_checks
 from spotwatt.operators.frames import union_labelled
 from spotwatt.operators.profiling import TABLE
 from spotwatt.operators.split_checks import in_datasets
+from spotwatt.plans.auditing import open_for_audit
 from spotwatt.schemas import FEATURE_FILES, PREDICTION_LOG, STORED_LOAD
-from spotwatt.sources.feature_sets import read_feature_sets
 from spotwatt.sources.tables import read_as_found, read_from
 
 
 def audit_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Types, nulls, time order, extreme prices and leakage of the splits, and a verdict."""
-    return audits.audit_splits(_as_found(spark, data_dir))
+    return audits.audit_splits(open_for_audit(spark, FEATURE_FILES.path_in(data_dir)))
 
 
 def audit_missing_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The missing values of the train and test sets, with each set marked Clean or Review."""
-    return audits.audit_missing_values(in_datasets(_as_found(spark, data_dir), "train", "test"))
+    sets = open_for_audit(spark, FEATURE_FILES.path_in(data_dir))
+    return audits.audit_missing_values(in_datasets(sets, "train", "test"))
 
 
 def sampled_null_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each column's missing share in the train and test sets, estimated from 100,000 rows of each."""
-    return audits.estimate_missing_values(in_datasets(_as_found(spark, data_dir), "train", "test"))
+    return audits.estimate_missing_values(in_datasets(read_as_found(spark, data_dir, FEATURE_FILES), "train", "test"))
 
 
 def audit_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the four sets are ready for training, by overlap, row counts, label and time order."""
-    return audits.audit_readiness(_as_found(spark, data_dir))
+    return audits.audit_readiness(open_for_audit(spark, FEATURE_FILES.path_in(data_dir)))
 
 
 def dataset_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """The row count, or the absence, of each of the four feature sets."""
-    return audits.dataset_inventory(_as_found(spark, data_dir))
+    return audits.dataset_inventory(read_as_found(spark, data_dir, FEATURE_FILES))
 
 
 def check_feature_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full set's shape and null labels, and per zone where training ends and testing starts."""
-    return split_checks.matrix_overview(_as_found(spark, data_dir))
+    return split_checks.matrix_overview(read_as_found(spark, data_dir, FEATURE_FILES))
 
 
 def required_columns_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +79,3 @@ def target_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 def target_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean price in training and in testing, per zone and overall."""
     return split_checks.target_drift(read_from(spark, data_dir, FEATURE_FILES))
-
-
-def _as_found(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_feature_sets(spark, FEATURE_FILES.path_in(data_dir), with_positions=True)

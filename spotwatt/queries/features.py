@@ -122,4 +122,4 @@ def next_hour_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _hourly_with_load(spark: SparkSession, data_dir: str) -> DataFrame:
     prices, load = (read_from(spark, data_dir, table) for table in (STORED_PRICES, STORED_LOAD))
-    return series.hourly_market(series.stack_readings(prices, load))
+    return series.hourly_market(series.stack_readings(prices, load)).select(*SERIES_KEY, LOAD)

@@ -13,7 +13,7 @@ from spotwatt.plans.ingestion import ingest_feeds, quarantine_rejects
 from spotwatt.queries.trial import TRIAL_CLOCK, copy_of_store
 from spotwatt.schemas import FUEL, GENERATION, PRICE, SERIES_KEY, STORED_GENERATION, STORED_LOAD, STORED_PRICES
 from spotwatt.scratch import new_folder
-from spotwatt.sources.tables import read_from
+from spotwatt.sources.tables import read_from, spread_feed
 
 
 def ingest_prices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,10 +33,7 @@ def ingest_generation(spark: SparkSession, data_dir: str, clock: datetime = TRIA
 
 def normalize_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed prices and load as one typed series with UTC instants, otherwise uncleaned."""
-    series = {
-        feed.name: cleaning.normalize(read_from(spark, data_dir, feed.landed), feed)
-        for feed in feeds.SINGLE_VALUED
-    }
+    series = {feed.name: cleaning.normalize(_landed(spark, data_dir, feed), feed) for feed in feeds.SINGLE_VALUED}
     return union_labelled(series, "feed")
 
 
@@ -85,8 +82,12 @@ def _ingest_into_copy(spark: SparkSession, data_dir: str, feed: Feed, clock: dat
     return table
 
 
+def _landed(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
+    return spread_feed(read_from(spark, data_dir, feed.landed))
+
+
 def _timed(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
-    return cleaning.with_instants(read_from(spark, data_dir, feed.landed))
+    return cleaning.with_instants(_landed(spark, data_dir, feed))
 
 
 def _incoming(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:

@@ -3,6 +3,7 @@
 import secrets
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from spotwatt.operators.frames import local_table
 from spotwatt.schemas import STORED_TABLES, Table
@@ -36,6 +37,17 @@ def read_store(spark: SparkSession, folder: str) -> list[DataFrame]:
     return [read_from(spark, folder, table) for table in STORED_TABLES]
 
 
+def spread_feed(scan: DataFrame) -> DataFrame:
+    """Deal a freshly read feed out to all cores if its files give too few tasks; a large one is left alone.
+
+    Feeds compress so well that a single file split can hold a million times to parse.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    if 2 * scan.rdd.getNumPartitions() >= cores:
+        return scan
+    return scan.repartition(cores, "fetch_id", F.shiftright("seq", 6))
+
+
 def append_rows(rows: DataFrame, path: str, *partition_by: str) -> None:
     """Append to a table, creating it if absent.
 

@@ -1,6 +1,6 @@
 """Parquet output that a repeated batch can't duplicate."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,16 +52,19 @@ class Ledger:
             self.write(rows, period, batch_id)
             folders.write_marker(self.spark, marker)
 
-    def read(self, is_needed: Callable[[int], bool] = lambda period: True, before: int | None = None) -> DataFrame:
-        """The rows of the needed periods; if ``before`` is given, only those of earlier batches."""
+    def read(
+        self, periods: Collection[int] | None = None, since: int = 0, before_batch: int | None = None
+    ) -> DataFrame:
+        """All rows, or only those of the given periods, of periods from ``since`` on, or of earlier batches."""
         prefix = f"{PERIOD}="
+        names = [name for name in folders.child_names(self.spark, self.path) if name.startswith(prefix)]
         paths = [
-            f"{self.path}/{name}"
-            for name in folders.child_names(self.spark, self.path)
-            if name.startswith(prefix) and is_needed(int(name.removeprefix(prefix)))
+            f"{self.path}/{prefix}{period}"
+            for period in (int(name.removeprefix(prefix)) for name in names)
+            if period >= since and (periods is None or period in periods)
         ]
         if not paths:
             return local_table(self.spark, [], self.schema)
         filed = StructType([*self.schema, StructField(PERIOD, IntegerType()), StructField(BATCH, LongType())])
         rows = self.spark.read.schema(filed).option("basePath", self.path).parquet(*paths)
-        return (rows if before is None else rows.where(F.col(BATCH) < before)).drop(PERIOD, BATCH)
+        return (rows if before_batch is None else rows.where(F.col(BATCH) < before_batch)).drop(PERIOD, BATCH)

@@ -84,12 +84,9 @@ def start_feature_matrix(
     readings = Ledger(spark, f"{state_dir}/readings", READINGS_SCHEMA)
     matrix = MonthlyTable(spark, matrix_path, FEATURE_MATRIX)
 
-    def readings_since(first_month: int) -> DataFrame:
-        return readings.read(lambda month: month >= first_month)
-
     def update(batch: DataFrame, batch_id: int) -> None:
         with cached(batch) as arrived:
             readings.write(arrived, utc_month(F.col(TIME)), batch_id)
-            update_matrix(matrix, arrived, readings_since, tolerance=0.0)
+            update_matrix(matrix, arrived, lambda month: readings.read(since=month), tolerance=0.0)
 
     return start_stream(stack_readings(*sources), update, state_dir, pace)

@@ -16,6 +16,8 @@ from spotwatt.functions.times import utc_month
 from spotwatt.operators import merging
 from spotwatt.operators.cleaning import with_instants
 from spotwatt.schemas import SERIES_KEY, TIME
+from spotwatt.scratch import materialize
+from spotwatt.session import run_concurrently
 from spotwatt.sources.monthly import MonthlyTable, months_of
 from spotwatt.streaming.batch_log import Ledger
 from spotwatt.streaming.runner import CATCH_UP, Pace, cached, read_arrivals, start_stream
@@ -32,15 +34,18 @@ def start_ingestion(
     key, month = list(SERIES_KEY), utc_month(F.col(TIME))
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch) as arrived, cached(arrived.select(*key).distinct()) as touched:
+        with cached(batch) as arrived:
+            touched = materialize(arrived.select(*key).distinct())
             months = months_of(touched)
-            in_months = months.__contains__
-            first_touched = touched.join(landed.read(in_months, before=batch_id), key, "left_anti")
-            originals.write_once(table.read(months).join(first_touched, key, "left_semi"), month, batch_id)
-            landed.write(arrived, month, batch_id)
-
-            history, original = (log.read(in_months).join(touched, key, "left_semi") for log in (landed, originals))
-            table.replace(_settle(history, original, feed), removed=touched, months=months)
+            first_touched = touched.join(landed.read(months, before_batch=batch_id), key, "left_anti")
+            untouched_so_far = table.read(months).join(first_touched, key, "left_semi")
+            run_concurrently(
+                spark,
+                lambda: originals.write_once(untouched_so_far, month, batch_id),
+                lambda: landed.write(arrived, month, batch_id),
+            )
+        history, original = (ledger.read(months).join(touched, key, "left_semi") for ledger in (landed, originals))
+        table.replace(_settle(history, original, feed), removed=touched, months=months)
 
     return start_stream(timed, merge_batch, state_dir, pace)
 

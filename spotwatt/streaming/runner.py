@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -17,6 +18,7 @@ _STATE_ON_DISK = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_starting = Lock()
 
 
 @dataclass(frozen=True)
@@ -65,7 +67,7 @@ def start_stream(
 
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     writer = rows.writeStream.outputMode(output_mode).foreachBatch(handle_in_scope).trigger(**trigger)
-    with _unless_configured(spark, _STATE_ON_DISK):
+    with _starting, _unless_configured(spark, _STATE_ON_DISK):
         return writer.option("checkpointLocation", f"{state_dir}/checkpoint").start()
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
-from spotwatt.functions.times import format_utc, hour_start, utc_day
+from spotwatt.functions.times import epoch_hour, format_utc, utc_day
 from spotwatt.models.registry import MODEL_NAME, Registry
 from spotwatt.operators import monitoring, requests
 from spotwatt.operators.frames import union_all
@@ -56,8 +56,8 @@ def start_scoring(
     }
 
     def answer_batch(batch: DataFrame, batch_id: int) -> None:
-        on_same_day = _days_of(batch).__contains__
-        earlier = union_all(log.read(on_same_day, batch_id).select("request_id") for log in (answers, rejects))
+        days, _ = _days_and_hours(batch)
+        earlier = union_all(log.read(days, before_batch=batch_id).select("request_id") for log in (answers, rejects))
         checked = materialize(requests.validate(batch.distinct().join(earlier, "request_id", "left_anti")))
         scored = requests.as_sent(model.predict(requests.as_model_input(checked.where("accepted"))))
         run_concurrently(
@@ -88,27 +88,13 @@ def start_request_quality(
     """Count deliveries, requests and refusals per hour, writing the hours that each batch changes."""
     seen = Ledger(spark, f"{state_dir}/deliveries", _DELIVERIES)
     output = request_quality_log(spark, state_dir)
-    hour, errors = hour_start(F.col("received_at")).alias("hour_start"), F.col("errors")
 
     def count_batch(batch: DataFrame, batch_id: int) -> None:
         distinct = batch.groupBy(*batch.columns).agg(F.count("*").alias("deliveries"))
         seen.write(requests.validate(distinct), _day_received(), batch_id)
-        changed_hours = (
-            seen.read(_days_of(batch).__contains__)
-            .select("*", hour)
-            .join(batch.select(hour).distinct(), "hour_start", "left_semi")
-            .groupBy("hour_start", "request_id", "errors")
-            .agg(F.sum("deliveries").alias("deliveries"))
-            .groupBy("hour_start")
-            .agg(
-                F.sum("deliveries").alias("deliveries"),
-                F.count("*").alias("requests"),
-                F.count_if(errors == "").alias("accepted"),
-                F.count_if(errors == requests.BAD_BODY).alias("bad_body"),
-                F.count_if(~errors.isin("", requests.BAD_BODY)).alias("bad_fields"),
-            )
-        )
-        output.write(changed_hours, batch_id)
+        days, hours = _days_and_hours(batch)
+        in_changed_hours = seen.read(days).where(epoch_hour(F.col("received_at")).isin(*hours))
+        output.write(requests.hourly_quality(in_changed_hours), batch_id)
 
     return start_stream(read_arrivals(spark, requests_path, SCORE_REQUESTS, pace), count_batch, state_dir, pace)
 
@@ -130,6 +116,7 @@ def _day_received() -> Column:
     return utc_day(F.col("received_at"))
 
 
-def _days_of(batch: DataFrame) -> set[int]:
-    """The calendar bounds the number of days, whatever the size of the batch."""
-    return {row[0] for row in batch.select(_day_received()).distinct().collect()}
+def _days_and_hours(batch: DataFrame) -> tuple[set[int], set[int]]:
+    """When a batch's requests were received. The calendar bounds both sets, whatever the size of the batch."""
+    periods = batch.select(_day_received(), epoch_hour(F.col("received_at"))).distinct().collect()
+    return {day for day, _ in periods}, {hour for _, hour in periods}

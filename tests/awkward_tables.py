@@ -139,7 +139,8 @@ def _requests(random: Random) -> list[dict]:
         fields["country_code"] = _sometimes(random, odd_values, random.choice(ZONES), 0.1)
         body = json.dumps({key: value for key, value in fields.items() if random.random() < 0.99})
         broken = (None, "", "null", "7", f"[{body}]", body[:-1], body + body, body.lower())
-        rows.append({"request_id": request_id, "received_at": at(request_id / 7), "body": _sometimes(random, broken, body)})
+        body = _sometimes(random, broken, body)
+        rows.append({"request_id": request_id, "received_at": at(request_id / 7), "body": body})
     return rows
 
 

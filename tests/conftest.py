@@ -1,5 +1,6 @@
 import os
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import SparkSession
@@ -27,6 +28,14 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session.stop()
 
 
+@pytest.fixture(scope="module")
+def background() -> Iterator[ThreadPoolExecutor]:
+    """Threads for running a module's queries side by side. None outlives the module."""
+    pool = ThreadPoolExecutor(max_workers=5)
+    yield pool
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture(scope="session")
 def small_data() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")

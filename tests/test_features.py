@@ -5,10 +5,11 @@ import pytest
 
 from spotwatt.operators.features import build_matrix, fill_load
 from spotwatt.operators.frames import local_table
+from spotwatt.operators.ordering import number_in_time
 from spotwatt.operators.series import hourly_market
-from spotwatt.operators.splits import SplitRatios, assign_splits, number_in_time, split_earliest
+from spotwatt.operators.splits import SplitRatios, assign_splits, split_earliest
 from spotwatt.plans.transform import save_training_sets
-from spotwatt.schemas import FEATURE_MATRIX, STORED_GENERATION, STORED_LOAD, STORED_PRICES
+from spotwatt.schemas import FEATURE_MATRIX, STORED_PRICES, STORED_TABLES
 from tests.builders import at, data_files, deliver, generation, load, price, readings, records, settings, values
 
 
@@ -50,7 +51,8 @@ def test_fuels_are_zero_beside_any_generation_and_null_without(spark):
 
 def test_load_is_carried_forward_within_its_zone_only(spark):
     prices = [price(hour, 1, zone) for hour in (0, 1, 9000) for zone in "AB"]
-    filled = records(fill_load(hourly_market(readings(spark, prices, [load(0, 5, "A"), load(1, 7, "B")]))), "country_code", "row_no")
+    hourly = hourly_market(readings(spark, prices, [load(0, 5, "A"), load(1, 7, "B")]))
+    filled = records(fill_load(hourly), "country_code", "row_no")
     assert [row["load_mw"] for row in filled] == [5, 5, 5, 0, 7, 7]
     assert [row["source_hour"] for row in filled] == [at(0), at(0), at(0), None, at(1), at(1)]
 
@@ -76,7 +78,7 @@ def test_impossible_ratios_are_refused(ratios):
 
 def test_saved_sets_are_in_time_order_readable_alone_and_replace_earlier_ones(spark, tmp_path):
     prices = [price(hour, hour, zone) for hour in reversed(range(268)) for zone in "BA"]
-    paths = [deliver(tmp_path, STORED_PRICES, prices), deliver(tmp_path, STORED_LOAD, []), deliver(tmp_path, STORED_GENERATION, [])]
+    paths = [deliver(tmp_path, table, prices if table is STORED_PRICES else []) for table in STORED_TABLES]
 
     def stored_keys(dataset):
         files = sorted(data_files(tmp_path / "sets" / f"dataset={dataset}"))

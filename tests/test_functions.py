@@ -18,7 +18,8 @@ def apply(spark, function, kind, inputs):
 
 def measure(spark, actual, predicted):
     pairs = [{"y": y, "p": p} for y, p in zip(actual, predicted, strict=True)]
-    return records(local_table(spark, pairs, "y double, p double").agg(*metrics.error_metrics(F.col("y"), F.col("p"))))[0]
+    errors = metrics.error_metrics(F.col("y"), F.col("p"))
+    return records(local_table(spark, pairs, "y double, p double").agg(*errors))[0]
 
 
 def test_one_local_time_names_two_instants_when_clocks_go_back(spark):

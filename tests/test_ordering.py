@@ -47,7 +47,7 @@ def test_looking_back_across_chunks(series, chunk_rows):
         return {"lagged": F.lag("period_start", 10).over(window), "sum": F.sum("x").over(window.rowsBetween(-10, 0))}
 
     numbered = plainly_numbered(series)
-    actual = ordering.look_back(numbered, ["key"], 10, columns, chunk_rows)
+    actual = ordering.look_back(numbered, ["key"], 10, columns, chunk_rows=chunk_rows)
     assert_same_rows(actual, numbered.withColumns(columns(whole_key())))
 
 

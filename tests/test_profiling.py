@@ -1,6 +1,7 @@
 from collections import Counter
 from decimal import ROUND_HALF_UP, Decimal
 from math import isnan, sqrt
+from operator import itemgetter
 from random import Random
 
 import numpy as np
@@ -15,7 +16,7 @@ from spotwatt.operators.sampling import sample_exactly
 from spotwatt.plans.auditing import profile_files
 from spotwatt.queries import audits as audit_queries
 from spotwatt.queries import audits_sql, features_sql, profiling
-from spotwatt.schemas import STORED_GENERATION, STORED_PRICES
+from spotwatt.schemas import SPLITS, STORED_GENERATION, STORED_PRICES
 from spotwatt.sources.tables import read_from
 from tests.builders import NAN, deliver, records, settings, values
 from tests.comparison import assert_matches_sql, run_sql
@@ -71,7 +72,9 @@ def test_distinct_estimates_are_within_five_percent(spark, request, folder):
 @BOTH_FOLDERS
 def test_dominant_values_match_exact_counts(spark, request, folder):
     def as_text(value):
-        return value if isinstance(value, str) else str(Decimal(repr(value)).quantize(Decimal("0.01"), ROUND_HALF_UP) + 0)
+        if isinstance(value, str):
+            return value
+        return f"{Decimal(repr(value)).quantize(Decimal('0.01'), ROUND_HALF_UP):z}"
 
     data_dir = request.getfixturevalue(folder)
     found = records(profiling.approx_top_values(spark, data_dir))
@@ -80,7 +83,8 @@ def test_dominant_values_match_exact_counts(spark, request, folder):
             present = present_values(data_dir, table, column)
             exact = Counter(as_text(value) for value in present if isinstance(value, str) or abs(value) < 1e15)
             total = exact.total()
-            listed = {row["top_value"]: row for row in found if (row["table_name"], row["column_name"]) == (table, column)}
+            in_column = [row for row in found if (row["table_name"], row["column_name"]) == (table, column)]
+            listed = {row["top_value"]: row for row in in_column}
             assert {value for value, count in exact.items() if count >= 0.01 * total} <= listed.keys()
             for value, row in listed.items():
                 assert row["value_count"] == total
@@ -98,8 +102,9 @@ def test_a_sample_is_exact_uniform_and_independent_of_the_layout(spark, medium_d
     stored = read_from(spark, medium_data, STORED_GENERATION)
     sample = records(profiling.sample_rows(spark, medium_data, size=4000), *STORED_GENERATION.key)
     population = records(stored)
-    assert len({tuple(row.values()) for row in sample} & {tuple(row.values()) for row in population}) == 4000 == len(sample)
-    for stratum in (lambda row: row["country_code"], lambda row: row["fuel_type"], lambda row: row["period_start"].month):
+    assert len(sample) == 4000
+    assert len({tuple(row.values()) for row in sample} & {tuple(row.values()) for row in population}) == 4000
+    for stratum in (itemgetter("country_code"), itemgetter("fuel_type"), lambda row: row["period_start"].month):
         drawn = Counter(map(stratum, sample))
         for value, count in Counter(map(stratum, population)).items():
             expected = 4000 * count / len(population)
@@ -113,7 +118,7 @@ def test_a_sample_is_exact_uniform_and_independent_of_the_layout(spark, medium_d
 def test_each_split_is_sampled_separately_and_a_small_one_is_taken_whole(spark, medium_data):
     sizes = Counter(present_values(medium_data, "feature_files", "dataset"))
     sample = records(profiling.sample_per_split(spark, medium_data, size=1000))
-    assert Counter(row["dataset"] for row in sample) == {name: min(sizes[name], 1000) for name in ("train", "val", "test")}
+    assert Counter(row["dataset"] for row in sample) == {name: min(sizes[name], 1000) for name in SPLITS}
     assert len({row["row_pos"] for row in sample}) == len(sample)
 
 

@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 from spotwatt import feeds
 from spotwatt.operators.frames import local_table
 from spotwatt.operators.generation import label_report
+from spotwatt.plans.ingestion import import_database
 from spotwatt.plans.scoring import export_prediction_log
 from spotwatt.schemas import PREDICTION_LOG, STORED_LOAD
 from spotwatt.sources import landing, text_files
@@ -18,7 +19,7 @@ from tests.builders import INFINITY, NAN, at, deliver, landed, load, records, va
 from tests.comparison import assert_same_rows
 
 # Texts that trip up CSV readers, made up for the test.
-TRICKY_TEXTS = [None, "", " ", '"', '""', "\\", '\\"', "a\r\nb", "\r", "\n", "a\n", ",", "#x", "null", "\0", "﻿"]
+TRICKY_TEXTS = [None, "", " ", '"', '""', "\\", '\\"', "a\r\nb", "\r", "\n", "a\n", ",", "#x", "null", "\0", "\ufeff"]
 
 
 @settings(max_examples=5, deadline=None, database=None, derandomize=True)
@@ -67,7 +68,8 @@ def test_the_label_report_names_only_labels_with_values(spark):
         landed(0, 0, fetch_id=2),
     ]
     report = records(label_report(local_table(spark, rows * 2, feeds.GENERATION.landed.schema)), "fetch_id")
-    assert [tuple(row.values()) for row in report] == [(1, 2, "biomass,energy_storage,waste", 2, True), (2, 1, "", 0, False)]
+    expected = [(1, 2, "biomass,energy_storage,waste", 2, True), (2, 1, "", 0, False)]
+    assert [tuple(row.values()) for row in report] == expected
 
 
 @pytest.fixture
@@ -89,6 +91,13 @@ def test_a_database_scan_is_parallel_pushed_down_and_exact(spark, database):
     assert "numPartitions=3" in plan and "ingestion_timestamp" not in plan
 
 
+def test_a_store_is_imported_from_a_database_with_its_own_types(spark, database, tmp_path):
+    stored = local_table(spark, [load(0, 1.25), load(900, None)], STORED_LOAD.schema)
+    database.append(stored.withColumn("load_mw", stored.load_mw.cast("double")), STORED_LOAD.name)
+    import_database(spark, database, str(tmp_path), [STORED_LOAD])
+    assert_same_rows(read_from(spark, str(tmp_path), STORED_LOAD), stored)
+
+
 def test_an_empty_database_table_scans_as_empty(spark, database):
     database.append(local_table(spark, [], STORED_LOAD.schema), "readings")
     assert database.scan(spark, "readings").isEmpty()
