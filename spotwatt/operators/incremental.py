@@ -6,25 +6,20 @@ holds the filled load, so nothing older is needed. A zone with no such row is re
 zone without changes is not rebuilt at all.
 """
 
-from functools import reduce
-from operator import or_
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spotwatt.functions.times import hour_start, utc_month
+from spotwatt.operators.changes import row_changes
 from spotwatt.operators.features import WEEK_ROWS, add_features
 from spotwatt.operators.frames import union_all
 from spotwatt.operators.ordering import first_rows
 from spotwatt.operators.series import hourly_market
-from spotwatt.schemas import LOAD, NUMERIC_FEATURES, PRICE, SERIES_KEY, TIME, ZONE
+from spotwatt.schemas import LOAD, PRICE, SERIES_KEY, TIME, ZONE
 from spotwatt.scratch import materialize
 
-CHANGE_KIND = "change_kind"
 DEFAULT_TOLERANCE = 1e-6
 
-_VALUES = (PRICE, *NUMERIC_FEATURES)
-
 
 def rebuild_scope(saved: DataFrame, changed_keys: DataFrame) -> DataFrame:
     """One row per zone with changed readings: its ``first_changed`` hour and its ``anchor`` row, if any."""
@@ -60,25 +55,6 @@ def matrix_changes(
     rebuilt = add_features(union_all([hourly_market(needed), anchors]))
 
     def affected(matrix: DataFrame) -> DataFrame:
-        return matrix.join(scope, ZONE).where(F.col(TIME) >= F.col("first_changed"))
-
-    return diff_matrices(affected(saved), affected(rebuilt), tolerance)
+        return matrix.join(scope, ZONE).where(F.col(TIME) >= F.col("first_changed")).select(*saved.columns)
 
-
-def diff_matrices(before: DataFrame, after: DataFrame, tolerance: float = DEFAULT_TOLERANCE) -> DataFrame:
-    """The hours at which two matrices differ, with the values after and a ``change_kind``."""
-    old, new = F.col("old"), F.col("new")
-    differs = reduce(
-        or_,
-        [
-            F.coalesce(F.abs(new[name] - old[name]) > tolerance, ~new[name].eqNullSafe(old[name]))
-            for name in _VALUES
-        ],
-    )
-    kind = F.when(old.isNull(), "insert").when(new.isNull(), "delete").when(differs, "update")
-    return (
-        before.select(*SERIES_KEY, F.struct(*_VALUES).alias("old"))
-        .join(after.select(*SERIES_KEY, F.struct(*_VALUES).alias("new")), list(SERIES_KEY), "full")
-        .select(*SERIES_KEY, "new.*", kind.alias(CHANGE_KIND))
-        .where(F.col(CHANGE_KIND).isNotNull())
-    )
+    return row_changes(affected(saved), affected(rebuilt), SERIES_KEY, tolerance)

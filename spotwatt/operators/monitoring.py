@@ -11,7 +11,7 @@ from spotwatt.functions.times import epoch_hour, hour_start, next_epoch_hour_at,
 from spotwatt.operators.frames import rows_of
 from spotwatt.operators.series import hourly_prices
 from spotwatt.operators.split_checks import ALL_ZONES
-from spotwatt.schemas import PREDICTION, PRICE, TIME, ZONE
+from spotwatt.schemas import HISTORY_FEATURES, PREDICTION, PRICE, TIME, ZONE
 
 MODEL = ("model_name", "model_alias")
 NAIVE_PREDICTORS = ("lag_24h", "lag_168h")
@@ -46,17 +46,13 @@ def hourly_predictions(log: DataFrame) -> DataFrame:
 
 
 def served_accuracy(log: DataFrame, prices: DataFrame) -> DataFrame:
-    """Per model, alias and zone: the error of served predictions against the prices stored since.
-
-    A request names no date, so it is taken to mean the next time its weekday and hour come round.
-    """
-    target = next_epoch_hour_at(parse_utc(F.col("logged_at")), F.col("dayofweek"), F.col("hour"))
+    """Per model, alias and zone: the error of served predictions against the prices stored since."""
     # Keyed differently from the aggregation, the prices get a shuffle of their own before the join.
     # Only then can adaptive execution split an hour that draws much of the traffic.
     actuals = hourly_prices(prices).select(ZONE, epoch_hour(F.col(TIME)).alias("target"), PRICE)
     actual, predicted = F.col(PRICE), finite_or_null(F.col(PREDICTION))
     return (
-        log.withColumn("target", target)
+        _with_target_hour(log)
         .join(actuals, [ZONE, "target"], "left")
         .groupBy(*MODEL, ZONE)
         .agg(
@@ -69,6 +65,34 @@ def served_accuracy(log: DataFrame, prices: DataFrame) -> DataFrame:
     )
 
 
+def input_skew(log: DataFrame, matrix: DataFrame) -> DataFrame:
+    """Per zone and history feature: how the values in requests differ from the matrix's for the same hour.
+
+    Callers compute lags and trailing means themselves. If they do so differently, the model is served inputs
+    unlike those it learnt from, and no validation of a single request can tell.
+    """
+    own = matrix.select(ZONE, epoch_hour(F.col(TIME)).alias("target"), F.struct(*HISTORY_FEATURES).alias("own"))
+    differences = rows_of({"feature": name, "excess": F.col(name) - F.col("own")[name]} for name in HISTORY_FEATURES)
+    return (
+        _with_target_hour(log)
+        .join(own, [ZONE, "target"])
+        .select(ZONE, differences)
+        .where(is_finite(F.col("excess")))
+        .groupBy(ZONE, "feature")
+        .agg(
+            F.count("*").alias("compared"),
+            F.avg("excess").alias("mean_difference"),
+            F.avg(F.abs("excess")).alias("mean_absolute_difference"),
+        )
+    )
+
+
+def _with_target_hour(log: DataFrame) -> DataFrame:
+    """A request names no date, so its ``target`` is the next epoch hour with its weekday and hour."""
+    target = next_epoch_hour_at(parse_utc(F.col("logged_at")), F.col("dayofweek"), F.col("hour"))
+    return log.withColumn("target", target)
+
+
 def forecast_errors(rows: DataFrame, predictors: Sequence[str] = NAIVE_PREDICTORS) -> DataFrame:
     """The error of each predictor column against the price, per zone and over all zones."""
     actual, predicted = F.col(PRICE), F.col("predicted")

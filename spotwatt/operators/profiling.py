@@ -4,19 +4,10 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    DataType,
-    DateType,
-    NumericType,
-    StringType,
-    StructType,
-    TimestampNTZType,
-    TimestampType,
-)
-
-from spotwatt.functions.numbers import finite_or_null, is_missing, nan_to_null, rounded_percent
-from spotwatt.functions.times import format_utc
-from spotwatt.operators.frames import exact_column, local_table, rows_of, union_all, union_labelled
+from pyspark.sql.types import NumericType, StructType
+
+from spotwatt.functions.numbers import finite_or_null, is_missing, nan_to_null
+from spotwatt.operators.frames import exact_column, local_table, rows_of, union_labelled
 from spotwatt.operators.ordering import first_rows
 from spotwatt.operators.quantiles import QUARTILES, exact_quartiles
 from spotwatt.operators.sampling import DEFAULT_SEED
@@ -34,15 +25,8 @@ _DISTINCT_SKETCH_BITS = 16
 _LARGEST_READING = 1e15
 
 
-def columns_of_type(rows: DataFrame, *kinds: type[DataType]) -> list[str]:
-    return [column.name for column in rows.schema if isinstance(column.dataType, kinds)]
-
-
 def cells(rows: DataFrame, columns: Sequence[str], as_type: str, by: Sequence[str] = ()) -> DataFrame:
     """One row of ``column_name`` and ``value`` for each row and named column."""
-    if not columns:
-        nothing = {COLUMN: F.lit(None).cast("string"), VALUE: F.lit(None).cast(as_type)}
-        return rows.limit(0).select(*by).withColumns(nothing)
     records = [{COLUMN: name, VALUE: exact_column(name).cast(as_type)} for name in columns]
     return rows.select(*by, rows_of(records))
 
@@ -140,12 +124,11 @@ def dominant_values(rows: DataFrame, columns: Sequence[str], share: float = 0.01
     Values between half that share and the share itself may appear too; rarer ones never do. Numbers are
     compared at two decimals. The sketch's error is a guarantee, at most a twentieth of the share.
     """
-    numeric = columns_of_type(rows, NumericType)
     threshold = 0.75 * share
     aggregates, records = [], []
     for place, name in enumerate(columns):
         value = exact_column(name)
-        if name in numeric:
+        if isinstance(rows.schema[name].dataType, NumericType):
             value = F.when(F.abs(value) < _LARGEST_READING, value).cast("decimal(18,2)")
         top = F.call_function("approx_top_k", value, F.lit(round(2 / share)), F.lit(round(80 / share)))
         aggregates += [F.count(value).alias(f"count_{place}"), top.alias(f"top_{place}")]
@@ -178,76 +161,3 @@ def preview_rows(
     as_json = F.to_json(F.struct("*"), {"ignoreNullFields": "false", "timeZone": "UTC"}).alias("row_json")
     previews = {name: rows.orderBy(F.rand(seed)).limit(count).select(as_json) for name, rows in tables.items()}
     return union_labelled(previews, TABLE)
-
-
-def profile_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """A long report of ``table_name``, ``column_name``, ``statistic``, ``stat_value`` and ``stat_text``.
-
-    It holds each table's shape and duplicates (under the column ``*``), each column's missing values, a
-    description of the numeric columns, and the distinct count and commonest values of text and times.
-    """
-
-    def all_cells(as_type: str, *kinds: type[DataType]) -> DataFrame:
-        chosen = {name: cells(rows, columns_of_type(rows, *kinds), as_type) for name, rows in tables.items()}
-        return union_labelled(chosen, TABLE)
-
-    shapes = {
-        name: duplicate_counts(rows).withColumns({COLUMN: F.lit("*"), "width": F.lit(len(rows.columns))})
-        for name, rows in tables.items()
-    }
-    missing = union_labelled({name: missing_counts(rows, rows.columns) for name, rows in tables.items()}, TABLE)
-    missing = missing.withColumn("percent", rounded_percent(F.col("missing"), F.col("row_count")))
-
-    described = describe(all_cells("double", NumericType), [TABLE, COLUMN])
-    numeric = _columns_listed(tables, NumericType).join(described, [TABLE, COLUMN], "left")
-
-    label_kinds = (StringType, DateType, TimestampNTZType)
-    top_labels = commonest_values(all_cells("string", *label_kinds), [TABLE, COLUMN])
-    top_instants = commonest_values(all_cells("timestamp", TimestampType), [TABLE, COLUMN])
-    top = top_labels.unionByName(top_instants.withColumn("top_value", format_utc(F.col("top_value"), " ")))
-    categorical = _columns_listed(tables, *label_kinds, TimestampType).join(top, [TABLE, COLUMN], "left")
-
-    return union_all(
-        [
-            _statistics(union_labelled(shapes, TABLE), rows="row_count", columns="width", duplicates="duplicates"),
-            _statistics(missing, missing="missing", missing_pct="percent"),
-            _statistics(
-                numeric.fillna(0, ["value_count"]),
-                count="value_count",
-                mean="mean_value",
-                std="std_value",
-                min="min_value",
-                max="max_value",
-                **{name: name for name in QUARTILES},
-            ),
-            _categorical_statistics(categorical),
-        ]
-    )
-
-
-def _columns_listed(tables: Mapping[str, DataFrame], *kinds: type[DataType]) -> DataFrame:
-    """The columns of the given types, so that those without any value are still reported."""
-    chosen = {
-        name: rows.select(*map(exact_column, columns_of_type(rows, *kinds))) for name, rows in tables.items()
-    }
-    return column_types(chosen).select(TABLE, COLUMN)
-
-
-def _statistics(figures: DataFrame, **sources: str) -> DataFrame:
-    records = [{"statistic": name, "stat_value": F.col(source).cast("double")} for name, source in sources.items()]
-    return figures.select(TABLE, COLUMN, rows_of(records))
-
-
-def _categorical_statistics(top: DataFrame) -> DataFrame:
-    rank = F.col("value_rank")
-    distinct = {
-        "statistic": F.when(F.coalesce(rank, F.lit(1)) == 1, "distinct"),
-        "stat_value": F.coalesce("distinct_values", F.lit(0)).cast("double"),
-        "stat_text": F.lit(None).cast("string"),
-    }
-    ranked = {
-        "statistic": F.concat(F.lit("top"), rank),
-        "stat_value": F.col("frequency").cast("double"),
-        "stat_text": F.col("top_value"),
-    }
-    return top.select(TABLE, COLUMN, rows_of([distinct, ranked])).dropna(subset=["statistic"])

@@ -56,6 +56,17 @@ def validate(requests: DataFrame) -> DataFrame:
     )
 
 
+def refusals_by_field(checked: DataFrame) -> DataFrame:
+    """Per failing field, or 'body': the requests that it fails, and those in which it is the only fault."""
+    faults = F.split("errors", ",")
+    return (
+        checked.select(F.explode(faults).alias("field"), F.size(faults).alias("faults"))
+        .where(F.col("field") != "")
+        .groupBy("field")
+        .agg(F.count("*").alias("requests"), F.count_if(F.col("faults") == 1).alias("sole_fault"))
+    )
+
+
 def hourly_quality(deliveries: DataFrame) -> DataFrame:
     """Per UTC hour: the deliveries, the distinct requests, and how many of these were accepted or refused.
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from spotwatt.operators import audits, profiling
 from spotwatt.operators.frames import local_table
 from spotwatt.operators.split_checks import in_datasets
+from spotwatt.operators.table_profile import profile_tables
 from spotwatt.session import map_concurrently
 from spotwatt.sources.feature_sets import read_feature_sets
 from spotwatt.sources.tables import save_result
@@ -64,7 +65,7 @@ def profile_files(spark: SparkSession, paths: Mapping[str, str], report_dir: str
     reports = {
         "status": local_table(spark, statuses, f"{profiling.TABLE} string, status string"),
         "types": profiling.column_types(tables),
-        "statistics": profiling.profile_tables(tables),
+        "statistics": profile_tables(tables),
         "sample": profiling.preview_rows(tables),
     }
     return _save_reports(spark, reports, report_dir)

@@ -5,9 +5,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from spotwatt.models.boosting import COMPACT
-from spotwatt.operators import monitoring
+from spotwatt.operators import monitoring, requests
 from spotwatt.operators.split_checks import in_datasets
-from spotwatt.plans import scoring
+from spotwatt.plans import scoring, transform
 from spotwatt.queries.trial import TRIAL_CLOCK, TRIAL_ROUND_LIMIT, train_in_new_registry
 from spotwatt.schemas import FEATURE_FILES, PREDICTION_LOG, SCORE_REQUESTS, STORED_PRICES
 from spotwatt.scratch import new_folder
@@ -30,6 +30,11 @@ def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return checked.drop("received_at", "body")
 
 
+def request_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fields that get requests refused, to show callers what to fix first."""
+    return requests.refusals_by_field(requests.validate(read_from(spark, data_dir, SCORE_REQUESTS).distinct()))
+
+
 def prediction_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every served prediction, newest first, for the monitoring dashboard."""
     return monitoring.prediction_history(read_from(spark, data_dir, PREDICTION_LOG))
@@ -49,3 +54,9 @@ def served_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The error of served predictions against the prices that were stored later."""
     served, prices = (read_from(spark, data_dir, table) for table in (PREDICTION_LOG, STORED_PRICES))
     return monitoring.served_accuracy(served, prices)
+
+
+def served_input_skew(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the lags and means that callers sent are from those the model is trained on."""
+    matrix = transform.read_matrix(spark, *transform.store_paths(data_dir))
+    return monitoring.input_skew(read_from(spark, data_dir, PREDICTION_LOG), matrix)

@@ -1,8 +1,8 @@
 """The results of :mod:`spotwatt.queries.serving` that involve no fitted model, stated in DuckDB SQL."""
 
 from spotwatt.operators.requests import JSON_KEYS, WHOLE_RANGES
-from spotwatt.queries.features_sql import HOURLY_PRICES
-from spotwatt.schemas import MODEL_INPUTS, NUMERIC_FEATURES
+from spotwatt.queries.features_sql import FEATURE_MATRIX, HOURLY_PRICES
+from spotwatt.schemas import HISTORY_FEATURES, MODEL_INPUTS, NUMERIC_FEATURES
 
 TIMED_LOG = r"""
     SELECT *, IF(isfinite(prediction_eur_mwh), prediction_eur_mwh, NULL) AS finite,
@@ -23,18 +23,27 @@ PREDICTION_SUMMARY = f"""
 EXPORTED_PREDICTIONS = """
     SELECT country_code, logged_at, prediction_eur_mwh, model_name, model_alias FROM api_predictions"""
 
+_TARGETED_LOG = f"""
+    SELECT *, CASE WHEN dayofweek BETWEEN 0 AND 6 AND hour BETWEEN 0 AND 23
+                   THEN date_trunc('week', utc_time) + to_hours(dayofweek * 24 + hour) END AS this_week,
+           IF(this_week > utc_time, this_week, this_week + INTERVAL 7 DAY) AT TIME ZONE 'UTC' AS period_start
+    FROM ({TIMED_LOG})"""
+
 SERVED_ACCURACY = f"""
-    WITH this_week AS (
-        SELECT *, CASE WHEN dayofweek BETWEEN 0 AND 6 AND hour BETWEEN 0 AND 23
-                       THEN date_trunc('week', utc_time) + to_hours(dayofweek * 24 + hour) END AS slot
-        FROM ({TIMED_LOG})),
-    targets AS (
-        SELECT *, IF(slot > utc_time, slot, slot + INTERVAL 7 DAY) AT TIME ZONE 'UTC' AS period_start
-        FROM this_week)
     SELECT model_name, model_alias, country_code, count(*) AS logged, count(finite - price_eur_mwh) AS matched,
            sqrt(avg(pow(finite - price_eur_mwh, 2))) AS rmse, avg(abs(finite - price_eur_mwh)) AS mae,
            avg(finite - price_eur_mwh) AS bias
-    FROM targets LEFT JOIN ({HOURLY_PRICES}) USING (country_code, period_start) GROUP BY ALL"""
+    FROM ({_TARGETED_LOG}) LEFT JOIN ({HOURLY_PRICES}) USING (country_code, period_start) GROUP BY ALL"""
+
+_EXCESSES = ", ".join(f"('{name}', sent.{name} - own.{name})" for name in HISTORY_FEATURES)
+
+INPUT_SKEW = f"""
+    WITH sent AS ({_TARGETED_LOG}), own AS ({FEATURE_MATRIX})
+    SELECT country_code, feature, count(*) AS compared, avg(excess) AS mean_difference,
+           avg(abs(excess)) AS mean_absolute_difference
+    FROM sent JOIN own USING (country_code, period_start),
+         LATERAL (VALUES {_EXCESSES}) AS excesses(feature, excess)
+    WHERE isfinite(excess) GROUP BY ALL"""
 
 
 def _number(name: str) -> str:
@@ -64,3 +73,8 @@ VALIDATED_REQUESTS = f"""
         FROM parsed)
     SELECT request_id, errors = '' AS accepted, errors, {_IF_ACCEPTED}
     FROM (SELECT *, IF(is_object, concat_ws(',', {_FAILING}), 'body') AS errors FROM typed)"""
+
+REFUSALS_BY_FIELD = f"""
+    SELECT field, count(*) AS requests, count(*) FILTER (field = errors) AS sole_fault
+    FROM (SELECT errors, unnest(string_split(errors, ',')) AS field FROM ({VALIDATED_REQUESTS}) WHERE NOT accepted)
+    GROUP BY field"""

@@ -14,7 +14,9 @@ from pyspark.sql.streaming import StreamingQuery
 from spotwatt.feeds import Feed
 from spotwatt.functions.times import utc_month
 from spotwatt.operators import merging
+from spotwatt.operators.changes import row_changes
 from spotwatt.operators.cleaning import with_instants
+from spotwatt.operators.frames import union_all
 from spotwatt.schemas import SERIES_KEY, TIME
 from spotwatt.scratch import materialize
 from spotwatt.session import run_concurrently
@@ -37,22 +39,25 @@ def start_ingestion(
         with cached(batch) as arrived:
             touched = materialize(arrived.select(*key).distinct())
             months = months_of(touched)
-            first_touched = touched.join(landed.read(months, before_batch=batch_id), key, "left_anti")
-            untouched_so_far = table.read(months).join(first_touched, key, "left_semi")
+            current = table.read(months).join(touched, key, "left_semi")
+            touched_before = landed.read(months, before_batch=batch_id).select(*key).distinct()
+            still_original = current.join(touched_before, key, "left_anti")
             run_concurrently(
                 spark,
-                lambda: originals.write_once(untouched_so_far, month, batch_id),
+                lambda: originals.write_once(still_original, month, batch_id),
                 lambda: landed.write(arrived, month, batch_id),
             )
         history, original = (ledger.read(months).join(touched, key, "left_semi") for ledger in (landed, originals))
-        table.replace(_settle(history, original, feed), removed=touched, months=months)
+        settled = _settle(history, original, feed)
+        changes = row_changes(current.select(*settled.columns), settled, feed.stored.key)
+        table.apply(materialize(changes.withColumn("ingestion_timestamp", F.current_timestamp())))
 
     return start_stream(timed, merge_batch, state_dir, pace)
 
 
 def _settle(timed: DataFrame, original: DataFrame, feed: Feed) -> DataFrame:
-    """The stored rows that result from merging landed rows into the rows from before the stream."""
+    """The keys and values that result from merging landed rows into the rows from before the stream."""
     incoming = merging.incoming_rows(merging.clean_responses(timed, feed), feed)
-    incoming = incoming.withColumn("ingestion_timestamp", F.current_timestamp()).select(*feed.stored.columns)
-    preferred, fallback = (incoming, original) if feed.revisable else (original, incoming)
-    return merging.overlay(preferred, fallback, feed.stored.key)
+    by_preference = (incoming, original) if feed.revisable else (original, incoming)
+    rivals = union_all(rows.withColumn("preference", F.lit(place)) for place, rows in enumerate(by_preference))
+    return rivals.groupBy(*feed.stored.key).agg(F.min_by(feed.value, "preference").alias(feed.value))

@@ -154,6 +154,7 @@ def _served(random: Random) -> list[dict]:
                 "hour": _sometimes(random, (None, 24, -1, 2**62), random.randrange(24)),
                 "dayofweek": _sometimes(random, (None, 7, 2**62), random.choice((2, 2, 3, 6))),
                 "prediction_eur_mwh": _sometimes(random, (None, NAN, INFINITY), random.uniform(-50, 300)),
+                "lag_24h": _sometimes(random, (None, NAN, INFINITY), random.uniform(-50, 300)),
                 "logged_at": _sometimes(random, BAD_TIMES[1:], logged.replace(tzinfo=None).isoformat()),
                 "model_name": random.choice(("price_model", "Price_model")),
                 "model_alias": random.choice(("champion", "")),
