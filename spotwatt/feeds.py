@@ -18,6 +18,7 @@ class Feed:
         valid_range: Inclusive bounds of a plausible reading, where the feed has any.
         max_zone_length: The longest zone code that the stored table accepts.
         revisable: Whether a later run replaces a stored value. Otherwise the first value stays.
+        measures: For generation, what is added up into a fuel's stored amount.
     """
 
     name: str
@@ -27,6 +28,12 @@ class Feed:
     valid_range: tuple[float, float] | None = None
     max_zone_length: int | None = None
     revisable: bool = False
+    measures: tuple[str, ...] = ()
+
+    @property
+    def is_wide(self) -> bool:
+        """Whether a response has a column per fuel label rather than a single reading."""
+        return self.value not in self.landed.columns
 
 
 PRICES = Feed(
@@ -51,6 +58,7 @@ GENERATION = Feed(
     schemas.STORED_GENERATION,
     schemas.GENERATION,
     max_zone_length=10,
+    measures=("output", "consumption"),
 )
 
 ALL = (PRICES, LOAD, GENERATION)

@@ -16,6 +16,7 @@ from spotwatt.operators import selection
 from spotwatt.operators.frames import local_table
 from spotwatt.schemas import MODEL_RUNS, MODEL_VERSIONS, Table
 from spotwatt.scratch import materialize
+from spotwatt.sources import folders
 from spotwatt.sources.tables import append_rows, read_from, read_if_present
 
 log = logging.getLogger(__name__)
@@ -58,7 +59,7 @@ class Registry:
         return read_if_present(self.spark, MODEL_VERSIONS.path_in(self.folder), MODEL_VERSIONS)
 
     def artifact_path(self, run: Run, name: str) -> str:
-        return f"{self.folder}/artifacts/{run.run_id}/{name}"
+        return folders.absolute(self.spark, f"{self.folder}/artifacts/{run.run_id}/{name}")
 
     def import_table(self, source_dir: str, table: Table) -> None:
         """Take over the earlier runs or versions that another folder holds."""

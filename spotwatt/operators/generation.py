@@ -1,5 +1,6 @@
 """Reshaping wide generation responses, one column per provider label, into fuel classes."""
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -63,14 +64,15 @@ def unpivot(timed: DataFrame) -> DataFrame:
     return once.select(*row, cells).where(F.col(GENERATION).isNotNull())
 
 
-def fuel_totals(timed: DataFrame) -> DataFrame:
-    """Per response, instant and class: output plus consumption, if the stored column can hold the sum."""
+def fuel_totals(timed: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """Per response, instant and class: the sum of the given measures, if the stored column can hold it."""
     amount = F.col(GENERATION)
     is_ordinary = F.abs(amount) < _LARGEST_EXACT_AMOUNT
     ordinary = F.try_sum(F.when(is_ordinary, amount).otherwise(0.0).cast(_EXACT_AMOUNT))
     enormous = F.sum(F.when(is_ordinary, 0.0).otherwise(amount)).try_cast(_EXACT_AMOUNT)
     total = F.try_add(ordinary, enormous).try_cast(STORED_GENERATION.schema[GENERATION].dataType)
-    return _per_response_and_fuel(timed, total.alias(GENERATION)).where(amount.isNotNull())
+    counted = unpivot(timed).where(F.col("measure").isin(*measures))
+    return _per_response_and_fuel(counted, total.alias(GENERATION)).where(amount.isNotNull())
 
 
 def output_and_consumption(timed: DataFrame) -> DataFrame:
@@ -79,12 +81,12 @@ def output_and_consumption(timed: DataFrame) -> DataFrame:
         F.sum(F.when(F.col("measure") == measure, F.col(GENERATION))).alias(field)
         for field, measure in _MEASURE_OF_FIELD.items()
     ]
-    return _per_response_and_fuel(timed, *sums)
+    return _per_response_and_fuel(unpivot(timed), *sums)
 
 
-def _per_response_and_fuel(timed: DataFrame, *sums: Column) -> DataFrame:
+def _per_response_and_fuel(amounts: DataFrame, *sums: Column) -> DataFrame:
     call_times = [F.min(name).alias(name) for name in _CALL_TIMES]
-    return unpivot(timed).groupBy(*RESPONSE_KEY, FUEL).agg(*call_times, *sums)
+    return amounts.groupBy(*RESPONSE_KEY, FUEL).agg(*call_times, *sums)
 
 
 def label_report(landed: DataFrame) -> DataFrame:

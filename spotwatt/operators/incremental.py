@@ -9,7 +9,7 @@ zone without changes is not rebuilt at all.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spotwatt.functions.times import hour_start, utc_month
+from spotwatt.functions.times import epoch_hour, from_epoch_hour, hour_start, utc_month
 from spotwatt.operators.changes import row_changes
 from spotwatt.operators.features import WEEK_ROWS, add_features
 from spotwatt.operators.frames import union_all
@@ -19,11 +19,23 @@ from spotwatt.schemas import LOAD, PRICE, SERIES_KEY, TIME, ZONE
 from spotwatt.scratch import materialize
 
 DEFAULT_TOLERANCE = 1e-6
+# An anchor is normally a week back. This allows for gaps; a zone with longer ones is just rebuilt whole.
+ANCHOR_SEARCH_HOURS = 4 * WEEK_ROWS
 
 
-def rebuild_scope(saved: DataFrame, changed_keys: DataFrame) -> DataFrame:
-    """One row per zone with changed readings: its ``first_changed`` hour and its ``anchor`` row, if any."""
-    zones = materialize(changed_keys.groupBy(ZONE).agg(hour_start(F.min(TIME)).alias("first_changed")))
+def changed_zones(changed_keys: DataFrame) -> DataFrame:
+    """The ``first_changed`` hour of each zone that has new or revised readings."""
+    return materialize(changed_keys.groupBy(ZONE).agg(hour_start(F.min(TIME)).alias("first_changed")))
+
+
+def first_anchor_month(zones: DataFrame) -> int | None:
+    """The month from which the saved matrix is searched for anchors; none if no zone has changed."""
+    earliest = from_epoch_hour(epoch_hour(F.min("first_changed")) - ANCHOR_SEARCH_HOURS)
+    return zones.agg(utc_month(earliest)).first()[0]
+
+
+def rebuild_scope(saved: DataFrame, zones: DataFrame) -> DataFrame:
+    """The changed zones, each with its ``anchor`` row if ``saved`` holds one."""
     unaffected = saved.join(zones, ZONE).where(F.col(TIME) < F.col("first_changed"))
     anchors = (
         first_rows(unaffected, [ZONE], [F.desc(TIME)], WEEK_ROWS, "rows_back")
@@ -33,10 +45,15 @@ def rebuild_scope(saved: DataFrame, changed_keys: DataFrame) -> DataFrame:
     return materialize(zones.join(anchors, ZONE, "left"))
 
 
-def first_month_needed(scope: DataFrame) -> int:
-    """The earliest month that a rebuild reads, for pruning partitions; 0 if it needs them all."""
-    month = F.coalesce(utc_month(F.col("anchor")[TIME]), F.lit(0))
-    return scope.agg(F.min(month)).first()[0] or 0
+def first_month_needed(scope: DataFrame, openings: DataFrame) -> int:
+    """The earliest month that a rebuild reads: that of an anchor, or the start of a zone without one.
+
+    Args:
+        openings: Zones and times, of which each zone's least is no later than its first price.
+    """
+    anchors = scope.select(F.coalesce(F.col("anchor")[TIME], "first_changed").alias(TIME))
+    starts = openings.join(scope.where(F.isnull("anchor")), ZONE, "left_semi").select(TIME)
+    return anchors.union(starts).agg(utc_month(F.min(TIME))).first()[0]
 
 
 def matrix_changes(

@@ -7,21 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ByteType, DoubleType, StringType, TimestampType
 
 from spotwatt.functions.numbers import stored_mean
-from spotwatt.functions.times import HOURS_PER_DAY, epoch_hour, from_epoch_hour, hour_start
+from spotwatt.functions.times import epoch_hour, from_epoch_hour, hour_start
 from spotwatt.operators.frames import union_all
-from spotwatt.operators.ordering import BLOCK, time_blocks, with_previous
-from spotwatt.schemas import (
-    FUEL,
-    FUEL_COLUMNS,
-    FUEL_LABELS,
-    GENERATION,
-    LOAD,
-    PRICE,
-    SERIES_KEY,
-    TIME,
-    ZONE,
-    struct_of,
-)
+from spotwatt.operators.ordering import time_blocks, with_previous
+from spotwatt.schemas import FUEL, FUEL_COLUMNS, FUEL_LABELS, GENERATION, LOAD, PRICE, SERIES_KEY, TIME, ZONE, struct_of
 
 MARKET_COLUMNS = (PRICE, LOAD, *FUEL_COLUMNS)
 READINGS_SCHEMA = struct_of(
@@ -61,39 +50,30 @@ def stack_readings(prices: DataFrame, load: DataFrame, generation: DataFrame | N
     )
 
 
-def align_on_prices(readings: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+def align_on_prices(readings: DataFrame) -> DataFrame:
     """One row per price row, with the load and the fuels of exactly the same instant.
 
     A fuel is 0 at an instant that has any generation row, and null at an instant that has none.
-
-    Args:
-        keep: Further columns to keep, which must follow from the zone and the instant.
     """
     signal = F.col("signal")
     values = [F.max(F.when(signal == place, F.col("reading"))).alias(name) for name, place in _SIGNAL.items()]
     absent_fuel = F.when(F.col("last_signal") >= _FIRST_FUEL, 0.0)
     fuels = [F.coalesce(fuel, absent_fuel).alias(fuel) for fuel in FUEL_COLUMNS]
     return (
-        readings.groupBy(*SERIES_KEY, *keep)
+        readings.groupBy(*SERIES_KEY)
         .agg(F.min(signal).alias("first_signal"), F.max(signal).alias("last_signal"), *values)
         .where(F.col("first_signal") == _SIGNAL[PRICE])
-        .select(*SERIES_KEY, *keep, PRICE, LOAD, *fuels)
+        .select(*SERIES_KEY, PRICE, LOAD, *fuels)
     )
 
 
 def hourly_market(readings: DataFrame) -> DataFrame:
     """Hourly means of the aligned series, one row per priced hour.
 
-    Alignment comes first, so a reading between two price instants plays no part. One shuffle by zone and day
-    serves both groupings.
+    Alignment comes first, so a reading between two price instants plays no part.
     """
-    days = time_blocks(readings, HOURS_PER_DAY).repartition(ZONE, BLOCK)
-    return (
-        align_on_prices(days, keep=[BLOCK])
-        .groupBy(ZONE, BLOCK, hour_start(F.col(TIME)).alias(TIME))
-        .agg(*[stored_mean(F.col(name)).alias(name) for name in MARKET_COLUMNS])
-        .drop(BLOCK)
-    )
+    means = [stored_mean(F.col(name)).alias(name) for name in MARKET_COLUMNS]
+    return align_on_prices(readings).groupBy(ZONE, hour_start(F.col(TIME)).alias(TIME)).agg(*means)
 
 
 def hourly_prices(prices: DataFrame) -> DataFrame:

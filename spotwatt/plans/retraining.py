@@ -1,7 +1,5 @@
 """The whole flow, from landed feeds to a new champion."""
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +8,7 @@ from spotwatt.models.boosting import CANDIDATES, DEFAULT_ROUND_LIMIT
 from spotwatt.models.registry import Registry
 from spotwatt.operators.split_checks import in_datasets
 from spotwatt.plans.auditing import audit_feature_sets
+from spotwatt.plans.ingestion import ALL_RUNS, IngestOptions
 from spotwatt.plans.training import train_candidates
 from spotwatt.plans.transform import refresh_training_sets
 from spotwatt.schemas import PREDICTION, PRICE, SERIES_KEY, ZONE
@@ -26,14 +25,14 @@ def retrain(
     registry_dir: str,
     report_dir: str,
     round_limit: int = DEFAULT_ROUND_LIMIT,
-    clock: datetime | None = None,
+    options: IngestOptions = ALL_RUNS,
 ) -> DataFrame:
     """Ingest, rebuild and audit the sets, train, promote, and return the champion's test error per zone.
 
     The audits and the test predictions go to ``report_dir``. The audits inform and don't block: a zone too
     short to fill all three splits fails the leakage check without harming the model.
     """
-    refresh_training_sets(spark, feed_dir, store_dir, features_dir, clock=clock)
+    refresh_training_sets(spark, feed_dir, store_dir, features_dir, options=options)
     sets, registry = read_feature_sets(spark, features_dir), Registry(spark, registry_dir)
     candidates = [candidate.limited_to(round_limit) for candidate in CANDIDATES]
     trained, _ = run_concurrently(

@@ -67,9 +67,7 @@ def sort_requests(spark: SparkSession, requests_path: str, output_path: str) ->
     """Validate each request once and write it, body included, under ``outcome=accepted`` or ``refused``."""
     checked = requests.validate(read_table(spark, requests_path, SCORE_REQUESTS).distinct())
     outcome = F.when(F.col("accepted"), "accepted").otherwise("refused")
-    writer = checked.withColumn("outcome", outcome).write.mode("overwrite")
-    writer.option("partitionOverwriteMode", "static").partitionBy("outcome").parquet(output_path)
-    return spark.read.schema(checked.schema).parquet(output_path).drop("outcome")
+    return save_result(checked.withColumn("outcome", outcome), output_path, "outcome").drop("outcome")
 
 
 def export_prediction_log(spark: SparkSession, log_path: str, output_path: str) -> DataFrame:

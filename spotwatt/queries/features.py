@@ -8,7 +8,7 @@ from spotwatt.operators import features, next_hour, series
 from spotwatt.operators.split_checks import in_datasets
 from spotwatt.operators.splits import DEFAULT_RATIOS, SPLIT, SplitRatios, assign_splits
 from spotwatt.plans import transform
-from spotwatt.queries.trial import TRIAL_CLOCK, copy_of_store
+from spotwatt.queries.trial import copy_of_store
 from spotwatt.schemas import (
     DATASET,
     FEATURE_MATRIX,
@@ -41,7 +41,7 @@ def split_and_save(spark: SparkSession, data_dir: str, ratios: SplitRatios = DEF
 def refresh_from_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The matrix, with each row's split, after ingesting all three feeds."""
     store_dir, features_dir = copy_of_store(spark, data_dir), new_folder(spark, "features")
-    transform.refresh_training_sets(spark, data_dir, store_dir, features_dir, clock=TRIAL_CLOCK)
+    transform.refresh_training_sets(spark, data_dir, store_dir, features_dir)
     splits = in_datasets(read_feature_sets(spark, features_dir), *SPLITS)
     return splits.select(*FEATURE_MATRIX.columns, F.col(DATASET).alias(SPLIT))
 
@@ -54,7 +54,7 @@ def incremental_feature_refresh(spark: SparkSession, data_dir: str) -> DataFrame
         lambda: copy_of_store(spark, data_dir),
         lambda: transform.save_matrix(spark, data_dir, matrix_path),
     )
-    return transform.ingest_and_update_matrix(spark, data_dir, store_dir, matrix_path, TRIAL_CLOCK)
+    return transform.ingest_and_update_matrix(spark, data_dir, store_dir, matrix_path)
 
 
 def zone_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from spotwatt import feeds
 from spotwatt.feeds import Feed
 from spotwatt.operators import cleaning, generation, merging
 from spotwatt.operators.frames import union_labelled
-from spotwatt.plans.ingestion import ingest_feeds, quarantine_rejects
+from spotwatt.plans.ingestion import IngestOptions, ingest_feeds, quarantine_rejects
 from spotwatt.queries.trial import TRIAL_CLOCK, copy_of_store
 from spotwatt.schemas import FUEL, GENERATION, PRICE, SERIES_KEY, STORED_GENERATION, STORED_LOAD, STORED_PRICES
 from spotwatt.scratch import new_folder
@@ -78,7 +78,8 @@ def load_merge_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _ingest_into_copy(spark: SparkSession, data_dir: str, feed: Feed, clock: datetime) -> DataFrame:
-    (table,) = ingest_feeds(spark, data_dir, copy_of_store(spark, data_dir, [feed.stored]), [feed], clock)
+    store_dir = copy_of_store(spark, data_dir, [feed.stored])
+    (table,) = ingest_feeds(spark, data_dir, store_dir, [feed], IngestOptions(clock=clock))
     return table
 
 

@@ -11,8 +11,9 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-# Results are the same without these settings; they only make long and large runs cheaper.
+# Results are the same without these settings; they show times in UTC and make long and large runs cheaper.
 RECOMMENDED_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
     # Unlike the default INT96, this encoding has statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Split a hot key's join partition even where the next step then needs its own shuffle.

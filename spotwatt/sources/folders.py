@@ -10,6 +10,12 @@ def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def absolute(spark: SparkSession, path: str) -> str:
+    """The path with its scheme and root, so that it means the same in any other job."""
+    file_system, location = locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, location = locate(spark, path)
     return file_system.exists(location)
@@ -23,6 +29,13 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(child.getPath().getName() for child in file_system.listStatus(location))
 
 
+def check_replaceable(spark: SparkSession, folder: str) -> None:
+    """Refuse an output folder that holds anything but earlier Spark output, which a mistyped path would lose."""
+    for name in child_names(spark, folder):
+        if not (name.startswith(("part-", "_", ".")) or "=" in name):
+            raise FileExistsError(f"{folder} holds {name}, which is not earlier output, so it won't be replaced.")
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     file_system, location = locate(spark, folder)
     file_system.mkdirs(location)

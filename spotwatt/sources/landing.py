@@ -21,23 +21,23 @@ ZONE_BUCKETS = 32
 def land_as_text(rows: DataFrame, feed: Feed, folder: str) -> None:
     """Add responses to a feed's text files. Landing them twice is harmless, as copies count once."""
     path = f"{folder}/{feed.landed.name}"
-    if feed in feeds.SINGLE_VALUED:
+    if feed.is_wide:
+        text_files.write_json(rows, path, mode="append")
+    else:
         bucketed = rows.select(*feed.landed.columns, _bucket_of(F.col(ZONE)).alias(ZONE_BUCKET))
         text_files.write_csv(bucketed.hint("rebalance", ZONE_BUCKET), path, ZONE_BUCKET, mode="append")
-    else:
-        text_files.write_json(rows, path, mode="append")
 
 
 def read_landed_text(spark: SparkSession, folder: str, feed: Feed, zone: str | None = None) -> DataFrame:
     """A feed's text files under its declared schema. Naming a zone skips the CSV files of other buckets."""
     path = f"{folder}/{feed.landed.name}"
-    if feed in feeds.SINGLE_VALUED:
+    if feed.is_wide:
+        rows = text_files.read_json(spark, path, feed.landed.schema)
+    else:
         schema = StructType([*feed.landed.schema, StructField(ZONE_BUCKET, LongType())])
         rows = text_files.read_csv(spark, path, schema)
         if zone is not None:
             rows = rows.where(F.col(ZONE_BUCKET) == _bucket_of(F.lit(zone)))
-    else:
-        rows = text_files.read_json(spark, path, feed.landed.schema)
     return (rows if zone is None else rows.where(F.col(ZONE) == zone)).drop(ZONE_BUCKET)
 
 

@@ -58,7 +58,8 @@ def append_rows(rows: DataFrame, path: str, *partition_by: str) -> None:
     writer.mode("append").partitionBy(*partition_by).parquet(path)
 
 
-def save_result(rows: DataFrame, path: str) -> DataFrame:
+def save_result(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Write a result in place of any earlier one, and return what was written."""
-    rows.write.mode("overwrite").parquet(path)
+    folders.check_replaceable(rows.sparkSession, path)
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -22,9 +22,13 @@ class ChangeLog:
     def write(self, rows: DataFrame, batch_id: int) -> None:
         rows.write.mode("overwrite").parquet(f"{self.path}/{BATCH}={batch_id}")
 
+    def history(self) -> DataFrame:
+        """Every version of every row, with the ``batch_id`` that wrote it."""
+        return self.spark.read.parquet(self.path)
+
     def current(self) -> DataFrame:
         """The latest version of every row."""
-        changes = self.spark.read.parquet(self.path)
+        changes = self.history()
         values = [name for name in changes.columns if name not in (*self.key, BATCH)]
         return changes.groupBy(*self.key).agg(*[F.max_by(name, BATCH).alias(name) for name in values])
 

@@ -9,20 +9,13 @@ from spotwatt.operators import next_hour
 from spotwatt.operators.frames import union_all
 from spotwatt.operators.series import READINGS_SCHEMA, resample_hourly, stack_readings
 from spotwatt.plans.transform import update_matrix
-from spotwatt.schemas import (
-    FEATURE_MATRIX,
-    LOAD,
-    SERIES_KEY,
-    STORED_LOAD,
-    STORED_PRICES,
-    STORED_TABLES,
-    TIME,
-    ZONE,
-)
+from spotwatt.schemas import FEATURE_MATRIX, LOAD, SERIES_KEY, STORED_LOAD, STORED_PRICES, STORED_TABLES, TIME, ZONE
+from spotwatt.scratch import materialize
+from spotwatt.session import run_concurrently
 from spotwatt.sources.monthly import MonthlyTable
 from spotwatt.sources.tables import save_result
 from spotwatt.streaming.batch_log import ChangeLog, Ledger
-from spotwatt.streaming.runner import CATCH_UP, Pace, cached, read_arrivals, start_stream
+from spotwatt.streaming.runner import CATCH_UP, Pace, cached, read_arrivals, start_aggregation, start_stream
 
 
 def hourly_load_log(spark: SparkSession, state_dir: str) -> ChangeLog:
@@ -36,7 +29,7 @@ def start_hourly_load(
     """Average load per zone and hour, writing the hours that each batch changes."""
     hourly = resample_hourly(read_arrivals(spark, load_path, STORED_LOAD, pace), [ZONE], LOAD)
     output = hourly_load_log(spark, state_dir)
-    return start_stream(hourly.withColumnRenamed("mean_value", LOAD), output.write, state_dir, pace, "update")
+    return start_aggregation(hourly.withColumnRenamed("mean_value", LOAD), output, state_dir, pace)
 
 
 def latest_lags_log(spark: SparkSession, state_dir: str) -> ChangeLog:
@@ -82,11 +75,17 @@ def start_feature_matrix(
     paths = (prices_path, load_path, generation_path)
     sources = [read_arrivals(spark, path, table, pace) for path, table in zip(paths, STORED_TABLES, strict=True)]
     readings = Ledger(spark, f"{state_dir}/readings", READINGS_SCHEMA)
+    openings = ChangeLog(spark, f"{state_dir}/openings", [ZONE])
     matrix = MonthlyTable(spark, matrix_path, FEATURE_MATRIX)
 
     def update(batch: DataFrame, batch_id: int) -> None:
         with cached(batch) as arrived:
-            readings.write(arrived, utc_month(F.col(TIME)), batch_id)
-            update_matrix(matrix, arrived, lambda month: readings.read(since=month), tolerance=0.0)
+            earliest = materialize(arrived.groupBy(ZONE).agg(F.min(TIME).alias(TIME)))
+            run_concurrently(
+                spark,
+                lambda: readings.write(arrived, utc_month(F.col(TIME)), batch_id),
+                lambda: openings.write(earliest, batch_id),
+            )
+        update_matrix(matrix, earliest, lambda month: readings.read(since=month), openings.history(), tolerance=0.0)
 
     return start_stream(stack_readings(*sources), update, state_dir, pace)

@@ -36,19 +36,20 @@ def start_ingestion(
     key, month = list(SERIES_KEY), utc_month(F.col(TIME))
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
+        def at_touched_keys(rows: DataFrame) -> DataFrame:
+            return rows.join(touched, key, "left_semi")
+
         with cached(batch) as arrived:
             touched = materialize(arrived.select(*key).distinct())
             months = months_of(touched)
-            current = table.read(months).join(touched, key, "left_semi")
-            touched_before = landed.read(months, before_batch=batch_id).select(*key).distinct()
-            still_original = current.join(touched_before, key, "left_anti")
+            current = at_touched_keys(table.read(months))
+            touched_before = at_touched_keys(landed.read(months, before_batch=batch_id)).select(*key).distinct()
             run_concurrently(
                 spark,
-                lambda: originals.write_once(still_original, month, batch_id),
+                lambda: originals.write_once(current.join(touched_before, key, "left_anti"), month, batch_id),
                 lambda: landed.write(arrived, month, batch_id),
             )
-        history, original = (ledger.read(months).join(touched, key, "left_semi") for ledger in (landed, originals))
-        settled = _settle(history, original, feed)
+        settled = _settle(at_touched_keys(landed.read(months)), at_touched_keys(originals.read(months)), feed)
         changes = row_changes(current.select(*settled.columns), settled, feed.stored.key)
         table.apply(materialize(changes.withColumn("ingestion_timestamp", F.current_timestamp())))
 

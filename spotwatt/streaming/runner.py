@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from spotwatt.schemas import Table
 from spotwatt.scratch import scratch_scope
+from spotwatt.streaming.batch_log import ChangeLog
 
 # No watermark expires state here, since no row may be lost for being late. So it belongs on disk.
 _STATE_ON_DISK = {
@@ -29,10 +30,13 @@ class Pace:
         files_per_batch: The most new files of each source that one batch reads; all by default.
         interval: The time between batches, such as '1 minute'. Without it the stream works off the files
             that are there when it starts, and then ends.
+        state_partitions: How many parts an aggregation's state has; by default as many as a shuffle. It is
+            fixed when the stream first starts.
     """
 
     files_per_batch: int | None = None
     interval: str | None = None
+    state_partitions: int | None = None
 
 
 CATCH_UP = Pace()
@@ -67,8 +71,18 @@ def start_stream(
 
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     writer = rows.writeStream.outputMode(output_mode).foreachBatch(handle_in_scope).trigger(**trigger)
-    with _starting, _unless_configured(spark, _STATE_ON_DISK):
-        return writer.option("checkpointLocation", f"{state_dir}/checkpoint").start()
+    return writer.option("checkpointLocation", f"{state_dir}/checkpoint").start()
+
+
+def start_aggregation(groups: DataFrame, output: ChangeLog, state_dir: str, pace: Pace) -> StreamingQuery:
+    """Start a streaming aggregation that writes the groups which each batch changes."""
+    spark = groups.sparkSession
+    with _starting:
+        settings = {name: spark.conf.get(name, default) for name, default in _STATE_ON_DISK.items()}
+        if pace.state_partitions is not None:
+            settings["spark.sql.shuffle.partitions"] = str(pace.state_partitions)
+        with _briefly(spark, settings):
+            return start_stream(groups, output.write, state_dir, pace, "update")
 
 
 @contextmanager
@@ -81,13 +95,16 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 @contextmanager
-def _unless_configured(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Supply settings that the session lacks, just long enough for a starting query to copy them."""
-    supplied = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in supplied:
-        spark.conf.set(name, settings[name])
+def _briefly(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Change session settings just long enough for a starting query to copy them."""
+    earlier = {name: spark.conf.get(name, None) for name in settings}
     try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
         yield
     finally:
-        for name in supplied:
-            spark.conf.unset(name)
+        for name, value in earlier.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

@@ -18,7 +18,7 @@ from spotwatt.schemas import PREDICTION, PREDICTION_LOG, SCORE_REQUESTS, WHOLE_F
 from spotwatt.scratch import materialize
 from spotwatt.session import run_concurrently
 from spotwatt.streaming.batch_log import ChangeLog, Ledger
-from spotwatt.streaming.runner import CATCH_UP, Pace, read_arrivals, start_stream
+from spotwatt.streaming.runner import CATCH_UP, Pace, read_arrivals, start_aggregation, start_stream
 
 _ANSWERS = StructType([SCORE_REQUESTS.schema["request_id"], *PREDICTION_LOG.schema])
 _REJECTS = StructType([*SCORE_REQUESTS.schema, StructField("errors", StringType())])
@@ -74,7 +74,8 @@ def read_responses(spark: SparkSession, state_dir: str) -> DataFrame:
     answered = answer_log(spark, state_dir).read().withColumns({"status": F.lit("success"), "errors": F.lit("")})
     refused = reject_log(spark, state_dir).read().withColumn("status", F.lit("rejected"))
     price = F.bround(PREDICTION, 2).alias(PREDICTION)
-    return union_all([answered, refused]).select("request_id", "status", "errors", ZONE, price, *monitoring.MODEL)
+    responses = union_all([answered, refused])
+    return responses.select("request_id", "status", "errors", ZONE, price, *monitoring.MODEL, "logged_at")
 
 
 def request_quality_log(spark: SparkSession, state_dir: str) -> ChangeLog:
@@ -109,7 +110,7 @@ def start_prediction_monitor(
 ) -> StreamingQuery:
     """Keep hourly figures on served predictions, writing the groups that each batch changes."""
     hourly = monitoring.hourly_predictions(read_arrivals(spark, log_path, PREDICTION_LOG, pace))
-    return start_stream(hourly, prediction_monitor_log(spark, state_dir).write, state_dir, pace, "update")
+    return start_aggregation(hourly, prediction_monitor_log(spark, state_dir), state_dir, pace)
 
 
 def _day_received() -> Column:

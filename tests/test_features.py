@@ -1,7 +1,10 @@
 from collections import Counter
+from random import Random
 
+import hypothesis
 import pyarrow.parquet as pq
 import pytest
+from hypothesis import strategies as st
 
 from spotwatt.operators.features import build_matrix, fill_load
 from spotwatt.operators.frames import local_table
@@ -36,6 +39,22 @@ def test_lags_count_rows_and_not_hours(spark):
     assert [(row["price_eur_mwh"], row["lag_24h"]) for row in rows] == [(169, 144)]
 
 
+@hypothesis.settings(max_examples=3, deadline=None, database=None, derandomize=True)
+@hypothesis.given(cut=st.integers(200, 900), seed=st.integers())
+def test_neither_later_hours_nor_other_zones_change_a_row(spark, cut, seed):
+    random = Random(seed)
+    hours = [hour for hour in range(1000) if random.random() < 0.95]
+    prices = [price(hour, random.uniform(-50, 400), zone) for hour in hours for zone in ("FR", "FR ")]
+    loads = [load(hour, random.uniform(0, 9e4), random.choice(("FR", "FR "))) for hour in hours]
+
+    def known(rows):
+        return [row for row in rows if row["country_code"] == "FR" and row["period_start"] < at(cut)]
+
+    with_hindsight = records(build_matrix(readings(spark, prices, loads)), "period_start")
+    at_the_time = records(build_matrix(readings(spark, known(prices), known(loads))), "period_start")
+    assert at_the_time and at_the_time == known(with_hindsight)
+
+
 def test_only_readings_at_a_price_instant_count(spark):
     quarters = [0, 0.25, 0.5, 0.75]
     loads = [load(hour, 100 + 400 * hour, zone) for hour in quarters for zone in "AB"]

@@ -1,10 +1,11 @@
+from dataclasses import replace
 from decimal import Decimal
 
 from spotwatt import feeds
 from spotwatt.operators import cleaning
 from spotwatt.operators.frames import local_table
 from spotwatt.operators.generation import unpivot
-from spotwatt.plans.ingestion import import_store, ingest_feeds, quarantine_rejects
+from spotwatt.plans.ingestion import IngestOptions, import_store, ingest_feeds, quarantine_rejects
 from spotwatt.schemas import STORED_PRICES
 from spotwatt.sources.tables import read_from
 from tests.builders import INFINITY, NAN, at, data_files, deliver, landed, load, price, records, values
@@ -12,12 +13,13 @@ from tests.builders import INFINITY, NAN, at, data_files, deliver, landed, load,
 CLOCK = at(999)
 
 
-def ingest(spark, folder, feed, responses, stored=None):
+def ingest(spark, folder, feed, responses, stored=None, runs_since=None):
+    options = IngestOptions(runs_since, CLOCK)
     deliver(folder / "feeds", feed.landed, responses)
     if stored:
         deliver(folder / "earlier", feed.stored, stored)
         import_store(spark, str(folder / "earlier"), str(folder / "store"), [feed.stored])
-    return ingest_feeds(spark, str(folder / "feeds"), str(folder / "store"), [feed], CLOCK)[0]
+    return ingest_feeds(spark, str(folder / "feeds"), str(folder / "store"), [feed], options)[0]
 
 
 def test_an_implausible_first_price_removes_the_instant_from_its_response_only(spark, tmp_path):
@@ -45,6 +47,11 @@ def test_the_latest_run_revises_prices_and_a_rerun_writes_nothing(spark, tmp_pat
     assert data_files(STORED_PRICES.path_in(f"{tmp_path}/store")) == files
 
 
+def test_earlier_runs_can_be_left_out(spark, tmp_path):
+    responses = [landed(0, run, fetch_id=run, run=run, price_eur_mwh=run) for run in range(3)]
+    assert values(ingest(spark, tmp_path, feeds.PRICES, responses, runs_since=at(1)), "price_eur_mwh") == [1, 2]
+
+
 def test_stored_load_stays_and_a_refused_zone_does_not_stop_the_rest(spark, tmp_path):
     responses = [landed(hour, hour, load_mw=9) for hour in range(3)]
     responses += [landed(0, 2, fetch_id=2, run=1, load_mw=4), landed(0, 0, fetch_id=3, zone="SIXSIX", load_mw=1)]
@@ -76,6 +83,12 @@ def test_generation_is_summed_within_a_response_but_never_across_responses(spark
     assert totals == {"Wind": 15, "Hydro": 50, "Nuclear": -3.5, "Other": Decimal("1.14"), "Geothermal": 0}
 
 
+def test_consumption_can_be_left_out_of_stored_generation(spark, tmp_path):
+    pumping = landed(0, 0, hydro_pumped_storage={"output_mw": 30, "consumption_mw": 20})
+    table = ingest(spark, tmp_path, replace(feeds.GENERATION, measures=("output",)), [pumping])
+    assert values(table, "gen_mw") == [30]
+
+
 def test_unpivoting_takes_whichever_labels_a_response_has(spark):
     row = landed(0, 0, solar=4.0, waste=1.0)
     schema = feeds.PRICES.landed.schema[:6].add("solar", "double").add("waste", "double")

@@ -5,6 +5,7 @@ from uuid import uuid4
 import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from spotwatt import feeds
 from spotwatt.operators.frames import local_table
@@ -15,7 +16,7 @@ from spotwatt.schemas import PREDICTION_LOG, STORED_LOAD
 from spotwatt.sources import landing, text_files
 from spotwatt.sources.database import Database
 from spotwatt.sources.tables import read_from
-from tests.builders import INFINITY, NAN, at, deliver, landed, load, records, values
+from tests.builders import INFINITY, NAN, at, data_files, deliver, landed, load, records, values
 from tests.comparison import assert_same_rows
 
 # Texts that trip up CSV readers, made up for the test.
@@ -43,6 +44,13 @@ def test_an_export_is_ordinary_csv_and_replaces_the_last_one(spark, tmp_path):
         assert list(csv.DictReader(lines)) == [{**row, "prediction_eur_mwh": ""}] * 2
 
 
+def test_an_export_refuses_to_replace_a_folder_with_other_content(spark, tmp_path):
+    log_path = deliver(tmp_path, PREDICTION_LOG, [])
+    with pytest.raises(FileExistsError):
+        export_prediction_log(spark, log_path, str(tmp_path))
+    assert data_files(log_path)
+
+
 def test_landed_text_reads_back_as_it_was(spark, awkward_data, tmp_path):
     prices, wide = (read_from(spark, awkward_data, feed.landed) for feed in (feeds.PRICES, feeds.GENERATION))
     landing.land_as_text(prices, feeds.PRICES, str(tmp_path))
@@ -91,6 +99,13 @@ def test_a_database_scan_is_parallel_pushed_down_and_exact(spark, database):
     assert "numPartitions=3" in plan and "ingestion_timestamp" not in plan
 
 
+def test_rows_crowded_into_recent_times_are_still_shared_among_connections(spark, database):
+    rows = [load(0, 1), *(load(hour, 1) for hour in range(900, 1200))]
+    database.append(local_table(spark, rows, STORED_LOAD.schema), "readings")
+    shares = database.scan(spark, "readings").groupBy(F.spark_partition_id()).count()
+    assert values(shares, "count", "count") == pytest.approx([100] * 3, abs=10)
+
+
 def test_a_store_is_imported_from_a_database_with_its_own_types(spark, database, tmp_path):
     stored = local_table(spark, [load(0, 1.25), load(900, None)], STORED_LOAD.schema)
     database.append(stored.withColumn("load_mw", stored.load_mw.cast("double")), STORED_LOAD.name)
