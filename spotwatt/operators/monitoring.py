@@ -21,8 +21,8 @@ def prediction_history(log: DataFrame) -> DataFrame:
     """Every served prediction, newest first. An unreadable time is null and comes last."""
     timed = log.select(parse_utc(F.col("logged_at")).alias("logged_time"), PREDICTION, "model_alias")
     # A tie-breaker lets the sort spread a burst of equal or unreadable times over many tasks.
-    numbered = timed.withColumn("arrival", F.monotonically_increasing_id())
-    return numbered.orderBy(F.desc_nulls_last("logged_time"), "arrival").drop("arrival")
+    tagged = timed.withColumn("origin", F.spark_partition_id())
+    return tagged.orderBy(F.desc_nulls_last("logged_time"), "origin").drop("origin")
 
 
 def prediction_summary(log: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """A complete profile of any tables, as one long report."""
 
 from collections.abc import Mapping
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -12,6 +13,8 @@ from spotwatt.functions.times import format_utc
 from spotwatt.operators.frames import exact_column, rows_of, union_all
 from spotwatt.operators.profiling import COLUMN, TABLE, VALUE, commonest_values, duplicate_counts
 from spotwatt.operators.quantiles import QUARTILES, exact_quartiles
+from spotwatt.scratch import materialize
+from spotwatt.session import map_concurrently
 
 WHOLE_TABLE = "*"
 
@@ -39,17 +42,19 @@ def profile_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
         for column, kind in [(WHOLE_TABLE, None), *((field.name, field.dataType) for field in rows.schema)]:
             subjects.append(_Subject(len(subjects), name, column, kind))
 
-    parts = []
+    passes = []
     for name, rows in tables.items():
         whole, *columns = (subject for subject in subjects if subject.table == name)
-        parts += [_shape(rows, whole), _one_pass_figures(rows, columns)]
+        passes += [partial(_shape, rows, whole), partial(_one_pass_figures, rows, columns)]
     if numbers := _cells(tables, subjects, NumericType, "double"):
-        parts.append(_quartiles(union_all(numbers)))
+        passes.append(partial(_quartiles, union_all(numbers)))
     if labels := _cells(tables, subjects, _LABEL_TYPES, "string"):
-        parts.append(_commonest(union_all(labels), F.col("top_value")))
+        passes.append(partial(_commonest, union_all(labels), F.col("top_value")))
     if instants := _cells(tables, subjects, TimestampType, "timestamp"):
-        parts.append(_commonest(union_all(instants), format_utc(F.col("top_value"), " ")))
+        passes.append(partial(_commonest, union_all(instants), format_utc(F.col("top_value"), " ")))
 
+    spark = next(iter(tables.values())).sparkSession
+    parts = map_concurrently(spark, lambda build: materialize(build()), passes)
     return (
         union_all(parts)
         .groupBy("subject", "statistic")

@@ -12,7 +12,7 @@ from spotwatt.operators.frames import local_table
 from spotwatt.operators.split_checks import in_datasets
 from spotwatt.operators.table_profile import profile_tables
 from spotwatt.session import map_concurrently
-from spotwatt.sources.feature_sets import read_feature_sets
+from spotwatt.sources.feature_sets import read_sets_as_found
 from spotwatt.sources.tables import save_result
 
 log = logging.getLogger(__name__)
@@ -20,7 +20,7 @@ log = logging.getLogger(__name__)
 
 def open_for_audit(spark: SparkSession, features_path: str) -> DataFrame:
     """Read the feature sets as they are, and log the row count or the absence of each."""
-    sets = read_feature_sets(spark, features_path, with_positions=True)
+    sets = read_sets_as_found(spark, features_path)
     for dataset, row_count, present in audits.dataset_inventory(sets).collect():
         if present:
             log.info("The %s set has %d rows.", dataset, row_count)

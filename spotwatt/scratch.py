@@ -26,7 +26,6 @@ def shared_root(spark: SparkSession) -> str:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
         root = tempfile.mkdtemp(prefix="spotwatt-")
-    if context.getCheckpointDir() is None:
         context.setCheckpointDir(root)
     return root.rstrip("/")
 
@@ -59,3 +58,11 @@ def materialize(rows: DataFrame) -> DataFrame:
         file_system, location = locate(spark, path)
         file_system.deleteOnExit(location)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once, keeping their partitions and their order, which :func:`materialize` does not."""
+    context = rows.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(shared_root(rows.sparkSession))
+    return rows.checkpoint()

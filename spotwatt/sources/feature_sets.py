@@ -1,19 +1,15 @@
 """The full, train, val and test feature sets, each in a Parquet folder that can be read alone."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spotwatt.operators.frames import local_table, union_labelled
 from spotwatt.operators.splits import SPLIT
-from spotwatt.schemas import DATASET, DATASETS, FEATURE_MATRIX, POSITION, SERIES_KEY
-from spotwatt.scratch import shared_root
+from spotwatt.schemas import DATASET, DATASETS, FEATURE_MATRIX, POSITION, SERIES_KEY, SPLITS
+from spotwatt.scratch import checkpoint
 from spotwatt.session import map_concurrently
 from spotwatt.sources import folders
 
-log = logging.getLogger(__name__)
-
 # A derived row position is the file's number followed by this many bits of position within the file.
 _ROW_INDEX_BITS = 36
 
@@ -27,42 +23,51 @@ def write_feature_sets(split_matrix: DataFrame, folder: str) -> None:
 
     One range sort serves all four, and spreads a long zone over as many files as it needs.
     """
-    spark = split_matrix.sparkSession
-    shared_root(spark)
-    ordered = split_matrix.select(*FEATURE_MATRIX.columns, SPLIT).orderBy(*SERIES_KEY).checkpoint()
+    ordered = checkpoint(split_matrix.select(*FEATURE_MATRIX.columns, SPLIT).orderBy(*SERIES_KEY))
 
     def write(dataset: str) -> None:
         rows = ordered if dataset == "full" else ordered.where(F.col(SPLIT) == dataset)
         rows.drop(SPLIT).write.mode("overwrite").parquet(dataset_path(folder, dataset))
 
-    map_concurrently(spark, write, DATASETS)
-
+    map_concurrently(split_matrix.sparkSession, write, DATASETS)
 
-def read_feature_sets(spark: SparkSession, path: str, with_positions: bool = False) -> DataFrame:
-    """All feature sets as one table with a ``dataset`` column, typed as their files are.
 
-    A missing or unfinished set is logged and has no rows.
+def read_feature_sets(spark: SparkSession, path: str) -> DataFrame:
+    """All feature sets as one table with a ``dataset`` column. A missing or unfinished split is an error.
 
     Args:
         path: A folder from :func:`write_feature_sets`, or an export that has its own ``dataset`` column.
-        with_positions: Add ``row_pos``, the order in which rows are stored, unless the files have it.
     """
-    names = folders.child_names(spark, path)
-    if not any(name.startswith(f"{DATASET}=") for name in names) and any(".parquet" in n for n in names):
+    if _is_single_export(spark, path):
         return spark.read.parquet(path)
+    found = _finished_sets(spark, path)
+    if missing := [name for name in SPLITS if name not in found]:
+        raise FileNotFoundError(f"{path} lacks these feature sets: {', '.join(missing)}.")
+    return union_labelled(found, DATASET)
+
+
+def read_sets_as_found(spark: SparkSession, path: str) -> DataFrame:
+    """Whichever sets exist, with the columns they really have and ``row_pos``, their stored order."""
+    if _is_single_export(spark, path):
+        return spark.read.parquet(path)
+    positioned, files_before = {}, 0
+    for dataset, rows in _finished_sets(spark, path).items():
+        files = folders.child_names(spark, dataset_path(path, dataset))
+        positioned[dataset] = rows if POSITION in rows.columns else _with_stored_position(rows, files, files_before)
+        files_before += len(files)
+    return union_labelled(positioned, DATASET) if positioned else local_table(spark, [], f"{DATASET} string")
+
+
+def _is_single_export(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is one table, as files or as the partitions of a single write, and not a folder of sets."""
+    names = folders.child_names(spark, path)
+    holds_sets = not names or any(name.startswith(f"{DATASET}=") for name in names)
+    return "_SUCCESS" in names or not holds_sets
+
 
-    found, files_before = {}, 0
-    for dataset in DATASETS:
-        if not folders.exists(spark, f"{dataset_path(path, dataset)}/_SUCCESS"):
-            log.warning("The %s set is missing from %s.", dataset, path)
-            continue
-        rows = spark.read.parquet(dataset_path(path, dataset))
-        if with_positions and POSITION not in rows.columns:
-            files = folders.child_names(spark, dataset_path(path, dataset))
-            rows = _with_stored_position(rows, files, files_before)
-            files_before += len(files)
-        found[dataset] = rows
-    return union_labelled(found, DATASET) if found else local_table(spark, [], f"{DATASET} string")
+def _finished_sets(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    paths = {dataset: dataset_path(folder, dataset) for dataset in DATASETS}
+    return {name: spark.read.parquet(path) for name, path in paths.items() if folders.exists(spark, f"{path}/_SUCCESS")}
 
 
 def _with_stored_position(rows: DataFrame, files: list[str], first_number: int) -> DataFrame:

@@ -9,6 +9,8 @@ from spotwatt.operators.frames import local_table
 from spotwatt.schemas import STORED_TABLES, Table
 from spotwatt.sources import folders
 
+_ROWS_PER_DEAL = 256
+
 
 def read_table(spark: SparkSession, path: str, table: Table) -> DataFrame:
     """Read a table under its declared schema, whether or not it is partitioned."""
@@ -43,9 +45,9 @@ def spread_feed(scan: DataFrame) -> DataFrame:
     Feeds compress so well that a single file split can hold a million times to parse.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    if 2 * scan.rdd.getNumPartitions() >= cores:
+    if 2 * scan.rdd.getNumPartitions() >= cores or not scan.inputFiles():
         return scan
-    return scan.repartition(cores, "fetch_id", F.shiftright("seq", 6))
+    return scan.repartition(cores, F.floor(F.col("_metadata.row_index") / _ROWS_PER_DEAL))
 
 
 def append_rows(rows: DataFrame, path: str, *partition_by: str) -> None:

@@ -12,6 +12,9 @@ from spotwatt.sources import folders
 BATCH = "batch_id"
 PERIOD = "period"
 
+# Most rows of a batch fall in the current period, which one task should not write alone.
+_SHARDS_PER_PERIOD = 8
+
 
 class ChangeLog:
     """The rows that each batch changed, in a folder per batch. A batch costs only what it changes."""
@@ -46,8 +49,9 @@ class Ledger:
     def write(self, rows: DataFrame, period: Column, batch_id: int) -> None:
         """Record a batch's rows in place of whatever an earlier attempt at that batch recorded."""
         filed = rows.select(*self.schema.fieldNames(), period.alias(PERIOD), F.lit(batch_id).alias(BATCH))
-        writer = filed.hint("rebalance", PERIOD).write.mode("overwrite").partitionBy(PERIOD, BATCH)
-        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path)
+        shards = filed.withColumn("shard", F.pmod(F.hash(*filed.columns), F.lit(_SHARDS_PER_PERIOD)))
+        writer = shards.hint("rebalance", PERIOD, "shard").drop("shard").write.mode("overwrite")
+        writer.option("partitionOverwriteMode", "dynamic").partitionBy(PERIOD, BATCH).parquet(self.path)
 
     def write_once(self, rows: DataFrame, period: Column, batch_id: int) -> None:
         """Like :meth:`write`, for rows that a second attempt would compute differently: the first stays."""

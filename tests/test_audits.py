@@ -1,10 +1,11 @@
+import pytest
 from pyspark.sql import functions as F
 
 from spotwatt.operators import audits, split_checks
 from spotwatt.operators.frames import local_table
 from spotwatt.plans.auditing import audit_feature_sets
 from spotwatt.schemas import FEATURE_FILES, FEATURE_MATRIX
-from spotwatt.sources.feature_sets import dataset_path
+from spotwatt.sources.feature_sets import dataset_path, read_feature_sets
 from tests.builders import NAN, feature_row, positioned, records, values
 
 
@@ -75,7 +76,9 @@ def test_a_missing_set_and_missing_or_mistyped_columns_are_reported(spark, tmp_p
     assert [(row["missing"], row["status"]) for row in absent] == [(None, "Review")] * 2
 
 
-def test_a_folder_without_any_set_is_reported(spark, tmp_path):
+def test_a_folder_without_any_set_is_reported_but_cannot_be_trained_on(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="train, val, test"):
+        read_feature_sets(spark, f"{tmp_path}/nothing")
     reports = audit_feature_sets(spark, f"{tmp_path}/nothing", f"{tmp_path}/reports")
     assert values(reports["inventory"], "present", "dataset") == [False] * 4
     assert not reports["readiness"].where("check_name = 'ready'").first().passed
