@@ -104,9 +104,7 @@ def audit_missing_values(sets: DataFrame, critical: Sequence[str] = CRITICAL_COL
     )
 
 
-def estimate_missing_values(
-    sets: DataFrame, size: int = AUDIT_SAMPLE_ROWS, seed: int = DEFAULT_SEED
-) -> DataFrame:
+def estimate_missing_values(sets: DataFrame, size: int = AUDIT_SAMPLE_ROWS, seed: int = DEFAULT_SEED) -> DataFrame:
     """Per set and column, the percentage of missing values in a uniform sample of ``size`` rows."""
     sample = sample_exactly(sets, size, [POSITION], [DATASET], seed)
     return missing_counts(sample, _feature_columns(sets), [DATASET, POPULATION]).select(

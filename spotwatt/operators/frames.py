@@ -27,9 +27,7 @@ def rows_of(records: Iterable[Mapping[str, Any]]) -> Column:
     return F.inline(F.array(*structs))
 
 
-def local_table(
-    spark: SparkSession, records: Sequence[Mapping[str, Any]], schema: StructType | str
-) -> DataFrame:
+def local_table(spark: SparkSession, records: Sequence[Mapping[str, Any]], schema: StructType | str) -> DataFrame:
     """A few records as a DataFrame. Going through Arrow spares its readers a Python worker."""
     declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     return spark.createDataFrame(pa.Table.from_pylist(list(records), to_arrow_schema(declared)), declared)

@@ -3,7 +3,7 @@
 ``Window.partitionBy(key)`` sorts a whole key in a single task, which stalls when one zone or experiment
 holds much of a table. Here each key's rows are first cut into consecutive *blocks*. Windows run inside
 blocks, and whatever crosses a boundary is worked out from a summary of one row per block. The results
-are exactly those of the plain window. Keys must not be null.
+are exactly those of the plain window. Keys must not be null; without keys, all rows form one sequence.
 """
 
 from collections.abc import Callable, Sequence
@@ -21,7 +21,9 @@ BLOCK_ROWS = "block_rows"
 ROWS_BEFORE = "rows_before"
 KEY_ROWS = "key_rows"
 
+# Four weeks to a block keep a zone's summary at 13 rows a year.
 HOURS_PER_BLOCK = 672
+# With chunks of this size, looking back a week sends 4 percent of the rows twice.
 ROWS_PER_CHUNK = 4096
 
 Order = Sequence[Column | str]
@@ -64,9 +66,7 @@ def block_offsets(
 def number_rows(blocked: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
     """Add ``row_no``, each row's place in its key from 1, and ``key_rows``, the size of the key."""
     in_block = Window.partitionBy(*keys, BLOCK).orderBy(*order)
-    return _add_offsets(
-        blocked.withColumn(ROW_NO, F.row_number().over(in_block)), block_offsets(blocked, keys), keys
-    )
+    return _add_offsets(blocked.withColumn(ROW_NO, F.row_number().over(in_block)), block_offsets(blocked, keys), keys)
 
 
 def number_in_time(rows: DataFrame) -> DataFrame:
@@ -76,13 +76,9 @@ def number_in_time(rows: DataFrame) -> DataFrame:
 
 def number_and_fill(blocked: DataFrame, keys: Sequence[str], order: str, fill: Sequence[str]) -> DataFrame:
     """:func:`number_rows` that also replaces nulls in ``fill`` by the key's latest earlier value."""
-    closing = [
-        F.max_by(name, F.when(F.col(name).isNotNull(), F.col(order))).alias(f"closing_{name}") for name in fill
-    ]
+    closing = [F.max_by(name, F.when(F.col(name).isNotNull(), F.col(order))).alias(f"closing_{name}") for name in fill]
     earlier_blocks = Window.partitionBy(*keys).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
-    opening = {
-        f"opening_{name}": F.last(f"closing_{name}", ignorenulls=True).over(earlier_blocks) for name in fill
-    }
+    opening = {f"opening_{name}": F.last(f"closing_{name}", ignorenulls=True).over(earlier_blocks) for name in fill}
     offsets = block_offsets(blocked, keys, extra=closing).withColumns(opening)
 
     in_block = Window.partitionBy(*keys, BLOCK).orderBy(order)

@@ -154,9 +154,7 @@ def column_types(tables: Mapping[str, DataFrame]) -> DataFrame:
     return local_table(spark, records, f"{TABLE} string, column_no int, {COLUMN} string, data_type string")
 
 
-def preview_rows(
-    tables: Mapping[str, DataFrame], count: int = PREVIEW_ROWS, seed: int = DEFAULT_SEED
-) -> DataFrame:
+def preview_rows(tables: Mapping[str, DataFrame], count: int = PREVIEW_ROWS, seed: int = DEFAULT_SEED) -> DataFrame:
     """A few random rows of every table, as JSON so that tables of any shape fit in one result."""
     as_json = F.to_json(F.struct("*"), {"ignoreNullFields": "false", "timeZone": "UTC"}).alias("row_json")
     previews = {name: rows.orderBy(F.rand(seed)).limit(count).select(as_json) for name, rows in tables.items()}

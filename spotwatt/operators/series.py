@@ -43,9 +43,7 @@ def stack_readings(prices: DataFrame, load: DataFrame, generation: DataFrame | N
         classes = [F.when(F.col(FUEL) == fuel, _SIGNAL[fuel.lower()]) for fuel in FUEL_LABELS]
         sources.append((generation, F.coalesce(*classes, F.lit(_STRAY_FUEL)), GENERATION))
     return union_all(
-        table.select(
-            *SERIES_KEY, signal.cast("tinyint").alias("signal"), F.col(value).cast("double").alias("reading")
-        )
+        table.select(*SERIES_KEY, signal.cast("tinyint").alias("signal"), F.col(value).cast("double").alias("reading"))
         for table, signal, value in sources
     )
 

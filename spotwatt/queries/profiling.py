@@ -69,9 +69,7 @@ def sample_rows(spark: SparkSession, data_dir: str, size: int = 100_000, seed: i
     return sample_exactly(stored, size, STORED_GENERATION.key, seed=seed).drop(POPULATION)
 
 
-def sample_per_split(
-    spark: SparkSession, data_dir: str, size: int = 5000, seed: int = DEFAULT_SEED
-) -> DataFrame:
+def sample_per_split(spark: SparkSession, data_dir: str, size: int = 5000, seed: int = DEFAULT_SEED) -> DataFrame:
     """A repeatable sample of times and prices from each split, small enough to plot."""
     splits = in_datasets(read_from(spark, data_dir, FEATURE_FILES), *SPLITS)
     points = splits.select(POSITION, DATASET, TIME, PRICE)

@@ -4,11 +4,10 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spotwatt.models.boosting import COMPACT
 from spotwatt.operators import monitoring, requests
 from spotwatt.operators.split_checks import in_datasets
 from spotwatt.plans import scoring, transform
-from spotwatt.queries.trial import TRIAL_CLOCK, TRIAL_ROUND_LIMIT, train_in_new_registry
+from spotwatt.queries.trial import TRIAL_CLOCK, TRIAL_ROUND_LIMIT, registry_with_champion
 from spotwatt.schemas import FEATURE_FILES, PREDICTION_LOG, SCORE_REQUESTS, STORED_PRICES
 from spotwatt.scratch import new_folder
 from spotwatt.sources.tables import read_from
@@ -18,8 +17,7 @@ def score_batch(
     spark: SparkSession, data_dir: str, round_limit: int = TRIAL_ROUND_LIMIT, clock: datetime = TRIAL_CLOCK
 ) -> DataFrame:
     """Train and register a champion, load it through the registry and predict the full set with it."""
-    registry, _ = train_in_new_registry(spark, data_dir, COMPACT.limited_to(round_limit))
-    registry.register(registry.runs().select("model_name", "run_id"))
+    registry = registry_with_champion(spark, data_dir, round_limit)
     rows = in_datasets(read_from(spark, data_dir, FEATURE_FILES), "full")
     return scoring.score_rows(rows, registry, new_folder(spark, "predictions"), clock=clock)
 

@@ -5,7 +5,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 
-from spotwatt.models.boosting import Candidate
+from spotwatt.models.boosting import COMPACT, Candidate
 from spotwatt.models.registry import Registry
 from spotwatt.plans.ingestion import import_store
 from spotwatt.plans.training import Trained, train_candidates
@@ -31,3 +31,10 @@ def train_in_new_registry(spark: SparkSession, data_dir: str, candidate: Candida
     registry = Registry(spark, new_folder(spark, "registry"))
     (trained,) = train_candidates(read_from(spark, data_dir, FEATURE_FILES), registry, [candidate])
     return registry, trained
+
+
+def registry_with_champion(spark: SparkSession, data_dir: str, round_limit: int = TRIAL_ROUND_LIMIT) -> Registry:
+    """A new registry whose only run, a compact model of the data folder's feature files, is the champion."""
+    registry, _ = train_in_new_registry(spark, data_dir, COMPACT.limited_to(round_limit))
+    registry.register(registry.runs().select("model_name", "run_id"))
+    return registry

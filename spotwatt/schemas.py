@@ -99,9 +99,7 @@ def _landed_feed(name: str, **readings: DataType) -> Table:
 
 
 _TWO_LEVELS = struct_of(output_mw=_DOUBLE, consumption_mw=_DOUBLE)
-_MATRIX_TYPES = dict(
-    country_code=_TEXT, period_start=_INSTANT, price_eur_mwh=_DOUBLE, **_feature_types(ByteType())
-)
+_MATRIX_TYPES = dict(country_code=_TEXT, period_start=_INSTANT, price_eur_mwh=_DOUBLE, **_feature_types(ByteType()))
 
 FETCH_LOG = Table(
     "fetch_log",
@@ -129,9 +127,7 @@ STORED_PRICES = Table(
 )
 STORED_LOAD = Table(
     "raw_load",
-    struct_of(
-        country_code=_TEXT, period_start=_INSTANT, load_mw=DecimalType(10, 2), ingestion_timestamp=_INSTANT
-    ),
+    struct_of(country_code=_TEXT, period_start=_INSTANT, load_mw=DecimalType(10, 2), ingestion_timestamp=_INSTANT),
     SERIES_KEY,
 )
 STORED_GENERATION = Table(

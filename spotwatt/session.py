@@ -31,17 +31,13 @@ def build_session(name: str = "spotwatt") -> SparkSession:
     return SparkSession.builder.appName(name).config(map=RECOMMENDED_SETTINGS).getOrCreate()
 
 
-def map_concurrently(
-    spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
-) -> list[Result]:
+def map_concurrently(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Run ``job`` for each of a handful of items at once, so one job's pauses don't idle the cluster.
 
     Every job runs to its end before the first failure, if any, is raised.
     """
     with ThreadPoolExecutor() as pool:
-        running = [
-            pool.submit(copy_context().run, inheritable_thread_target(spark)(job), item) for item in items
-        ]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(job), item) for item in items]
     return [future.result() for future in running]
 
 

@@ -41,15 +41,11 @@ def read_landed_text(spark: SparkSession, folder: str, feed: Feed, zone: str | N
     return (rows if zone is None else rows.where(F.col(ZONE) == zone)).drop(ZONE_BUCKET)
 
 
-def read_zone_window(
-    spark: SparkSession, folder: str, zone: str, start: datetime, end: datetime
-) -> DataFrame:
+def read_zone_window(spark: SparkSession, folder: str, zone: str, start: datetime, end: datetime) -> DataFrame:
     """One zone's landed prices and load whose instant lies from ``start`` to ``end``, both included."""
     if start.tzinfo is None or end.tzinfo is None:
         raise ValueError("The ends of the window need a time zone.")
-    series = {
-        feed.name: normalize(read_landed_text(spark, folder, feed, zone), feed) for feed in feeds.SINGLE_VALUED
-    }
+    series = {feed.name: normalize(read_landed_text(spark, folder, feed, zone), feed) for feed in feeds.SINGLE_VALUED}
     return union_labelled(series, "feed").where(F.col(TIME).between(start, end))
 
 

@@ -23,9 +23,7 @@ def hourly_load_log(spark: SparkSession, state_dir: str) -> ChangeLog:
     return ChangeLog(spark, f"{state_dir}/hourly_load", SERIES_KEY)
 
 
-def start_hourly_load(
-    spark: SparkSession, load_path: str, state_dir: str, pace: Pace = CATCH_UP
-) -> StreamingQuery:
+def start_hourly_load(spark: SparkSession, load_path: str, state_dir: str, pace: Pace = CATCH_UP) -> StreamingQuery:
     """Average load per zone and hour, writing the hours that each batch changes."""
     hourly = resample_hourly(read_arrivals(spark, load_path, STORED_LOAD, pace), [ZONE], LOAD)
     output = hourly_load_log(spark, state_dir)
@@ -37,9 +35,7 @@ def latest_lags_log(spark: SparkSession, state_dir: str) -> ChangeLog:
     return ChangeLog(spark, f"{state_dir}/latest_lags", [ZONE])
 
 
-def start_latest_lags(
-    spark: SparkSession, prices_path: str, state_dir: str, pace: Pace = CATCH_UP
-) -> StreamingQuery:
+def start_latest_lags(spark: SparkSession, prices_path: str, state_dir: str, pace: Pace = CATCH_UP) -> StreamingQuery:
     """Keep the lags and trailing mean for each zone's next hour, writing the zones that each batch changes.
 
     The state is at most 168 hours per zone, because an hour that has dropped out of the latest 168 can never

@@ -22,9 +22,7 @@ from spotwatt.streaming.runner import CATCH_UP, Pace, read_arrivals, start_aggre
 
 _ANSWERS = StructType([SCORE_REQUESTS.schema["request_id"], *PREDICTION_LOG.schema])
 _REJECTS = StructType([*SCORE_REQUESTS.schema, StructField("errors", StringType())])
-_DELIVERIES = struct_of(
-    request_id=LongType(), received_at=TimestampType(), errors=StringType(), deliveries=LongType()
-)
+_DELIVERIES = struct_of(request_id=LongType(), received_at=TimestampType(), errors=StringType(), deliveries=LongType())
 
 
 def answer_log(spark: SparkSession, state_dir: str) -> Ledger:
