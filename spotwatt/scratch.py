@@ -5,7 +5,6 @@ executor, and gives Spark their true size: it broadcasts one only while it is un
 threshold, and beyond that uses a shuffle join whose hot keys adaptive execution can split.
 """
 
-import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
@@ -19,17 +18,27 @@ _open_scope: ContextVar[str | None] = ContextVar("open_scope", default=None)
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder. Only a local session may fall back to a temporary one."""
+    """The session's checkpoint folder.
+
+    A local session without one gets a new folder in its warehouse, which is removed when the application ends.
+    """
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root is None:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-        root = tempfile.mkdtemp(prefix="spotwatt-")
+        root = f"{spark.conf.get('spark.sql.warehouse.dir')}/spotwatt-scratch-{uuid4().hex}"
         context.setCheckpointDir(root)
+        remove_at_exit(spark, root)
     return root.rstrip("/")
 
 
+def remove_at_exit(spark: SparkSession, own_folder: str) -> None:
+    """Have a scratch folder that this run has just made removed when the application ends."""
+    file_system, location = locate(spark, own_folder)
+    file_system.deleteOnExit(location)
+
+
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path in the shared folder."""
     return f"{shared_root(spark)}/spotwatt-{purpose}-{uuid4().hex}"
@@ -55,8 +64,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     path = f"{scope}/{uuid4().hex}" if scope else new_folder(spark, "rows")
     rows.write.parquet(path)
     if scope is None:
-        file_system, location = locate(spark, path)
-        file_system.deleteOnExit(location)
+        remove_at_exit(spark, path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -1,5 +1,7 @@
 """Folder operations through Hadoop's file system layer, so they work wherever Spark can write."""
 
+from contextlib import closing
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -45,3 +47,10 @@ def write_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file whose presence records that a step has finished."""
     file_system, location = locate(spark, path)
     file_system.createNewFile(location)
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file that does not exist yet."""
+    file_system, location = locate(spark, path)
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(content)
