@@ -69,9 +69,15 @@ class FMIndex:
         self._enclosing = np.stack([_nearest_smaller(self._common, -1), _nearest_smaller(self._common, 1)])
         self._enclosing[:, 0] = 0, self._rows
 
-    def matching_statistics(self, symbols: np.ndarray, offsets: np.ndarray, occurrences: int = 1) -> np.ndarray:
-        """For each position of each passage, the longest stretch from there that the index holds so many times."""
-        lengths = np.zeros(len(symbols), np.int64)
+    def matching_statistics(
+        self, symbols: np.ndarray, offsets: np.ndarray, occurrences: int = 1
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """For each position of each passage, the longest stretch from there that the index holds so many times.
+
+        Returns:
+            The length of that stretch, and the first row of the sorted suffixes that begins with it.
+        """
+        lengths, rows = np.zeros((2, len(symbols)), np.int64)
         first, at = offsets[:-1], offsets[1:] - 1
         interval, matched = np.tile([[0], [self._rows]], len(at)), np.zeros(len(at), np.int64)
         while len(going := np.flatnonzero(at >= first)):
@@ -82,8 +88,13 @@ class FMIndex:
             edge = np.where(self._common[interval[0]] >= self._common[interval[1]], interval[0], interval[1])
             interval = np.where(found, extended, self._enclosing.take(edge, axis=1))
             lengths[at] = matched = np.where(found, matched + 1, np.maximum(self._common[edge], 0))
+            rows[at] = interval[0]
             at = at - advances
-        return lengths
+        return lengths, rows
+
+    def prefix_classes(self, rows: np.ndarray, length: int) -> np.ndarray:
+        """Numbers that are equal exactly for rows whose suffixes agree in their first ``length`` symbols."""
+        return np.cumsum(self._common < length)[rows]
 
     def _prepend(self, symbols: np.ndarray, rows: np.ndarray) -> np.ndarray:
         """One step of backward search for both ends of each interval."""

@@ -9,8 +9,8 @@ such a way that equal windows meet in one of them:
    shard as a single passage.
 3. A shard indexes its passages and streams them through the index. Where the matching statistic for a second
    occurrence reaches the window length, the words are reported.
-4. A frequent anchor, as in boilerplate, is spread over several shards. Most of its windows find a copy there. Those
-   that don't go through the same steps again, each as its own anchor; every pass shrinks a crowd many times over.
+4. A frequent anchor, as in boilerplate, is spread over several shards. Each of them sends one copy of every such window
+   through the same steps again, now as its own anchor. Every pass shrinks a crowd many times over.
 
 Hashes only decide where words are compared, so the result is exact.
 """
@@ -84,7 +84,7 @@ def find_repeats(documents: DataFrame, window: int = 50, routing: Routing = Rout
 
 
 def _search(passages: DataFrame, window: int, anchor_words: int, routing: Routing) -> DataFrame:
-    """One pass: the stretches that are ``repeated``, and with their text those that another shard might repeat."""
+    """One pass: the stretches that are ``repeated``, and with their text those that other shards may hold too."""
     find_anchors = partial(_anchors, window=window, anchor_words=anchor_words)
     anchors = settle(map_chunks(passages, find_anchors, f"{_PASSAGE}, first int, last int, anchor long, twice boolean"))
     place = F.xxhash64(*_PASSAGE_KEY, F.floor(F.col("first") / _BLOCK_WINDOWS))
@@ -167,24 +167,35 @@ def _route(chunk: pa.RecordBatch, window: int) -> Columns:
 def _search_shard(shard: pa.RecordBatch, window: int) -> Columns:
     words = Words.of(shard[TEXT])
     distinct, symbols = words.coded
+    index = FMIndex(symbols, words.offsets, len(distinct))
     # Every passage is in the index itself, so it takes two occurrences to make a repeat.
-    lengths = FMIndex(symbols, words.offsets, len(distinct)).matching_statistics(symbols, words.offsets, occurrences=2)
+    lengths, rows = index.matching_statistics(symbols, words.offsets, occurrences=2)
 
     positions, owners, numbers = _window_starts(words, window)
     repeated = lengths[positions] >= window
-    first, last = runs(owners, repeated)
-    matters = repeated[first] | shard["spread"].to_numpy(zero_copy_only=False)[owners[first]]
-    first, last = first[matters], last[matters]
+    goes_on = shard["spread"].to_numpy(zero_copy_only=False)[owners]
+    copies = np.flatnonzero(goes_on & repeated)
+    _, first_copies = np.unique(index.prefix_classes(rows[positions[copies]], window), return_index=True)
+    goes_on[np.delete(copies, first_copies)] = False
+
+    found, forwarded = _true_runs(owners, repeated), _true_runs(owners, goes_on)
+    first, last = np.hstack([found, forwarded])
+    is_found = np.arange(len(first)) < len(found[0])
     start = shard["start"].to_numpy()[owners[first]]
     return {
         **{name: shard[name].take(owners[first]) for name in DOC_KEY},
         "start": start + numbers[first],
         "end": start + numbers[last] + window,
-        "repeated": repeated[first],
-        TEXT: words.excerpts(positions[first], np.where(repeated[first], positions[first], positions[last] + window)),
+        "repeated": is_found,
+        TEXT: words.excerpts(positions[first], np.where(is_found, positions[first], positions[last] + window)),
     }
 
 
+def _true_runs(owners: np.ndarray, flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    first, last = runs(owners, flags)
+    return first[flags[first]], last[flags[first]]
+
+
 def _cut_out(chunk: pa.RecordBatch) -> Columns:
     words = Words.of(chunk[TEXT])
     base, slots = words.offsets[_list_owners(chunk["intervals"])], len(words.flat) + 1
@@ -192,8 +203,7 @@ def _cut_out(chunk: pa.RecordBatch) -> Columns:
     goes = np.cumsum(np.bincount(starts, minlength=slots) - np.bincount(ends, minlength=slots))[:-1] > 0
     n_removed = np.diff(offsets_of(goes)[words.offsets])
 
-    first, last = runs(words.owners, goes)
-    first, last = first[goes[first]], last[goes[first]]
+    first, last = _true_runs(words.owners, goes)
     base = words.offsets[words.owners[first]]
     removed = pa.StructArray.from_arrays([first - base, last + 1 - base], ["start", "end"])
     return {
