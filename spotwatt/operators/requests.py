@@ -2,7 +2,7 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType, StringType, VariantType
+from pyspark.sql.types import ArrayType, LongType, StringType
 
 from spotwatt.functions.times import hour_start
 from spotwatt.schemas import FUEL_COLUMNS, MODEL_INPUTS, NUMERIC_FEATURES, PRICE_CAP_FLAG, ZONE, struct_of
@@ -19,8 +19,12 @@ WHOLE_RANGES = {
 }
 JSON_KEYS = {name: name.capitalize() if name in FUEL_COLUMNS else name for name in MODEL_INPUTS}
 
+# Every JSON string of a body, keys included, gets this mark in front before it is parsed. Values can then be read
+# as text without mixing up 1 and "1", and no key of the caller's can be taken for one of the parser's own.
+_MARK = "_"
+_JSON_STRING = r'(?s)"((?:[^"\\]++|\\.)*+"?)'
 _PLAIN_DECIMAL = r"\A[+-]?(?:\d+(?:\.\d*)?|\.\d+)\z"
-_FIELDS = struct_of(**dict.fromkeys(JSON_KEYS.values(), VariantType()), seal=LongType())
+_FIELDS = struct_of(**{_MARK + key: StringType() for key in JSON_KEYS.values()}, seal=LongType())
 _ENVELOPE = struct_of(parts=ArrayType(_FIELDS), malformed=StringType())
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
@@ -35,7 +39,7 @@ def validate(requests: DataFrame) -> DataFrame:
     ``errors`` is 'body' unless the body is one JSON object, and otherwise lists the failing fields.
     """
     fields = F.col("fields")
-    numbers = F.transform(F.array(*[f"fields.{JSON_KEYS[name]}" for name in NUMERIC_FEATURES]), _number)
+    numbers = F.transform(F.array(*[fields[_MARK + JSON_KEYS[name]] for name in NUMERIC_FEATURES]), _number)
     values = {name: F.get("numbers", place) for place, name in enumerate(NUMERIC_FEATURES)}
     wholes = {name: _whole(values[name], *bounds) for name, bounds in WHOLE_RANGES.items()}
     failing = F.concat_ws(",", *[F.when(F.col(name).isNull(), name) for name in sorted(MODEL_INPUTS)])
@@ -45,7 +49,7 @@ def validate(requests: DataFrame) -> DataFrame:
         requests.withColumn("envelope", F.explode(F.array(_parse_enveloped(F.col("body")))))
         .withColumn("fields", _only_object(F.col("envelope"), F.col("body")))
         .withColumn("numbers", numbers)
-        .withColumns({ZONE: _text(fields[ZONE]), **values, **wholes})
+        .withColumns({ZONE: _text(fields[_MARK + ZONE]), **values, **wholes})
         .withColumn("errors", F.when(fields.isNull(), BAD_BODY).otherwise(failing))
         .select(
             *requests.columns,
@@ -101,11 +105,11 @@ def as_sent(model_input: DataFrame) -> DataFrame:
 def _parse_enveloped(body: Column) -> Column:
     """Spark's parser ignores whatever follows the first JSON value, so the body is parsed in an envelope.
 
-    The body lies between two seals, which it can't forge as they are its own hash. Fields are read as
-    variants, which keep the number 1, the text "1" and ``true`` apart.
+    The body lies between two seals, which it can't forge as they are its own hash.
     """
     seal = F.concat(F.lit('{"seal":'), F.xxhash64(body), F.lit("}"))
-    parts = F.concat(F.lit('{"parts":['), seal, F.lit(","), body, F.lit(","), seal, F.lit("]}"))
+    marked = F.regexp_replace(body, _JSON_STRING, f'"{_MARK}$1')
+    parts = F.concat(F.lit('{"parts":['), seal, F.lit(","), marked, F.lit(","), seal, F.lit("]}"))
     return F.from_json(parts, _ENVELOPE, _STRICT_JSON)
 
 
@@ -115,18 +119,18 @@ def _only_object(envelope: Column, body: Column) -> Column:
     return F.when(envelope.malformed.isNull() & is_sealed, content)
 
 
-def _is_text(field: Column) -> Column:
-    return F.schema_of_variant(field) == "STRING"
-
-
 def _text(field: Column) -> Column:
-    return F.when(_is_text(field), field.cast("string"))
+    return F.when(field.startswith(_MARK), F.substr(field, F.lit(len(_MARK) + 1)))
 
 
 def _number(field: Column) -> Column:
     """A JSON number, a boolean as 1 or 0, or a text that holds a plain decimal number; otherwise null."""
-    is_numeric = ~_is_text(field) | field.cast("string").rlike(_PLAIN_DECIMAL)
-    return F.when(is_numeric, field.try_cast("double"))
+    return (
+        F.when(field.isin("true", "false"), (field == "true").cast("double"))
+        .when(_text(field).rlike(_PLAIN_DECIMAL), _text(field).try_cast("double"))
+        # The parser puts a number that is too large for a double in quotes.
+        .otherwise(F.btrim(field, F.lit('"')).try_cast("double"))
+    )
 
 
 def _whole(number: Column, lowest: int, highest: int) -> Column:
