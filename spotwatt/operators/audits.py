@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spotwatt.functions.numbers import finite_or_null, rounded_percent
+from spotwatt.functions.numbers import finite_or_null, nan_to_null, rounded_percent
 from spotwatt.operators import split_checks
 from spotwatt.operators.frames import conform, local_table, rows_of, union_labelled
 from spotwatt.operators.profiling import COLUMN, missing_counts
@@ -23,6 +23,7 @@ from spotwatt.schemas import (
     TIME,
     ZONE,
 )
+from spotwatt.scratch import materialize
 
 # The columns whose type is audited, those that must have no gaps, and those a null report highlights.
 TYPED_COLUMNS = (TIME, PRICE, LOAD, "hour", "is_weekend", "lag_24h")
@@ -63,19 +64,29 @@ def check_required_columns(rows: DataFrame, columns: Sequence[str] = REQUIRED_CO
 def audit_splits(sets: DataFrame) -> DataFrame:
     """The checks before training, as rows of ``check_name``, ``subject`` and ``passed``.
 
-    Only leakage between the splits decides the ``verdict``; the other checks are warnings.
+    The ``verdict`` needs a row in every split and no leakage between them; the other checks are warnings.
+    One aggregation per zone serves all checks but that of the stored order.
     """
     splits = in_datasets(conform(sets, FEATURE_FILES.schema), *SPLITS)
-    boundaries = split_checks.split_boundaries(splits)
-    order = boundaries.select(ZONE).join(split_checks.stored_order(splits), ZONE, "left")
-    nulls = missing_counts(in_datasets(sets, *SPLITS), COMPLETE_COLUMNS)
+    gaps = [F.count_if(F.isnull(nan_to_null(F.col(name)))).alias(name) for name in COMPLETE_COLUMNS]
+    sizes = [F.count_if(F.col(DATASET) == name).alias(name) for name in SPLITS]
+    extreme = split_checks.has_extreme_price().alias("extreme")
+    summaries = materialize(split_checks.zone_summaries(splits, *gaps, *sizes, extreme))
+    zones = summaries.where(F.isnotnull(ZONE))
+    totals = summaries.agg(
+        *[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in (*COMPLETE_COLUMNS, *SPLITS)],
+        F.count_if("extreme").alias("extremes"),
+        F.count_if(F.col("leak") & F.isnotnull(ZONE)).alias("leaks"),
+    )
+    order = zones.select(ZONE).join(split_checks.stored_order(splits), ZONE, "left")
+    complete = rows_of({COLUMN: name, "ok": (F.col(name) == 0) & (name in sets.columns)} for name in COMPLETE_COLUMNS)
     checks = {
         "schema": check_types(sets, TYPED_COLUMNS).select(COLUMN, F.col("status") == "match"),
-        "nulls": nulls.select(COLUMN, F.col("missing").eqNullSafe(0)),
+        "nulls": totals.select(complete),
         "order": order.select(ZONE, F.coalesce("is_sorted", F.lit(True))),
-        "extremes": splits.agg(F.lit(PRICE), ~split_checks.has_extreme_price()),
-        "leakage": boundaries.select(ZONE, ~F.col("leak")),
-        "verdict": boundaries.agg(F.lit("all"), F.count_if("leak") == 0),
+        "extremes": totals.select(F.lit(PRICE), F.col("extremes") == 0),
+        "leakage": zones.select(ZONE, ~F.col("leak")),
+        "verdict": totals.select(F.lit("all"), (F.col("leaks") == 0) & (F.least(*SPLITS) > 0)),
     }
     return union_labelled({name: rows.toDF("subject", "passed") for name, rows in checks.items()}, "check_name")
 

@@ -13,6 +13,7 @@ from spotwatt.operators.frames import rows_of
 from spotwatt.schemas import (
     FUEL,
     FUEL_OF_LABEL,
+    FURTHER_CONSUMPTION,
     GENERATION,
     PROVIDER_LABELS,
     SERIES_KEY,
@@ -43,6 +44,9 @@ def _amounts(schema: StructType) -> list[_Amount]:
         else:
             values = {"output": whole}
         amounts += [_Amount(column.name, measure, nan_to_null(value)) for measure, value in values.items()]
+    if FURTHER_CONSUMPTION in schema.fieldNames():
+        labels = schema[FURTHER_CONSUMPTION].dataType.fieldNames()
+        amounts += [_Amount(label, "consumption", nan_to_null(F.col(FURTHER_CONSUMPTION)[label])) for label in labels]
     return amounts
 
 

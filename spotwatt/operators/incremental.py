@@ -6,10 +6,10 @@ holds the filled load, so nothing older is needed. A zone with no such row is re
 zone without changes is not rebuilt at all.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spotwatt.functions.times import epoch_hour, from_epoch_hour, hour_start, utc_month
+from spotwatt.functions.times import epoch_hour, from_epoch_hour, hour_start
 from spotwatt.operators.changes import row_changes
 from spotwatt.operators.features import WEEK_ROWS, add_features
 from spotwatt.operators.frames import union_all
@@ -22,21 +22,33 @@ DEFAULT_TOLERANCE = 1e-6
 # An anchor is normally a week back. This allows for gaps; a zone with longer ones is just rebuilt whole.
 ANCHOR_SEARCH_HOURS = 4 * WEEK_ROWS
 
+_JOIN_SALTS = 32
 
-def changed_zones(changed_keys: DataFrame) -> DataFrame:
-    """The ``first_changed`` hour of each zone that has new or revised readings."""
-    return materialize(changed_keys.groupBy(ZONE).agg(hour_start(F.min(TIME)).alias("first_changed")))
 
+def changed_zones(changed_keys: DataFrame, openings: DataFrame) -> DataFrame:
+    """For each zone with new or revised readings: its ``first_changed`` hour, and its ``opening`` before them, if any.
 
-def first_anchor_month(zones: DataFrame) -> int | None:
-    """The month from which the saved matrix is searched for anchors; none if no zone has changed."""
-    earliest = from_epoch_hour(epoch_hour(F.min("first_changed")) - ANCHOR_SEARCH_HOURS)
-    return zones.agg(utc_month(earliest)).first()[0]
+    Args:
+        openings: Zones and times, of which each zone's least is no later than its first price so far.
+    """
+    changed = changed_keys.groupBy(ZONE).agg(hour_start(F.min(TIME)).alias("first_changed"))
+    return materialize(changed.join(openings.groupBy(ZONE).agg(F.min(TIME).alias("opening")), ZONE, "left"))
+
+
+def anchor_search_start() -> Column:
+    """For a changed zone, the time from which the saved matrix is searched for its anchor."""
+    return from_epoch_hour(epoch_hour(F.col("first_changed")) - ANCHOR_SEARCH_HOURS)
+
+
+def rebuild_start() -> Column:
+    """For a row of :func:`rebuild_scope`, the earliest time that its rebuild reads."""
+    return F.coalesce(F.col("anchor")[TIME], F.least("opening", "first_changed"))
 
 
 def rebuild_scope(saved: DataFrame, zones: DataFrame) -> DataFrame:
     """The changed zones, each with its ``anchor`` row if ``saved`` holds one."""
-    unaffected = saved.join(zones, ZONE).where(F.col(TIME) < F.col("first_changed"))
+    time = F.col(TIME)
+    unaffected = _beside_zones(saved, zones).where((time >= anchor_search_start()) & (time < F.col("first_changed")))
     anchors = (
         first_rows(unaffected, [ZONE], [F.desc(TIME)], WEEK_ROWS, "rows_back")
         .where(F.col("rows_back") == WEEK_ROWS)
@@ -45,17 +57,6 @@ def rebuild_scope(saved: DataFrame, zones: DataFrame) -> DataFrame:
     return materialize(zones.join(anchors, ZONE, "left"))
 
 
-def first_month_needed(scope: DataFrame, openings: DataFrame) -> int:
-    """The earliest month that a rebuild reads: that of an anchor, or the start of a zone without one.
-
-    Args:
-        openings: Zones and times, of which each zone's least is no later than its first price.
-    """
-    anchors = scope.select(F.coalesce(F.col("anchor")[TIME], "first_changed").alias(TIME))
-    starts = openings.join(scope.where(F.isnull("anchor")), ZONE, "left_semi").select(TIME)
-    return anchors.union(starts).agg(utc_month(F.min(TIME))).first()[0]
-
-
 def matrix_changes(
     saved: DataFrame, readings: DataFrame, scope: DataFrame, tolerance: float = DEFAULT_TOLERANCE
 ) -> DataFrame:
@@ -67,11 +68,18 @@ def matrix_changes(
         tolerance: The largest difference in a value that does not count as an update.
     """
     anchor = F.col("anchor")
-    needed = readings.join(scope, ZONE).where(anchor.isNull() | (hour_start(F.col(TIME)) > anchor[TIME]))
+    needed = _beside_zones(readings, scope).where(anchor.isNull() | (hour_start(F.col(TIME)) > anchor[TIME]))
     anchors = scope.where(anchor.isNotNull()).select(ZONE, "anchor.*")
     rebuilt = add_features(union_all([hourly_market(needed), anchors]))
 
     def affected(matrix: DataFrame) -> DataFrame:
-        return matrix.join(scope, ZONE).where(F.col(TIME) >= F.col("first_changed")).select(*saved.columns)
+        return _beside_zones(matrix, scope).where(F.col(TIME) >= F.col("first_changed")).select(*saved.columns)
 
     return row_changes(affected(saved), affected(rebuilt), SERIES_KEY, tolerance)
+
+
+def _beside_zones(series: DataFrame, zones: DataFrame) -> DataFrame:
+    """Join one row per zone onto a series. Salting by the hour keeps a zone that holds most rows out of one task."""
+    salted = series.withColumn("salt", F.pmod(epoch_hour(F.col(TIME)), F.lit(_JOIN_SALTS)))
+    copies = zones.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_JOIN_SALTS - 1))))
+    return salted.join(copies, [ZONE, "salt"]).drop("salt")

@@ -38,24 +38,29 @@ def has_extreme_price() -> Column:
     return F.count_if(~nan_to_null(F.col(PRICE)).between(*USUAL_PRICES)) > 0
 
 
-def split_boundaries(sets: DataFrame) -> DataFrame:
-    """Per zone, where the splits meet. It is a ``leak`` unless each ends strictly before the next starts."""
+def zone_summaries(sets: DataFrame, *figures: Column) -> DataFrame:
+    """Per zone, the null one included: where its splits meet, whether that is a ``leak``, and any further aggregates."""
     time = F.col(TIME)
     separated = (F.col("train_end") < F.col("val_start")) & (F.col("val_end") < F.col("test_start"))
     return (
         in_datasets(sets, *SPLITS)
-        .dropna(subset=[ZONE])
         .groupBy(ZONE)
         .agg(
             F.max(only_in("train", time)).alias("train_end"),
             F.min(only_in("val", time)).alias("val_start"),
             F.max(only_in("val", time)).alias("val_end"),
             F.min(only_in("test", time)).alias("test_start"),
+            *figures,
         )
         .withColumn("leak", ~F.coalesce(separated, F.lit(False)))
     )
 
 
+def split_boundaries(sets: DataFrame) -> DataFrame:
+    """Per zone, where the splits meet. It is a ``leak`` unless each ends strictly before the next starts."""
+    return zone_summaries(sets).where(F.isnotnull(ZONE))
+
+
 def split_leakage(sets: DataFrame) -> DataFrame:
     """:func:`split_boundaries` with the number of rows that lie at or before an earlier split's end."""
     boundaries = materialize(split_boundaries(sets))

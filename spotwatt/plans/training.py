@@ -6,10 +6,12 @@ from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
-from spotwatt.models.boosting import CANDIDATES, DEFAULT_ROUND_LIMIT, Candidate, Fit, fit_model
+from spotwatt.models.boosting import CANDIDATES, DEFAULT_ROUND_LIMIT, Candidate, Fit, TrainingPoints, boost
+from spotwatt.models.inputs import all_inputs
 from spotwatt.models.registry import MODEL_NAME, TRAINING_EXPERIMENT, Registry, Run
 from spotwatt.operators.frames import local_table
 from spotwatt.operators.split_checks import in_datasets
+from spotwatt.schemas import MODEL_INPUTS
 from spotwatt.session import map_concurrently, run_concurrently
 from spotwatt.sources import text_files
 from spotwatt.sources.feature_sets import read_feature_sets
@@ -17,6 +19,7 @@ from spotwatt.sources.feature_sets import read_feature_sets
 log = logging.getLogger(__name__)
 
 TEST_METRICS = ("test_rmse", "test_mae", "test_r2", "test_mape")
+LISTED_IMPORTANCES = 20
 
 _COMPARISON = (
     "run_name string, train_rows long, val_rows long, test_rows long, baseline_mae double, "
@@ -40,12 +43,14 @@ def train_candidates(
     candidates: Sequence[Candidate] = CANDIDATES,
     experiment: str = TRAINING_EXPERIMENT,
     model_name: str = MODEL_NAME,
+    inputs: Sequence[str] = MODEL_INPUTS,
 ) -> list[Trained]:
-    """Fit the candidates side by side, save each with its feature importances, and record the runs.
+    """Fit the candidates side by side on the same points, save each with its feature importances, and record the runs.
 
     A candidate that fails is recorded without metrics and does not stop the others. Only if all of them
     fail is the first error raised.
     """
+    points = TrainingPoints.prepare(in_datasets(sets, "train"), in_datasets(sets, "val"), inputs)
     runs = {
         candidate: Run(experiment, model_name, candidate.name, {k: str(v) for k, v in asdict(candidate).items()})
         for candidate in candidates
@@ -53,7 +58,7 @@ def train_candidates(
 
     def attempt(candidate: Candidate) -> Trained | Exception:
         try:
-            return _train(sets, registry, candidate, runs[candidate])
+            return _keep(boost(points, candidate), in_datasets(sets, "test"), registry, runs[candidate])
         except Exception as error:
             log.exception("Training of the %s candidate failed.", candidate.name)
             return error
@@ -66,19 +71,18 @@ def train_candidates(
     return trained
 
 
-def _train(sets: DataFrame, registry: Registry, candidate: Candidate, run: Run) -> Trained:
-    fit = fit_model(in_datasets(sets, "train"), in_datasets(sets, "val"), candidate)
-    model_path = registry.artifact_path(run, "model")
+def _keep(fit: Fit, test: DataFrame, registry: Registry, run: Run) -> Trained:
+    model_path, ranking = registry.artifact_path(run, "model"), fit.model.importances().limit(LISTED_IMPORTANCES)
     scores, *_ = run_concurrently(
-        sets.sparkSession,
-        lambda: fit.measure(in_datasets(sets, "test")),
+        test.sparkSession,
+        lambda: fit.measure(test),
         lambda: fit.model.save(model_path),
-        lambda: text_files.write_json(fit.model.importances(), registry.artifact_path(run, "importances")),
+        lambda: text_files.write_json(ranking, registry.artifact_path(run, "importances")),
     )
-    run.params["best_round"] = str(fit.best_round)
+    run.params |= {"best_round": str(fit.best_round), "input_count": str(len(fit.model.inputs.names))}
     run.metrics = {name: scores[name] for name in TEST_METRICS}
     run.model_path, run.val_rmse = model_path, fit.val_rmse
-    log.info("%s: best round %d, test RMSE %s", candidate.name, fit.best_round, scores.test_rmse)
+    log.info("%s: best round %d, test RMSE %s", run.run_name, fit.best_round, scores.test_rmse)
     return Trained(run, fit, scores)
 
 
@@ -89,14 +93,20 @@ def train_and_promote(
     experiment: str = TRAINING_EXPERIMENT,
     round_limit: int = DEFAULT_ROUND_LIMIT,
     model_name: str = MODEL_NAME,
+    all_columns: bool = False,
 ) -> DataFrame:
     """Train both candidates, make the experiment's best run the champion, and compare them with it.
 
     Earlier runs compete too, so the champion need not be either of the new ones.
+
+    Args:
+        all_columns: Learn from every feature column that the sets hold, not just from the standard twenty.
     """
     registry = Registry(spark, registry_dir)
     candidates = [candidate.limited_to(round_limit) for candidate in CANDIDATES]
-    trained = train_candidates(read_feature_sets(spark, features_path), registry, candidates, experiment, model_name)
+    sets = read_feature_sets(spark, features_path)
+    inputs = all_inputs(sets) if all_columns else MODEL_INPUTS
+    trained = train_candidates(sets, registry, candidates, experiment, model_name, inputs)
     champion = registry.promote_best(experiment, model_name)
     records = [
         {

@@ -8,12 +8,13 @@ from spotwatt.operators.profiling import TABLE
 from spotwatt.operators.split_checks import in_datasets
 from spotwatt.plans.auditing import open_for_audit
 from spotwatt.schemas import FEATURE_FILES, PREDICTION_LOG, STORED_LOAD
+from spotwatt.sources.feature_sets import read_sets_as_found
 from spotwatt.sources.tables import read_as_found, read_from
 
 
 def audit_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Types, nulls, time order, extreme prices and leakage of the splits, and a verdict."""
-    return audits.audit_splits(open_for_audit(spark, FEATURE_FILES.path_in(data_dir)))
+    return audits.audit_splits(read_sets_as_found(spark, FEATURE_FILES.path_in(data_dir)))
 
 
 def audit_missing_values(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -154,4 +154,6 @@ SPLIT_AUDIT = f"""
     SELECT 'order', country_code, is_sorted IS NOT FALSE FROM zones LEFT JOIN ({STORED_ORDER}) USING (country_code)
     UNION ALL SELECT 'extremes', 'price_eur_mwh', NOT {_EXTREME} FROM {_SPLIT_ROWS}
     UNION ALL SELECT 'leakage', country_code, NOT leak FROM zones
-    UNION ALL SELECT 'verdict', 'all', count(*) = 0 FROM zones WHERE leak"""
+    UNION ALL
+    SELECT 'verdict', 'all', count(*) = 0 AND (SELECT count(DISTINCT dataset) = 3 FROM {_SPLIT_ROWS})
+    FROM zones WHERE leak"""

@@ -1,6 +1,8 @@
 """The results of :mod:`spotwatt.queries.fetching`, stated in DuckDB SQL."""
 
+from spotwatt.queries import ingestion_sql
 from spotwatt.queries.ingestion_sql import KEPT_ROWS, UNPIVOTED_GENERATION
+from spotwatt.schemas import FUEL_OF_LABEL, TWO_LEVEL_LABELS
 
 PLANNED_WINDOWS = """
     WITH series AS (
@@ -44,3 +46,34 @@ RUN_REPORT = f"""
            count(DISTINCT item) AS rows_sent, count(item) = 0 AS no_data
     FROM fetch_log LEFT JOIN clean USING (feed, fetch_id)
     GROUP BY feed, run_at, country_code"""
+
+# Each recorded amount becomes a feed row of its own, with the amount in its label's column.
+_LABEL_COLUMNS = ", ".join(
+    f"{{'output_mw': IF(fuel.label = '{label}', mw, NULL), 'consumption_mw': NULL::DOUBLE}} AS {label}"
+    if label in TWO_LEVEL_LABELS
+    else f"IF(fuel.label = '{label}', mw, NULL) AS {label}"
+    for label in FUEL_OF_LABEL
+)
+_CALL = "fetch_id, seq, country_code, run_at, window_start, reading.period_start"
+
+STORE_AFTER_BACKFILL = f"""
+    WITH answered AS (
+        SELECT feed, response_id AS fetch_id, country_code, 0 AS run_at, window_start,
+               generate_subscripts(readings, 1) AS seq, unnest(readings) AS reading
+        FROM provider_responses SEMI JOIN ({UNSETTLED_WINDOWS}) USING (feed, country_code, window_start)
+        WHERE error_text IS NULL),
+    fuels AS (
+        SELECT *, generate_subscripts(reading.fuels, 1) AS place, unnest(reading.fuels) AS fuel
+        FROM answered WHERE feed = 'generation'),
+    price_feed AS (SELECT {_CALL}, reading.amount AS price_eur_mwh FROM answered WHERE feed = 'price'),
+    load_feed AS (SELECT {_CALL}, reading.amount AS load_mw FROM answered WHERE feed = 'load'),
+    generation_feed AS (
+        SELECT {_CALL}, place, side, {_LABEL_COLUMNS}
+        FROM fuels, LATERAL (VALUES (1, fuel.output_mw), (2, fuel.consumption_mw)) AS sides(side, mw))
+    SELECT 'price' AS feed, country_code, period_start, '' AS fuel_type, price_eur_mwh::DECIMAL(18, 2) AS amount,
+           NULL::TIMESTAMPTZ AS ingestion_timestamp
+    FROM ({ingestion_sql.MERGED_PRICES})
+    UNION ALL
+    SELECT 'load', country_code, period_start, '', load_mw, ingestion_timestamp FROM ({ingestion_sql.MERGED_LOAD})
+    UNION ALL
+    SELECT 'generation', * FROM ({ingestion_sql.MERGED_GENERATION})"""

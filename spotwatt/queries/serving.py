@@ -3,18 +3,20 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from spotwatt.operators import monitoring, requests
+from spotwatt.models.boosting import DEFAULT_ROUND_LIMIT
+from spotwatt.operators import drift, monitoring, requests
 from spotwatt.operators.split_checks import in_datasets
 from spotwatt.plans import scoring, transform
-from spotwatt.queries.trial import TRIAL_CLOCK, TRIAL_ROUND_LIMIT, registry_with_champion
+from spotwatt.queries.trial import TRIAL_CLOCK, registry_with_champion
 from spotwatt.schemas import FEATURE_FILES, PREDICTION_LOG, SCORE_REQUESTS, STORED_PRICES
 from spotwatt.scratch import new_folder
 from spotwatt.sources.tables import read_from
 
 
 def score_batch(
-    spark: SparkSession, data_dir: str, round_limit: int = TRIAL_ROUND_LIMIT, clock: datetime = TRIAL_CLOCK
+    spark: SparkSession, data_dir: str, round_limit: int = DEFAULT_ROUND_LIMIT, clock: datetime = TRIAL_CLOCK
 ) -> DataFrame:
     """Train and register a champion, load it through the registry and predict the full set with it."""
     registry = registry_with_champion(spark, data_dir, round_limit)
@@ -58,3 +60,10 @@ def served_input_skew(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the lags and means that callers sent are from those the model is trained on."""
     matrix = transform.read_matrix(spark, *transform.store_paths(data_dir))
     return monitoring.input_skew(read_from(spark, data_dir, PREDICTION_LOG), matrix)
+
+
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the distribution of each served input is from that of the training rows: a sign to retrain."""
+    train = in_datasets(read_from(spark, data_dir, FEATURE_FILES), "train")
+    served = read_from(spark, data_dir, PREDICTION_LOG).withColumn("dayofweek", F.col("dayofweek").cast("double"))
+    return drift.feature_drift(train, requests.as_model_input(served))

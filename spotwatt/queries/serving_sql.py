@@ -78,3 +78,25 @@ REFUSALS_BY_FIELD = f"""
     SELECT field, count(*) AS requests, count(*) FILTER (field = errors) AS sole_fault
     FROM (SELECT errors, unnest(string_split(errors, ',')) AS field FROM ({VALIDATED_REQUESTS}) WHERE NOT accepted)
     GROUP BY field"""
+
+_FEATURE_CELLS = ", ".join(f"('{name}', {name}::DOUBLE)" for name in NUMERIC_FEATURES)
+
+DISTRIBUTION_DISTANCES = f"""
+    WITH sides AS (
+        SELECT true AS trained, * FROM feature_files WHERE dataset = 'train'
+        UNION ALL BY NAME SELECT false AS trained, * REPLACE (dayofweek + 1 AS dayofweek) FROM api_predictions),
+    cells AS (
+        SELECT scope, zone, feature, trained, IF(isfinite(amount), amount + 0, NULL) AS finite
+        FROM sides, LATERAL (VALUES {_FEATURE_CELLS}) AS features(feature, amount),
+             LATERAL (VALUES ('zone', country_code), ('all', '*')) AS scopes(scope, zone)
+        WHERE zone IS NOT NULL),
+    shares AS (
+        SELECT *, count(finite) FILTER (trained) OVER below / nullif(count(finite) FILTER (trained) OVER whole, 0)
+                - count(finite) FILTER (NOT trained) OVER below
+                  / nullif(count(finite) FILTER (NOT trained) OVER whole, 0) AS gap
+        FROM cells WINDOW whole AS (PARTITION BY scope, zone, feature), below AS (whole ORDER BY finite))
+    SELECT scope, zone AS country_code, feature,
+           count(finite) FILTER (trained) AS train_count, count(finite) FILTER (NOT trained) AS served_count,
+           count(*) FILTER (trained) - train_count AS train_missing,
+           count(*) FILTER (NOT trained) - served_count AS served_missing, max(abs(gap)) AS distance
+    FROM shares GROUP BY scope, zone, feature"""

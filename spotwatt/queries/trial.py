@@ -5,7 +5,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 
-from spotwatt.models.boosting import COMPACT, Candidate
+from spotwatt.models.boosting import COMPACT, DEFAULT_ROUND_LIMIT, Candidate
 from spotwatt.models.registry import Registry
 from spotwatt.plans.ingestion import import_store
 from spotwatt.plans.training import Trained, train_candidates
@@ -15,8 +15,6 @@ from spotwatt.sources.tables import read_from
 
 # A fixed clock makes a trial's result repeatable. The jobs themselves default to the current time.
 TRIAL_CLOCK = datetime(2023, 6, 16, tzinfo=UTC)
-# A trial boosts on all rows, but briefly. The jobs themselves default to 1,000 rounds.
-TRIAL_ROUND_LIMIT = 20
 
 
 def copy_of_store(spark: SparkSession, data_dir: str, tables: Sequence[Table] = STORED_TABLES) -> str:
@@ -33,7 +31,7 @@ def train_in_new_registry(spark: SparkSession, data_dir: str, candidate: Candida
     return registry, trained
 
 
-def registry_with_champion(spark: SparkSession, data_dir: str, round_limit: int = TRIAL_ROUND_LIMIT) -> Registry:
+def registry_with_champion(spark: SparkSession, data_dir: str, round_limit: int = DEFAULT_ROUND_LIMIT) -> Registry:
     """A new registry whose only run, a compact model of the data folder's feature files, is the champion."""
     registry, _ = train_in_new_registry(spark, data_dir, COMPACT.limited_to(round_limit))
     registry.register(registry.runs().select("model_name", "run_id"))

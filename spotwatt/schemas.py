@@ -44,7 +44,7 @@ FUEL_LABELS = {
 }
 # Provider labels that are landed but belong to no class, not even Other.
 UNCLASSIFIED_LABELS = ("fossil_oil", "waste", "energy_storage")
-# Provider labels that report consumption beside output.
+# Provider labels that usually report consumption beside output, and have a column of two levels for that.
 TWO_LEVEL_LABELS = (
     "fossil_hard_coal",
     "fossil_gas",
@@ -55,6 +55,9 @@ TWO_LEVEL_LABELS = (
 )
 FUEL_OF_LABEL = {label: fuel for fuel, labels in FUEL_LABELS.items() for label in labels}
 PROVIDER_LABELS = (*FUEL_OF_LABEL, *UNCLASSIFIED_LABELS)
+PLAIN_LABELS = tuple(label for label in PROVIDER_LABELS if label not in TWO_LEVEL_LABELS)
+# Holds any consumption of the plain labels, with a field for each. Feeds that lack the column have none.
+FURTHER_CONSUMPTION = "further_consumption_mw"
 FUEL_COLUMNS = tuple(fuel.lower() for fuel in FUEL_LABELS)
 
 CALENDAR_FEATURES = ("hour", "dayofweek", "month", "is_weekend")
@@ -119,6 +122,20 @@ LOAD_FEED = _landed_feed("load_feed", load_mw=_DOUBLE)
 GENERATION_FEED = _landed_feed(
     "generation_feed",
     **{label: _TWO_LEVELS if label in TWO_LEVEL_LABELS else _DOUBLE for label in PROVIDER_LABELS},
+    **{FURTHER_CONSUMPTION: struct_of(**dict.fromkeys(PLAIN_LABELS, _DOUBLE))},
+)
+_RECORDED_FUELS = ArrayType(StructType([StructField("label", _TEXT), *_TWO_LEVELS]))
+PROVIDER_RESPONSES = Table(
+    "provider_responses",
+    struct_of(
+        response_id=_LONG,
+        feed=_TEXT,
+        country_code=_TEXT,
+        window_start=_INSTANT,
+        error_text=_TEXT,
+        readings=ArrayType(struct_of(period_start=_TEXT, amount=_DOUBLE, fuels=_RECORDED_FUELS)),
+    ),
+    ("response_id",),
 )
 STORED_PRICES = Table(
     "raw_day_ahead_prices",

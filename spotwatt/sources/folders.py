@@ -1,14 +1,18 @@
 """Folder operations through Hadoop's file system layer, so they work wherever Spark can write."""
 
+import re
+from collections.abc import Sequence
 from contextlib import closing
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
+_SEPARATOR = "\0"
+
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that holds ``path``, and the path in Hadoop's form."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+    location = _java(spark, "org.apache.hadoop.fs.Path")(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -28,13 +32,54 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     file_system, location = locate(spark, folder)
     if not file_system.exists(location):
         return []
-    return sorted(child.getPath().getName() for child in file_system.listStatus(location))
+    return sorted(path.rpartition("/")[2] for path in _paths(spark, file_system.listStatus(location)))
+
+
+def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths below ``folder`` that match a pattern with ``*`` in it."""
+    file_system, location = locate(spark, re.sub(r"[\\*?{}\[\]]", r"\\\g<0>", str(folder)) + f"/{pattern}")
+    return _paths(spark, file_system.globStatus(location))
+
+
+def _paths(spark: SparkSession, statuses: JavaObject | None) -> list[str]:
+    """A listing is joined into one text on the JVM, as asking for each of its entries takes a call apiece."""
+    if not (count := len(statuses or ())):
+        return []
+    paths = spark.sparkContext._gateway.new_array(_java(spark, "java.lang.Object"), count)
+    found = _java(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+    _java(spark, "java.lang.System").arraycopy(found, 0, paths, 0, count)
+    listed = _java(spark, "java.util.Arrays").asList(paths)
+    return _java(spark, "org.apache.hadoop.util.StringUtils").join(_SEPARATOR, listed).split(_SEPARATOR)
+
+
+def _java(spark: SparkSession, class_name: str) -> JavaClass:
+    return getattr(spark._jvm, class_name)
+
+
+def files_and_bytes(spark: SparkSession, folder: str) -> tuple[int, int]:
+    file_system, location = locate(spark, folder)
+    summary = file_system.getContentSummary(location)
+    return summary.getFileCount(), summary.getLength()
+
+
+def move_new_files(spark: SparkSession, source: str, target: str) -> None:
+    """Move whatever lies below ``source`` to the same place below ``target``. Nothing there is replaced."""
+    file_system, _ = locate(spark, source)
+    for name in child_names(spark, source):
+        (_, old), (_, new) = locate(spark, f"{source}/{name}"), locate(spark, f"{target}/{name}")
+        if not file_system.exists(new):
+            if not file_system.rename(old, new):
+                raise OSError(f"{source}/{name} could not be moved into {target}.")
+        elif file_system.isDirectory(old):
+            move_new_files(spark, f"{source}/{name}", f"{target}/{name}")
 
 
-def check_replaceable(spark: SparkSession, folder: str) -> None:
-    """Refuse an output folder that holds anything but earlier Spark output, which a mistyped path would lose."""
+def check_replaceable(spark: SparkSession, folder: str, file_format: str, partition_by: Sequence[str] = ()) -> None:
+    """Refuse an output folder unless all it holds could come from the same kind of write. A mistyped path would lose it."""
     for name in child_names(spark, folder):
-        if not (name.startswith(("part-", "_", ".")) or "=" in name):
+        if partition_by and name.startswith(f"{partition_by[0]}="):
+            check_replaceable(spark, f"{folder}/{name}", file_format, partition_by[1:])
+        elif not re.fullmatch(rf"_SUCCESS|_temporary|\..*\.crc|part-.*\.{file_format}", name):
             raise FileExistsError(f"{folder} holds {name}, which is not earlier output, so it won't be replaced.")
 
 

@@ -62,6 +62,6 @@ def append_rows(rows: DataFrame, path: str, *partition_by: str) -> None:
 
 def save_result(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Write a result in place of any earlier one, and return what was written."""
-    folders.check_replaceable(rows.sparkSession, path)
+    folders.check_replaceable(rows.sparkSession, path, "parquet", partition_by)
     rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -1,23 +1,23 @@
 """Parquet output that a repeated batch can't duplicate."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StructField, StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
-from spotwatt.operators.frames import local_table
 from spotwatt.sources import folders
+from spotwatt.sources.partitioned import Part, PartitionedFolder
 
 BATCH = "batch_id"
-PERIOD = "period"
 
-# Most rows of a batch fall in the current period, which one task should not write alone.
-_SHARDS_PER_PERIOD = 8
+# A partition is compacted once it has this many files beyond what its size calls for.
+MOST_SMALL_FILES = 8
+_FULL_FILE_BYTES = 16 << 20
 
 
 class ChangeLog:
-    """The rows that each batch changed, in a folder per batch. A batch costs only what it changes."""
+    """The rows that each batch changed, in a folder per batch. No batch reads it, so it costs only what it changes."""
 
     def __init__(self, spark: SparkSession, path: str, key: Sequence[str]) -> None:
         self.spark, self.path, self.key = spark, path, key
@@ -37,42 +37,43 @@ class ChangeLog:
 
 
 class Ledger:
-    """All rows that batches have recorded, filed by period so that a batch reads only the periods it needs.
+    """All rows that batches have recorded, filed so that a batch reads only the partitions it needs.
 
     This is where streams keep what must be remembered for good. Unlike a state store it has no hot keys,
-    and old periods cost nothing until a late row touches them.
+    and old partitions cost nothing until a late row touches them.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType) -> None:
-        self.spark, self.path, self.schema = spark, path, schema
-
-    def write(self, rows: DataFrame, period: Column, batch_id: int) -> None:
-        """Record a batch's rows in place of whatever an earlier attempt at that batch recorded."""
-        filed = rows.select(*self.schema.fieldNames(), period.alias(PERIOD), F.lit(batch_id).alias(BATCH))
-        shards = filed.withColumn("shard", F.pmod(F.hash(*filed.columns), F.lit(_SHARDS_PER_PERIOD)))
-        writer = shards.hint("rebalance", PERIOD, "shard").drop("shard").write.mode("overwrite")
-        writer.option("partitionOverwriteMode", "dynamic").partitionBy(PERIOD, BATCH).parquet(self.path)
-
-    def write_once(self, rows: DataFrame, period: Column, batch_id: int) -> None:
-        """Like :meth:`write`, for rows that a second attempt would compute differently: the first stays."""
-        marker = f"{self.path}/_recorded/{batch_id}"
-        if not folders.exists(self.spark, marker):
-            self.write(rows, period, batch_id)
-            folders.write_marker(self.spark, marker)
-
-    def read(
-        self, periods: Collection[int] | None = None, since: int = 0, before_batch: int | None = None
-    ) -> DataFrame:
-        """All rows, or only those of the given periods, of periods from ``since`` on, or of earlier batches."""
-        prefix = f"{PERIOD}="
-        names = [name for name in folders.child_names(self.spark, self.path) if name.startswith(prefix)]
-        paths = [
-            f"{self.path}/{prefix}{period}"
-            for period in (int(name.removeprefix(prefix)) for name in names)
-            if period >= since and (periods is None or period in periods)
-        ]
-        if not paths:
-            return local_table(self.spark, [], self.schema)
-        filed = StructType([*self.schema, StructField(PERIOD, IntegerType()), StructField(BATCH, LongType())])
-        rows = self.spark.read.schema(filed).option("basePath", self.path).parquet(*paths)
-        return (rows if before_batch is None else rows.where(F.col(BATCH) < before_batch)).drop(PERIOD, BATCH)
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, filing: Mapping[str, Column]) -> None:
+        self.folder = PartitionedFolder(spark, path, StructType([*schema, StructField(BATCH, LongType())]), filing)
+
+    def recovered(self) -> "Ledger":
+        """The ledger with any interrupted write completed. The stream that owns it starts with this; readers don't."""
+        self.folder.recover()
+        return self
+
+    def write(self, rows: DataFrame, batch_id: int, compact: Collection[Part] = ()) -> None:
+        """Record a batch's rows, unless an earlier attempt at that batch has.
+
+        Args:
+            compact: Partitions to merge into fewer files if they have many small ones. A ledger that never compacts
+                never changes a file either, so another stream can follow its folder.
+        """
+        folder, receipt = self.folder, str(batch_id)
+        if folder.has_receipt(receipt):
+            return
+        rows = rows.withColumn(BATCH, F.lit(batch_id).cast("long"))
+        if crowded := [part for part in folder.parts() & set(compact) if self._is_crowded(part)]:
+            elsewhere = rows.where(~folder.belongs_in(crowded)).select(*folder.schema.fieldNames())
+            merged = folder.read(crowded).unionByName(elsewhere)
+            folder.swap(merged, crowded, rows.where(folder.belongs_in(crowded)), receipt)
+        else:
+            folder.swap(rows, receipt=receipt)
+
+    def read(self, parts: Collection[Part] | None = None, before_batch: int | None = None) -> DataFrame:
+        """All rows, or only those of the given partitions, or of earlier batches."""
+        rows = self.folder.read(parts)
+        return (rows if before_batch is None else rows.where(F.col(BATCH) < before_batch)).drop(BATCH)
+
+    def _is_crowded(self, part: Part) -> bool:
+        files, size = folders.files_and_bytes(self.folder.spark, self.folder.folder_of(part))
+        return files - size // _FULL_FILE_BYTES >= MOST_SMALL_FILES

@@ -1,18 +1,14 @@
 """Keeping features current while readings arrive. Each reading must be delivered once."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from spotwatt.functions.times import utc_month
 from spotwatt.operators import next_hour
 from spotwatt.operators.frames import union_all
 from spotwatt.operators.series import READINGS_SCHEMA, resample_hourly, stack_readings
 from spotwatt.plans.transform import update_matrix
-from spotwatt.schemas import FEATURE_MATRIX, LOAD, SERIES_KEY, STORED_LOAD, STORED_PRICES, STORED_TABLES, TIME, ZONE
-from spotwatt.scratch import materialize
-from spotwatt.session import run_concurrently
-from spotwatt.sources.monthly import MonthlyTable
+from spotwatt.schemas import FEATURE_MATRIX, LOAD, SERIES_KEY, STORED_LOAD, STORED_PRICES, STORED_TABLES, ZONE
+from spotwatt.sources.monthly import MonthlyTable, by_month_and_zone, parts_since
 from spotwatt.sources.tables import save_result
 from spotwatt.streaming.batch_log import ChangeLog, Ledger
 from spotwatt.streaming.runner import CATCH_UP, Pace, cached, read_arrivals, start_aggregation, start_stream
@@ -70,18 +66,12 @@ def start_feature_matrix(
     """
     paths = (prices_path, load_path, generation_path)
     sources = [read_arrivals(spark, path, table, pace) for path, table in zip(paths, STORED_TABLES, strict=True)]
-    readings = Ledger(spark, f"{state_dir}/readings", READINGS_SCHEMA)
-    openings = ChangeLog(spark, f"{state_dir}/openings", [ZONE])
+    readings = Ledger(spark, f"{state_dir}/readings", READINGS_SCHEMA, by_month_and_zone()).recovered()
     matrix = MonthlyTable(spark, matrix_path, FEATURE_MATRIX)
 
     def update(batch: DataFrame, batch_id: int) -> None:
         with cached(batch) as arrived:
-            earliest = materialize(arrived.groupBy(ZONE).agg(F.min(TIME).alias(TIME)))
-            run_concurrently(
-                spark,
-                lambda: readings.write(arrived, utc_month(F.col(TIME)), batch_id),
-                lambda: openings.write(earliest, batch_id),
-            )
-        update_matrix(matrix, earliest, lambda month: readings.read(since=month), openings.history(), tolerance=0.0)
+            readings.write(arrived, batch_id, compact=readings.folder.parts_of(arrived))
+            update_matrix(matrix, arrived, lambda since: readings.read(parts_since(readings.folder, since)), 0.0)
 
     return start_stream(stack_readings(*sources), update, state_dir, pace)

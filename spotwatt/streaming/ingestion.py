@@ -4,7 +4,8 @@ The table ends up as the batch ingestion would leave it, whatever the order of a
 because a late row can undo an earlier decision: a lower ``seq`` with an implausible value withdraws its
 response's reading, and the key falls back to another response, to its value from before the stream, or to
 nothing. So the stream keeps every landed row and each key's original value, and settles the keys that a
-batch touches from those alone.
+batch touches from those alone. Both are filed by day and zone bucket and are compacted as they fill, so what a
+batch reads does not grow with the number of batches before it.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from spotwatt.feeds import Feed
-from spotwatt.functions.times import utc_month
+from spotwatt.functions.times import HOURS_PER_DAY, epoch_hour
 from spotwatt.operators import merging
 from spotwatt.operators.changes import row_changes
 from spotwatt.operators.cleaning import with_instants
@@ -20,9 +21,9 @@ from spotwatt.operators.frames import union_all
 from spotwatt.schemas import SERIES_KEY, TIME
 from spotwatt.scratch import materialize
 from spotwatt.session import run_concurrently
-from spotwatt.sources.monthly import MonthlyTable, months_of
+from spotwatt.sources.monthly import ZONE_BUCKET, MonthlyTable, zone_bucket
 from spotwatt.streaming.batch_log import Ledger
-from spotwatt.streaming.runner import CATCH_UP, Pace, cached, read_arrivals, start_stream
+from spotwatt.streaming.runner import CATCH_UP, Pace, read_arrivals, start_stream
 
 
 def start_ingestion(
@@ -30,26 +31,33 @@ def start_ingestion(
 ) -> StreamingQuery:
     """Merge the files that appear in ``feed_path`` into the table, which nothing else may write meanwhile."""
     timed = with_instants(read_arrivals(spark, feed_path, feed.landed, pace))
-    landed = Ledger(spark, f"{state_dir}/landed", timed.schema)
-    originals = Ledger(spark, f"{state_dir}/originals", feed.stored.schema)
+    span = F.floor(epoch_hour(F.col(TIME)) / (HOURS_PER_DAY * pace.ledger_days))
+    filing = {f"days_by_{pace.ledger_days}": span, ZONE_BUCKET: zone_bucket()}
+    landed = Ledger(spark, f"{state_dir}/landed", timed.schema, filing).recovered()
+    originals = Ledger(spark, f"{state_dir}/originals", feed.stored.schema, filing).recovered()
     table = MonthlyTable(spark, table_path, feed.stored)
-    key, month = list(SERIES_KEY), utc_month(F.col(TIME))
+    key = list(SERIES_KEY)
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
         def at_touched_keys(rows: DataFrame) -> DataFrame:
             return rows.join(touched, key, "left_semi")
 
-        with cached(batch) as arrived:
-            touched = materialize(arrived.select(*key).distinct())
-            months = months_of(touched)
-            current = at_touched_keys(table.read(months))
-            touched_before = at_touched_keys(landed.read(months, before_batch=batch_id)).select(*key).distinct()
-            run_concurrently(
-                spark,
-                lambda: originals.write_once(current.join(touched_before, key, "left_anti"), month, batch_id),
-                lambda: landed.write(arrived, month, batch_id),
-            )
-        settled = _settle(at_touched_keys(landed.read(months)), at_touched_keys(originals.read(months)), feed)
+        arrived = materialize(batch)
+        touched, days, months = run_concurrently(
+            spark,
+            lambda: materialize(arrived.select(*key).distinct()),
+            lambda: landed.folder.parts_of(arrived),
+            lambda: table.parts_of(arrived),
+        )
+        current = at_touched_keys(table.read(months))
+        earlier = materialize(at_touched_keys(landed.read(days, before_batch=batch_id)))
+        untouched_so_far = current.join(earlier.select(*key).distinct(), key, "left_anti")
+        run_concurrently(
+            spark,
+            lambda: originals.write(untouched_so_far, batch_id, compact=days),
+            lambda: landed.write(arrived, batch_id, compact=days),
+        )
+        settled = _settle(earlier.unionByName(arrived), at_touched_keys(originals.read(days)), feed)
         changes = row_changes(current.select(*settled.columns), settled, feed.stored.key)
         table.apply(materialize(changes.withColumn("ingestion_timestamp", F.current_timestamp())))
 

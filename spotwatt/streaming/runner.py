@@ -33,11 +33,14 @@ class Pace:
             that are there when it starts, and then ends.
         state_partitions: How many parts an aggregation's state has; by default as many as a shuffle. It is
             fixed when the stream first starts.
+        ledger_days: How many days of readings an ingestion files together, and so reads back when it touches one of
+            them. More suit batches that are scattered over all history. It too is fixed at the first start.
     """
 
     files_per_batch: int | None = None
     interval: str | None = None
     state_partitions: int | None = None
+    ledger_days: int = 1
 
 
 CATCH_UP = Pace()

@@ -17,22 +17,27 @@ from spotwatt.operators.selection import CHAMPION
 from spotwatt.schemas import PREDICTION, PREDICTION_LOG, SCORE_REQUESTS, WHOLE_FEATURES, ZONE, struct_of
 from spotwatt.scratch import materialize
 from spotwatt.session import run_concurrently
+from spotwatt.sources.partitioned import Part
 from spotwatt.streaming.batch_log import ChangeLog, Ledger
 from spotwatt.streaming.runner import CATCH_UP, Pace, read_arrivals, start_aggregation, start_stream
 
 _ANSWERS = StructType([SCORE_REQUESTS.schema["request_id"], *PREDICTION_LOG.schema])
 _REJECTS = StructType([*SCORE_REQUESTS.schema, StructField("errors", StringType())])
+_HANDLED = struct_of(request_id=LongType(), received_at=TimestampType())
 _DELIVERIES = struct_of(request_id=LongType(), received_at=TimestampType(), errors=StringType(), deliveries=LongType())
 
 
 def answer_log(spark: SparkSession, state_dir: str) -> Ledger:
-    """The answered requests: their id, the 20 fields as sent, the unrounded prediction, time and model."""
-    return Ledger(spark, f"{state_dir}/answers", _ANSWERS)
+    """The answered requests: their id, the 20 fields as sent, the unrounded prediction, time and model.
+
+    Each of its files is published once and never changed, so :func:`start_prediction_monitor` can follow the folder.
+    """
+    return Ledger(spark, f"{state_dir}/answers", _ANSWERS, _by_day_received())
 
 
 def reject_log(spark: SparkSession, state_dir: str) -> Ledger:
     """The refused requests with their bodies and errors."""
-    return Ledger(spark, f"{state_dir}/rejects", _REJECTS)
+    return Ledger(spark, f"{state_dir}/rejects", _REJECTS, _by_day_received())
 
 
 def start_scoring(
@@ -45,7 +50,8 @@ def start_scoring(
 ) -> StreamingQuery:
     """Validate and score each request once. The model is loaded here, so without one nothing starts."""
     model, source = Registry(spark, registry_dir).load_model(model_name)
-    answers, rejects = answer_log(spark, state_dir), reject_log(spark, state_dir)
+    answers, rejects = answer_log(spark, state_dir).recovered(), reject_log(spark, state_dir).recovered()
+    handled = Ledger(spark, f"{state_dir}/handled", _HANDLED, _by_day_received()).recovered()
     stamps = {
         **{name: F.col(name).cast("long") for name in WHOLE_FEATURES},
         "logged_at": format_utc(F.current_timestamp()),
@@ -55,13 +61,14 @@ def start_scoring(
 
     def answer_batch(batch: DataFrame, batch_id: int) -> None:
         days, _ = _days_and_hours(batch)
-        earlier = union_all(log.read(days, before_batch=batch_id).select("request_id") for log in (answers, rejects))
+        earlier = handled.read(days, before_batch=batch_id)
         checked = materialize(requests.validate(batch.distinct().join(earlier, "request_id", "left_anti")))
         scored = requests.as_sent(model.predict(requests.as_model_input(checked.where("accepted"))))
         run_concurrently(
             spark,
-            lambda: answers.write(scored.withColumns(stamps), _day_received(), batch_id),
-            lambda: rejects.write(checked.where(~F.col("accepted")), _day_received(), batch_id),
+            lambda: answers.write(scored.withColumns(stamps), batch_id),
+            lambda: rejects.write(checked.where(~F.col("accepted")), batch_id),
+            lambda: handled.write(checked, batch_id, compact=days),
         )
 
     return start_stream(read_arrivals(spark, requests_path, SCORE_REQUESTS, pace), answer_batch, state_dir, pace)
@@ -85,13 +92,13 @@ def start_request_quality(
     spark: SparkSession, requests_path: str, state_dir: str, pace: Pace = CATCH_UP
 ) -> StreamingQuery:
     """Count deliveries, requests and refusals per hour, writing the hours that each batch changes."""
-    seen = Ledger(spark, f"{state_dir}/deliveries", _DELIVERIES)
+    seen = Ledger(spark, f"{state_dir}/deliveries", _DELIVERIES, _by_day_received()).recovered()
     output = request_quality_log(spark, state_dir)
 
     def count_batch(batch: DataFrame, batch_id: int) -> None:
         distinct = batch.groupBy(*batch.columns).agg(F.count("*").alias("deliveries"))
-        seen.write(requests.validate(distinct), _day_received(), batch_id)
         days, hours = _days_and_hours(batch)
+        seen.write(requests.validate(distinct), batch_id, compact=days)
         in_changed_hours = seen.read(days).where(epoch_hour(F.col("received_at")).isin(*hours))
         output.write(requests.hourly_quality(in_changed_hours), batch_id)
 
@@ -111,11 +118,11 @@ def start_prediction_monitor(
     return start_aggregation(hourly, prediction_monitor_log(spark, state_dir), state_dir, pace)
 
 
-def _day_received() -> Column:
-    return utc_day(F.col("received_at"))
+def _by_day_received() -> dict[str, Column]:
+    return {"day": utc_day(F.col("received_at"))}
 
 
-def _days_and_hours(batch: DataFrame) -> tuple[set[int], set[int]]:
+def _days_and_hours(batch: DataFrame) -> tuple[set[Part], set[int]]:
     """When a batch's requests were received. The calendar bounds both sets, whatever the size of the batch."""
-    periods = batch.select(_day_received(), epoch_hour(F.col("received_at"))).distinct().collect()
-    return {day for day, _ in periods}, {hour for _, hour in periods}
+    periods = batch.select(*_by_day_received().values(), epoch_hour(F.col("received_at"))).distinct().collect()
+    return {(day,) for day, _ in periods}, {hour for _, hour in periods}

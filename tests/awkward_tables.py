@@ -40,6 +40,7 @@ def write_awkward_tables(folder: str, seed: int) -> None:
         (schemas.PREDICTION_LOG, _with_copies(random, _served(random))),
         (schemas.MODEL_RUNS, _runs(random)),
         (schemas.MODEL_VERSIONS, _versions(random)),
+        (schemas.PROVIDER_RESPONSES, _recorded_responses(Random(seed), calls)),
     ]
     for table, rows in tables:
         random.shuffle(rows)
@@ -73,6 +74,30 @@ def _calls(random: Random) -> list[dict]:
     return calls
 
 
+def _recorded_responses(random: Random, calls: list[dict]) -> list[dict]:
+    def amount() -> float | None:
+        return _sometimes(random, ODD_READINGS, random.randrange(-2000, 40_000, 5) / 1000)
+
+    def fuel() -> dict:
+        label = _sometimes(random, (None, "marine", "Fossil_Gas"), random.choice(schemas.PROVIDER_LABELS))
+        return {"label": label, "output_mw": amount(), "consumption_mw": amount()}
+
+    def reading() -> dict:
+        time = _sometimes(random, BAD_TIMES, at(random.choice((0, 166, 1500, 1501, 3000))).isoformat())
+        return {"period_start": time, "amount": amount(), "fuels": _sometimes(random, (None, []), [fuel() for _ in range(9)])}
+
+    windows = sorted({(call["feed"], call["country_code"], call["window_start"]) for call in calls})
+    return [
+        {
+            "response_id": number,
+            **dict(zip(("feed", "country_code", "window_start"), window, strict=True)),
+            "error_text": _sometimes(random, ("", "𝒵"), None),
+            "readings": _sometimes(random, (None, []), [reading() for _ in range(8)]),
+        }
+        for number, window in enumerate(windows)
+    ]
+
+
 def _responses(random: Random, calls: list[dict], feed: feeds.Feed) -> list[dict]:
     def reading() -> float | None:
         return _sometimes(random, ODD_READINGS, random.randrange(-2000, 40_000, 5) / 1000)

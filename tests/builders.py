@@ -10,6 +10,7 @@ from uuid import uuid4
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -17,6 +18,7 @@ from spotwatt.operators.frames import local_table
 from spotwatt.operators.requests import JSON_KEYS
 from spotwatt.operators.series import stack_readings
 from spotwatt.schemas import NUMERIC_FEATURES, STORED_TABLES, WHOLE_FEATURES, Table
+from spotwatt.sources.partitioned import PartitionedFolder
 
 ORIGIN = datetime(2023, 1, 25, tzinfo=UTC)
 NAN, INFINITY = float("nan"), float("inf")
@@ -103,3 +105,18 @@ def settings(spark: SparkSession, changed: Mapping[str, str]) -> Iterator[None]:
     finally:
         for name, value in earlier.items():
             spark.conf.set(name, value)
+
+
+@contextmanager
+def files_read(monkeypatch: pytest.MonkeyPatch) -> Iterator[list[str]]:
+    """The files behind every scan of a stored table or ledger that is planned inside the block."""
+    files, read = [], PartitionedFolder.read
+
+    def noted_read(folder, parts=None):
+        rows = read(folder, parts)
+        files.extend(rows.inputFiles())
+        return rows
+
+    with monkeypatch.context() as patch:
+        patch.setattr(PartitionedFolder, "read", noted_read)
+        yield files

@@ -33,6 +33,11 @@ def test_touching_or_empty_splits_leak(spark):
     assert failures(audits.audit_splits(feature_sets(spark, *rows))) == expected
 
 
+def test_a_split_without_rows_fails_the_verdict_even_without_zones(spark):
+    for rows in ([], zone_history(None, train=[0], val=[1])):
+        assert failures(audits.audit_splits(feature_sets(spark, *rows))) == {("verdict", "all")}
+
+
 def test_overlap_counts_distinct_keys(spark):
     sets = feature_sets(spark, *zone_history("FR", train=[1, 2, 3], val=[3, 3, 4]))
     assert values(split_checks.split_overlap(sets), "overlap_pct", "first_split", "second_split") == [0, 50, 0]

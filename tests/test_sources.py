@@ -51,6 +51,15 @@ def test_an_export_refuses_to_replace_a_folder_with_other_content(spark, tmp_pat
     assert data_files(log_path)
 
 
+@pytest.mark.parametrize("inside", ["dataset=train", "period_month=202301/zone_bucket=3", ""])
+def test_an_export_refuses_to_replace_feature_sets_or_a_stored_table(spark, tmp_path, inside):
+    spark.range(1).write.parquet(f"{tmp_path}/table/{inside}")
+    stored = data_files(tmp_path)
+    with pytest.raises(FileExistsError):
+        text_files.write_csv(spark.range(1), f"{tmp_path}/table")
+    assert data_files(tmp_path) == stored
+
+
 def test_landed_text_reads_back_as_it_was(spark, awkward_data, tmp_path):
     prices, wide = (read_from(spark, awkward_data, feed.landed) for feed in (feeds.PRICES, feeds.GENERATION))
     landing.land_as_text(prices, feeds.PRICES, str(tmp_path))
