@@ -39,7 +39,7 @@ def has_extreme_price() -> Column:
 
 
 def zone_summaries(sets: DataFrame, *figures: Column) -> DataFrame:
-    """Per zone, the null one included: where its splits meet, whether that is a ``leak``, and any further aggregates."""
+    """Per zone, the null one included: where its splits meet, whether that is a ``leak``, and further figures."""
     time = F.col(TIME)
     separated = (F.col("train_end") < F.col("val_start")) & (F.col("val_end") < F.col("test_start"))
     return (

@@ -1,8 +1,11 @@
 """Session set-up, and running independent Spark jobs side by side."""
 
-from collections.abc import Callable, Iterable
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
+from threading import Lock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -25,12 +28,35 @@ RECOMMENDED_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
+_switching = Lock()
+_users_of_setting: Counter[tuple[SparkSession, str]] = Counter()
+_setting_before: dict[tuple[SparkSession, str], str] = {}
+
 
 def build_session(name: str = "spotwatt") -> SparkSession:
     """A session with the recommended settings. Master and sizing are left to ``spark-submit``."""
     return SparkSession.builder.appName(name).config(map=RECOMMENDED_SETTINGS).getOrCreate()
 
 
+@contextmanager
+def temporarily_enabled(spark: SparkSession, setting: str) -> Iterator[None]:
+    """Switch a session setting on until the last of the threads that want it has left its block."""
+    key = spark, setting
+    with _switching:
+        if not _users_of_setting[key]:
+            _setting_before[key] = spark.conf.get(setting)
+            spark.conf.set(setting, "true")
+        _users_of_setting[key] += 1
+    try:
+        yield
+    finally:
+        with _switching:
+            _users_of_setting[key] -= 1
+            if not _users_of_setting[key]:
+                del _users_of_setting[key]
+                spark.conf.set(setting, _setting_before.pop(key))
+
+
 def map_concurrently(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Run ``job`` for each of a handful of items at once, so one job's pauses don't idle the cluster.
 

@@ -75,7 +75,7 @@ def move_new_files(spark: SparkSession, source: str, target: str) -> None:
 
 
 def check_replaceable(spark: SparkSession, folder: str, file_format: str, partition_by: Sequence[str] = ()) -> None:
-    """Refuse an output folder unless all it holds could come from the same kind of write. A mistyped path would lose it."""
+    """Refuse an output folder that holds anything but output of the same kind, which a mistyped path would lose."""
     for name in child_names(spark, folder):
         if partition_by and name.startswith(f"{partition_by[0]}="):
             check_replaceable(spark, f"{folder}/{name}", file_format, partition_by[1:])

@@ -38,7 +38,12 @@ class PartitionedFolder:
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, filing: Mapping[str, Column], order: Sequence[str] = ()
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        filing: Mapping[str, Column],
+        order: Sequence[str] = (),
     ) -> None:
         self.spark, self.path, self.schema, self.filing, self.order = spark, path, schema, filing, order
         names, outermost = folders.child_names(spark, path), next(iter(filing))
@@ -67,7 +72,8 @@ class PartitionedFolder:
         return F.concat_ws("/", *self.filing.values()).isin(["/".join(map(str, part)) for part in parts])
 
     def folder_of(self, part: Part, root: str | None = None) -> str:
-        return "/".join([root or self.path, *(f"{name}={value}" for name, value in zip(self.filing, part, strict=True))])
+        levels = [f"{name}={value}" for name, value in zip(self.filing, part, strict=True)]
+        return "/".join([root or self.path, *levels])
 
     def read(self, parts: Collection[Part] | None = None) -> DataFrame:
         """All rows, or those of the given partitions. The files of the others are not even listed."""

@@ -50,14 +50,17 @@ def spread_feed(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores, F.floor(F.col("_metadata.row_index") / _ROWS_PER_DEAL))
 
 
-def append_rows(rows: DataFrame, path: str, *partition_by: str) -> None:
-    """Append to a table, creating it if absent.
+def own_attempt() -> dict[str, int]:
+    """Write options that keep an append from publishing the rows of a killed job too.
 
-    Hadoop commits every finished task under ``_temporary/<attempt>``, including those that a killed job
-    left behind. An attempt number of its own keeps this append from publishing their rows too.
+    Hadoop commits every finished task under ``_temporary/<attempt>``, including those that such a job left behind.
     """
-    writer = rows.write.option("mapreduce.job.application.attempt.id", 1 + secrets.randbelow(2**31 - 1))
-    writer.mode("append").partitionBy(*partition_by).parquet(path)
+    return {"mapreduce.job.application.attempt.id": 1 + secrets.randbelow(2**31 - 1)}
+
+
+def append_rows(rows: DataFrame, path: str, *partition_by: str) -> None:
+    """Append to a table, creating it if absent."""
+    rows.write.options(**own_attempt()).mode("append").partitionBy(*partition_by).parquet(path)
 
 
 def save_result(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:

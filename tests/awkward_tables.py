@@ -84,7 +84,8 @@ def _recorded_responses(random: Random, calls: list[dict]) -> list[dict]:
 
     def reading() -> dict:
         time = _sometimes(random, BAD_TIMES, at(random.choice((0, 166, 1500, 1501, 3000))).isoformat())
-        return {"period_start": time, "amount": amount(), "fuels": _sometimes(random, (None, []), [fuel() for _ in range(9)])}
+        fuels = _sometimes(random, (None, []), [fuel() for _ in range(9)])
+        return {"period_start": time, "amount": amount(), "fuels": fuels}
 
     windows = sorted({(call["feed"], call["country_code"], call["window_start"]) for call in calls})
     return [

@@ -80,7 +80,8 @@ def test_filters_reach_the_files(spark, small_data, tmp_path):
     table = MonthlyTable(spark, f"{tmp_path}/prices", STORED_PRICES)
     table.append(read_from(spark, small_data, STORED_PRICES))
     latest = max(table.parts())
-    assert {file.rpartition("/")[0] for file in table.read([latest]).inputFiles()} == {f"file://{table.folder_of(latest)}"}
+    scanned = {file.rpartition("/")[0] for file in table.read([latest]).inputFiles()}
+    assert scanned == {f"file://{table.folder_of(latest)}"}
 
     landing.land_as_text(read_from(spark, small_data, feeds.PRICES.landed), feeds.PRICES, str(tmp_path))
     one_zone = landing.read_landed_text(spark, str(tmp_path), feeds.PRICES, "FR")
