@@ -49,7 +49,9 @@ def derive(rows: DataFrame, compute: Callable[[pa.Array], Columns], schema: str,
     return map_batches(rows, transform, StructType([*carried, *StructType.fromDDL(schema)]))
 
 
-def map_groups(rows: DataFrame, keys: list[str], transform: Callable[[pa.RecordBatch], Columns], schema: str) -> DataFrame:
+def map_groups(
+    rows: DataFrame, keys: list[str], transform: Callable[[pa.RecordBatch], Columns], schema: str
+) -> DataFrame:
     """Give each group to ``transform`` as one batch. The caller must have bounded the size of the groups."""
     declared, arrow = _prepare(rows, schema)
 
@@ -65,11 +67,11 @@ def _prepare(rows: DataFrame, schema: StructType | str) -> tuple[StructType, pa.
     return declared, to_arrow_schema(declared)
 
 
-def chunks(batches: Iterable[pa.RecordBatch], column: str = TEXT) -> Iterator[pa.RecordBatch]:
-    """Cut batches between rows, so that a chunk's ``column`` exceeds ``CHUNK_BYTES`` by at most one value."""
+def chunks(batches: Iterable[pa.RecordBatch], column: str = TEXT, size: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut batches between rows, so that a chunk's ``column`` exceeds ``size`` by at most one value."""
     for batch in filter(len, batches):
         offsets = _offsets(batch[column])
-        cuts = run_starts((offsets[:-1] - offsets[0]) // CHUNK_BYTES)
+        cuts = run_starts((offsets[:-1] - offsets[0]) // size)
         yield from (batch.slice(start, end - start) for start, end in pairwise([*cuts, len(batch)]))
 
 

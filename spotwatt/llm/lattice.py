@@ -1,7 +1,8 @@
 """The probability of a word summed over all its segmentations into the pieces of a subword vocabulary."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -9,13 +10,44 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 
-from spotwatt.llm.batches import flat_bytes
+from spotwatt.llm.batches import flat_bytes, run_starts
 
 _WORD_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 
 
+@dataclass(frozen=True)
+class _Lattice:
+    """Every occurrence of a piece in some words, as an arc between two gaps of their bytes.
+
+    Attributes:
+        entries, exits: The first and the last gap of each word. Gaps are numbered through all words.
+        words, sources, targets, pieces: For each arc, its word, its two gaps and its piece.
+    """
+
+    entries: np.ndarray
+    exits: np.ndarray
+    words: np.ndarray
+    sources: np.ndarray
+    targets: np.ndarray
+    pieces: np.ndarray
+
+    def forward(self, log_weights: np.ndarray) -> np.ndarray:
+        """For each gap, the log of the summed probability of all paths to it. All words advance a byte at a time."""
+        totals = np.full(np.abs(self.exits - self.entries).sum() + len(self.entries), -np.inf)
+        totals[self.entries] = 0
+        depths = np.abs(self.targets - self.entries[self.words])
+        order = np.argsort(depths.astype(np.min_scalar_type(depths.max(initial=0))), kind="stable")
+        sources, targets, weights = self.sources[order], self.targets[order], log_weights[self.pieces[order]]
+        for first, end in pairwise([*run_starts(depths[order]).tolist(), len(order)]):
+            np.logaddexp.at(totals, targets[first:end], totals[sources[first:end]] + weights[first:end])
+        return totals
+
+    def reversed(self) -> "_Lattice":
+        return replace(self, entries=self.exits, exits=self.entries, sources=self.targets, targets=self.sources)
+
+
 class _Trie:
-    """The pieces as a trie over bytes, which many words walk at once."""
+    """The pieces as a trie over bytes, which is walked from every byte of many words at once."""
 
     def __init__(self, pieces: Sequence[bytes]) -> None:
         edges: dict[int, int] = {}
@@ -26,41 +58,23 @@ class _Trie:
                 node = edges.setdefault(node << 8 | byte, len(edges) + 1)
             final_nodes.append(node)
         self._edges = pd.Index(list(edges))
-        self._piece_at = np.full(len(edges) + 1, -1)
+        self._piece_at = np.full(len(edges) + 1, -1, np.int32)
         self._piece_at[final_nodes] = np.arange(len(pieces))
 
-    def forward(
-        self, data: np.ndarray, offsets: np.ndarray, log_weights: np.ndarray, totals: np.ndarray
-    ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """The forward recursion in log space, one byte of every word at a time.
-
-        ``totals`` receives, at each byte, the log probability of its word up to and including it. Each step yields
-        the lattice arcs that end there: their last byte, their piece, and the log probability of the paths they end.
-        """
-        at, ends = offsets[:-1], offsets[1:]
-        so_far = np.zeros(len(at))
-        arc_at, arc_end, arc_node, arc_before = (np.zeros(0, kind) for kind in (int, int, int, float))
-        while len(at):
-            arc_at, arc_end = np.concatenate([arc_at, at]), np.concatenate([arc_end, ends])
-            arc_node, arc_before = np.concatenate([arc_node, np.zeros_like(at)]), np.concatenate([arc_before, so_far])
-            arc_node = self._edges.get_indexer(arc_node << 8 | data[arc_at]) + 1
-
-            pieces = self._piece_at[arc_node]
+    def lattice(self, words: pa.Array) -> _Lattice:
+        data, offsets = flat_bytes(pc.binary_join_element_wise("", words, " "))
+        offsets, numbers = offsets.astype(np.int32), np.arange(len(words), dtype=np.int32)
+        starts, owners = np.arange(len(data), dtype=np.int32), np.repeat(numbers, np.diff(offsets))
+        nodes, length, arcs = np.zeros(len(data), np.int64), 0, [np.zeros((4, 0), np.int32)]
+        while len(starts):
+            nodes = self._edges.get_indexer(nodes << 8 | data[starts + length]) + 1
+            pieces, length = self._piece_at[nodes], length + 1
             whole = np.flatnonzero(pieces >= 0)
-            last, paths = arc_at[whole], arc_before[whole] + log_weights[pieces[whole]]
-            np.logaddexp.at(totals, last, paths)
-            yield last, pieces[whole], paths
-
-            going = np.flatnonzero((arc_node > 0) & (arc_at + 1 < arc_end))
-            arc_at, arc_end, arc_node, arc_before = arc_at[going] + 1, arc_end[going], arc_node[going], arc_before[going]
-            unfinished = at + 1 < ends
-            so_far, at, ends = totals[at[unfinished]], at[unfinished] + 1, ends[unfinished]
-
-    def prefix_totals(self, data: np.ndarray, offsets: np.ndarray, log_weights: np.ndarray) -> np.ndarray:
-        totals = np.full(len(data), -np.inf)
-        for _ in self.forward(data, offsets, log_weights, totals):
-            pass
-        return totals
+            sources = starts[whole] + owners[whole]
+            arcs.append(np.stack([owners[whole], sources, sources + length, pieces[whole]]))
+            going = np.flatnonzero((nodes > 0) & (starts + length < offsets[owners + 1]))
+            starts, owners, nodes = starts[going], owners[going], nodes[going]
+        return _Lattice(offsets[:-1] + numbers, offsets[1:] + numbers, *np.hstack(arcs))
 
 
 @dataclass(frozen=True)
@@ -74,8 +88,7 @@ class PieceModel:
 
     pieces: tuple[bytes, ...]
     log_weights: np.ndarray
-    _forwards: _Trie
-    _backwards: _Trie
+    _trie: _Trie
 
     @classmethod
     def of(cls, weights: dict[bytes, float], end_weight: float) -> "PieceModel":
@@ -83,7 +96,7 @@ class PieceModel:
         complete = dict.fromkeys((bytes([byte]) for byte in range(256)), min(weights.values())) | weights
         shares = np.array([*complete.values(), end_weight])
         pieces = tuple(complete)
-        return cls(pieces, np.log(shares / shares.sum()), _Trie(pieces), _Trie([piece[::-1] for piece in pieces]))
+        return cls(pieces, np.log(shares / shares.sum()), _Trie(pieces))
 
     @classmethod
     def from_sentencepiece(cls, path: str) -> "PieceModel":
@@ -109,26 +122,18 @@ class PieceModel:
 
     def log_likelihoods(self, words: pa.Array) -> np.ndarray:
         """The natural log of each word's marginal probability."""
-        data, offsets = _spelt(words)
-        return self._forwards.prefix_totals(data, offsets, self.log_weights)[offsets[1:] - 1]
+        lattice = self._trie.lattice(words)
+        return lattice.forward(self.log_weights)[lattice.exits]
 
     def expected_counts(self, words: pa.Array, counts: np.ndarray) -> np.ndarray:
         """How often each piece is expected to be used when every word occurs as often as ``counts`` says."""
-        data, offsets = _spelt(words)
-        from_here = self._backwards.prefix_totals(data[::-1], len(data) - offsets[::-1], self.log_weights)[::-1]
-        after = np.roll(from_here, -1)
-        after[offsets[1:] - 1] = 0
-        after += np.repeat(np.log(counts) - from_here[offsets[:-1]], np.diff(offsets))
-        expected = np.zeros(len(self.pieces))
-        for last, pieces, paths in self._forwards.forward(data, offsets, self.log_weights, np.full(len(data), -np.inf)):
-            np.add.at(expected, pieces, np.exp(paths + after[last]))
-        return expected
+        lattice = self._trie.lattice(words)
+        before, after = lattice.forward(self.log_weights), lattice.reversed().forward(self.log_weights)
+        through = before[lattice.sources] + self.log_weights[lattice.pieces] + after[lattice.targets]
+        uses = np.exp(through + (np.log(counts) - before[lattice.exits])[lattice.words])
+        return np.bincount(lattice.pieces, uses, len(self.pieces))
 
     def updated(self, counts: np.ndarray, strength: float) -> "PieceModel":
-        """The model after seeing ``counts`` of its pieces and its end mark, its own weights being worth ``strength``."""
+        """The model after seeing ``counts`` of its pieces and end mark. Its own weights are worth ``strength``."""
         shares = counts + strength * np.exp(self.log_weights)
         return replace(self, log_weights=np.log(shares / shares.sum()))
-
-
-def _spelt(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    return flat_bytes(pc.binary_join_element_wise("", words, " "))

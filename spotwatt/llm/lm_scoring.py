@@ -24,7 +24,8 @@ from spotwatt.llm.lattice import PieceModel
 
 _WORD_COUNTS = "word string, count long"
 _LONGEST_COMMON_WORD = 32
-_MOST_WAITING_COUNTS = 1_000_000
+_MOST_WAITING_COUNTS = 600_000
+_LATTICE_BYTES = 1 << 17
 
 
 @dataclass(frozen=True)
@@ -58,7 +59,8 @@ def fit_corpus_model(
     pieces = vocabulary
     for _ in range(passes):
         pieces = vocabulary.updated(np.append(_expected_counts(word_counts, pieces), n_documents), prior_strength)
-    return CorpusModel(pieces, word_counts, n_documents, (n_words or 0) + n_documents, distinct_words + bool(n_documents))
+    n_tokens, n_distinct = (n_words or 0) + n_documents, distinct_words + bool(n_documents)
+    return CorpusModel(pieces, word_counts, n_documents, n_tokens, n_distinct)
 
 
 def score_documents(documents: DataFrame, model: CorpusModel, most_common_words: int = 1 << 18) -> DataFrame:
@@ -151,7 +153,7 @@ def _expected_counts(word_counts: DataFrame, pieces: PieceModel) -> np.ndarray:
 
     def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         expected = np.zeros(len(shared.value.pieces))
-        for chunk in chunks(batches, "word"):
+        for chunk in chunks(batches, "word", _LATTICE_BYTES):
             expected += shared.value.expected_counts(chunk["word"], chunk["count"].to_numpy())
         yield {"piece": np.flatnonzero(expected), "uses": expected[expected > 0]}
 
