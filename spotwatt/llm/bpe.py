@@ -89,7 +89,8 @@ class BytePairCodec:
 
         to_byte = {ord(symbol): byte for byte, symbol in enumerate(symbols)}
         spellings = {n: content.encode() for content, n in self._added_ids.items()}
-        spellings |= {n: token.translate(to_byte).encode("latin-1") for token, n in vocabulary.items() if n not in spellings}
+        for token in vocabulary.keys() - self._added_ids.keys():
+            spellings[vocabulary[token]] = token.translate(to_byte).encode("latin-1")
         # The empty spelling at the end stands for every unknown id.
         self._spellings = pa.array([spellings.get(n, b"") for n in range(max(spellings) + 2)])
         self._splitter = pre_tokenizers.Split(Regex(_PIECE_PATTERN), "isolated")

@@ -74,7 +74,7 @@ def walks_for_recall(length: int, edits: int, recall: float, seed: int) -> Walks
     # Allowing half the misses leaves a margin for the luck of the trial.
     while not drawn or len(missed) > (1 - recall) / 2 * _EDITED_COPIES:
         if len(drawn) * _WALKS_PER_TRIAL >= _MOST_WALKS:
-            raise ValueError(f"{_MOST_WALKS} walks don't reach a recall of {recall} at {edits} edits in {length} words.")
+            raise ValueError(f"{_MOST_WALKS} walks miss the recall {recall} at {edits} edits in {length} words.")
         drawn.append(walks := Walks.draw(length, _WALKS_PER_TRIAL, random))
         missed = missed[(walks.keys(originals[missed]) != walks.keys(copies[missed])).all(axis=1)]
     return Walks(np.hstack([walks.coins for walks in drawn]), np.vstack([walks.samples for walks in drawn]))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from spotwatt.operators.frames import exact_column
 from spotwatt.operators.ordering import first_rows
 from spotwatt.scratch import materialize
+from spotwatt.session import temporarily_enabled
 
 DOC_ID = "doc_id"
 TEXT = "text"
@@ -78,13 +79,14 @@ def settle(rows: DataFrame) -> DataFrame:
 
     Spark would otherwise keep those until a garbage collection, so a long job would hold all its shuffles on disk.
     """
-    settings = rows.sparkSession.conf
-    before = settings.get(_DROP_SHUFFLE_FILES)
-    settings.set(_DROP_SHUFFLE_FILES, "true")
-    try:
+    with temporarily_enabled(rows.sparkSession, _DROP_SHUFFLE_FILES):
         return materialize(rows)
-    finally:
-        settings.set(_DROP_SHUFFLE_FILES, before)
+
+
+def write_step(rows: DataFrame, path: str) -> None:
+    """Like :func:`settle`, to a new folder of the caller's choice."""
+    with temporarily_enabled(rows.sparkSession, _DROP_SHUFFLE_FILES):
+        rows.write.parquet(path)
 
 
 def draw(*columns: Column | str) -> Column:

@@ -81,7 +81,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, matching: Matching =
 
 
 def flag_contaminated(documents: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
-    """For every row: ``doc_id``, ``contaminated``, and its ``leaks`` as :func:`find_leaks` gives them, closest first."""
+    """For every row: ``doc_id``, ``contaminated``, and its ``leaks`` from :func:`find_leaks`, closest first."""
     leaks = F.sort_array(F.collect_set(F.struct(*_LEAK_FIELDS))).alias("leaks")
     per_document = find_leaks(documents, benchmark, matching).groupBy(*DOC_KEY).agg(leaks)
     return look_up(keyed_texts(documents).drop(TEXT), per_document, DOC_KEY, "left").select(

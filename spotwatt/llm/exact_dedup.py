@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from spotwatt.llm.corpus import DOC_ID, DOC_KEY, TEXT, WHITESPACE, keyed_texts, one_row_each, settle
 from spotwatt.sources import folders
+from spotwatt.sources.tables import own_attempt
 
 DIGEST = "digest"
 
@@ -53,8 +54,9 @@ class DigestIndex:
         """Name the files as an external table for a while, since only the catalog can tell Spark of buckets."""
         name = f"digest_index_{uuid4().hex}"
         location = self._location.replace("\\", "\\\\").replace("'", "\\'")
+        options = ", ".join(f"'{option}' '{value}'" for option, value in own_attempt().items())
         self.spark.sql(
-            f"CREATE EXTERNAL TABLE {name} ({_ENTRY}) USING parquet "
+            f"CREATE EXTERNAL TABLE {name} ({_ENTRY}) USING parquet OPTIONS ({options}) "
             f"CLUSTERED BY ({DIGEST}) SORTED BY ({DIGEST}) INTO {self.buckets} BUCKETS LOCATION '{location}'"
         )
         try:

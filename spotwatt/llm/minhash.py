@@ -38,7 +38,7 @@ class Similarity:
     def __post_init__(self) -> None:
         sizes = self.shingle_words, self.band_rows, self.batch_hashes
         if not (0 < self.percent < 100 and 0 < self.miss_probability < 1 and min(sizes) > 0):
-            raise ValueError(f"The threshold and the miss probability must be proper shares, and sizes positive: {self}.")
+            raise ValueError(f"The threshold and miss probability must be proper shares, sizes positive: {self}.")
 
     @cached_property
     def bands(self) -> int:
@@ -46,7 +46,8 @@ class Similarity:
 
     @cached_property
     def _multipliers(self) -> np.ndarray:
-        return np.random.default_rng(self.seed).integers(0, 2**32, self.bands * self.band_rows, np.uint32) | np.uint32(1)
+        random = np.random.default_rng(self.seed)
+        return random.integers(0, 2**32, self.bands * self.band_rows, np.uint32) | np.uint32(1)
 
     @cached_property
     def checkpoints(self) -> list[tuple[slice, int]]:

@@ -111,9 +111,9 @@ def _remaining_meetings(entries: DataFrame, placed: DataFrame, capacity: int) ->
     )
     groups = grouped.groupBy("connected", "label").agg(_parts(capacity))
     own = F.struct("connected", "label", "parts").alias("own")
-    grouped = settle(look_up(grouped.drop("parts"), groups, ["connected", "label"]).select(NODE, ROOT, "home", "whole", own))
+    grouped = look_up(grouped.drop("parts"), groups, ["connected", "label"])
 
-    entries = entries.join(grouped, NODE)
+    entries = entries.join(settle(grouped.select(NODE, ROOT, "home", "whole", own)), NODE)
     one_cell = F.bool_and("whole") & (F.min("home") == F.max("home"))
     open_buckets = entries.groupBy("bucket").agg((one_cell | (F.min(ROOT) == F.max(ROOT))).alias("settled"))
     entries = settle(look_up(entries, open_buckets.where(~F.col("settled")), ["bucket"], "left_semi"))

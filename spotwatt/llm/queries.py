@@ -117,11 +117,12 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's language, by centroids learnt from two thirds of the corpus."""
     documents, is_held_out = read_corpus_table(spark, data_dir), held_out(folds=3, fold=1)
     model = language_id.fit_language_model(documents.where(~is_held_out))
-    return language_id.identify_languages(documents, model).select(DOC_ID, is_held_out, "lang_pred", "score", "rejected")
+    predicted = language_id.identify_languages(documents, model)
+    return predicted.select(DOC_ID, is_held_out, "lang_pred", "score", "rejected")
 
 
 def round_trip_digests(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Each document's byte-level BPE ``token_ids``, after their number and digests of them and of what they decode to."""
+    """Each document's byte-level BPE ``token_ids``, with their number and digests of them and their decoding."""
     encoded = bpe.encode(documents, tokenizer_file(BYTE_TOKENIZER, tokenizer_dir), with_decoded=True)
     return encoded.select(
         DOC_ID,

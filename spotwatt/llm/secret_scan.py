@@ -141,8 +141,8 @@ def _as_identifier(phrase: Column) -> Column:
 def _random_string(seed: Column) -> Column:
     digest = F.left(F.sha2(seed.cast("string"), 256), F.lit(48))
     base64 = F.base64(F.unhex(digest))
-    base62 = F.translate(base64, "+/", "")
-    styles = [digest, F.upper(digest), base64, F.translate(base64, "+/", "-_"), base62, F.upper(base62), F.lower(base62)]
+    base62, url_safe = F.translate(base64, "+/", ""), F.translate(base64, "+/", "-_")
+    styles = [digest, F.upper(digest), base64, url_safe, base62, F.upper(base62), F.lower(base62)]
     return _one_of(styles, seed)
 
 

@@ -82,7 +82,8 @@ def commit(entries: DataFrame, folder: str) -> DataFrame:
     temporary = f"{folder}/.{_MANIFEST}-{uuid4().hex}"
     entries.write.parquet(temporary)
     file_system, source = folders.locate(spark, temporary)
-    if _is_committed(spark, folder) or not file_system.rename(source, folders.locate(spark, f"{folder}/{_MANIFEST}")[1]):
+    _, target = folders.locate(spark, f"{folder}/{_MANIFEST}")
+    if _is_committed(spark, folder) or not file_system.rename(source, target):
         raise FileExistsError(f"Another job has published a manifest in {folder}.")
     return read_manifest(spark, folder)
 

@@ -32,6 +32,7 @@ from spotwatt.operators.frames import union_all
 # A passage is a run of a document's words; ``start`` is the number of its first word there.
 _PASSAGE_KEY = (*DOC_KEY, "start")
 _PASSAGE = "doc_id long, text_hash long, start int"
+_TRIMMED = "doc_id long, n_words long, n_removed long, removed array<struct<start: long, end: long>>, text string"
 # Passages are cut every so many windows, so that a very long document is spread over many shards.
 _BLOCK_WINDOWS = 512
 _POSITION_MASK = np.uint64(2**32 - 1)
@@ -65,8 +66,7 @@ def remove_repeats(documents: DataFrame, window: int = 50, routing: Routing = Ro
     """
     intervals = find_repeats(documents, window, routing)
     per_document = intervals.groupBy(*DOC_KEY).agg(F.collect_set(F.struct("start", "end")).alias("intervals"))
-    schema = f"{DOC_ID} long, n_words long, n_removed long, removed array<struct<start: long, end: long>>, {TEXT} string"
-    return map_chunks(look_up(keyed_texts(documents), per_document, DOC_KEY, "left"), _cut_out, schema)
+    return map_chunks(look_up(keyed_texts(documents), per_document, DOC_KEY, "left"), _cut_out, _TRIMMED)
 
 
 def find_repeats(documents: DataFrame, window: int = 50, routing: Routing = Routing()) -> DataFrame:

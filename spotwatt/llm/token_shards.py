@@ -11,7 +11,16 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from spotwatt.llm import shard_files
-from spotwatt.llm.batches import Columns, Words, as_columns, chunks, from_flat_bytes, map_batches, offsets_of, run_starts
+from spotwatt.llm.batches import (
+    Columns,
+    Words,
+    as_columns,
+    chunks,
+    from_flat_bytes,
+    map_batches,
+    offsets_of,
+    run_starts,
+)
 from spotwatt.llm.corpus import DOC_ID, DOC_KEY, TEXT, keyed_texts
 from spotwatt.llm.token_file import PlaneLayout, TokenFileReader, TokenFileWriter
 from spotwatt.llm.token_memo import Encoded, TokenMemo
@@ -19,6 +28,7 @@ from spotwatt.llm.token_memo import Encoded, TokenMemo
 PACKED_IDS = "packed_ids"
 
 _MANIFEST = f"shard int, file_no int, n_documents long, n_tokens long, {shard_files.FILE_COLUMNS}"
+_STORED = f"{DOC_ID} long, start long, n_tokens long, {PACKED_IDS} binary"
 _WORDS_PER_CALL = 256
 _IDS_PER_BATCH = 1 << 20
 
@@ -61,7 +71,8 @@ def write_token_shards(
                 writer = TokenFileWriter(file, layout)
                 for chunk in chain([opening], remaining):
                     ids, offsets = encoder.value.encode(chunk[TEXT])
-                    writer.add(chunk[DOC_ID], np.diff(offsets) + 1, np.insert(ids.astype(np.uint32), offsets[1:], end_id))
+                    closed = np.insert(ids.astype(np.uint32), offsets[1:], end_id)
+                    writer.add(chunk[DOC_ID], np.diff(offsets) + 1, closed)
                     if writer.n_tokens >= file_ids:
                         break
                 writer.finish()
@@ -89,7 +100,7 @@ def read_token_shards(spark: SparkSession, folder: str) -> DataFrame:
             with shard_files.open_file(uri, entry["file"]) as file:
                 yield from _stored_documents(TokenFileReader(file), entry["start"])
 
-    return map_batches(shard_files.deal_out(files), read, f"{DOC_ID} long, start long, n_tokens long, {PACKED_IDS} binary")
+    return map_batches(shard_files.deal_out(files), read, _STORED)
 
 
 def _stored_documents(reader: TokenFileReader, file_start: int) -> Iterator[Columns]:

@@ -70,7 +70,8 @@ def test_odd_rows_on_both_sides(spark):
     item, other = "Où est la gare, s'il vous plaît? Voie 12.", prose(random, 20)
     shouted = "OÙ | EST | LA | GARE*** S’IL\nVOUS PLAÎT!! VOIE 12"
     halves = other.split()
-    rows = [(None, item), (1, f"{prose(random, 100_000)} {shouted} {item} {other}"), (2, other), (2, other), (2, "clean")]
+    rows = [(None, item), (1, f"{prose(random, 100_000)} {shouted} {item} {other}")]
+    rows += [(2, other), (2, other), (2, "clean")]
     rows += [(3, " ".join(halves[:10])), (4, " ".join(halves[10:])), (5, "too short"), *enumerate(ODD_TEXTS, 10)]
     corpus = identified(spark, rows)
     known = benchmark(spark, [(7, item), (7, item), (None, other), (8, None), (9, ""), (10, "too short")])

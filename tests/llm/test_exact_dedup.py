@@ -1,4 +1,5 @@
 import re
+import shutil
 
 import pyarrow.parquet as pq
 import pytest
@@ -42,6 +43,15 @@ def test_the_index_outlasts_a_load_and_a_repeat_adds_nothing(spark, index):
     assert sum(map(len, stored)) == 201 and all(digests == sorted(digests) for digests in stored)
 
 
+def test_the_tasks_of_a_killed_load_are_not_published(spark, index):
+    index.admit(digests_of(documents(spark, ["a"])))
+    (file,) = data_files(index.folder)
+    abandoned = file.parent / "_temporary/0/task_202301010000_0001_m_000000"
+    abandoned.mkdir(parents=True)
+    shutil.copy(file, abandoned / f"part-9{file.name[6:]}")
+    assert find_copies(documents(spark, ["a", "b"]), index).count() == 2
+
+
 def test_new_digests_meet_the_unshuffled_index_in_a_native_merge_join(spark, index):
     digests = digests_of(documents(spark, ["a", "b"]))
     index.admit(digests)

@@ -60,7 +60,8 @@ def test_without_labels_nothing_is_named_or_rejected(spark):
 
 
 def test_the_query_is_accurate_on_held_out_documents(spark, medium_data):
-    pairs = list(zip(shared_rows(medium_data), records(queries.document_languages(spark, medium_data), "doc_id"), strict=True))
+    predicted = records(queries.document_languages(spark, medium_data), "doc_id")
+    pairs = list(zip(shared_rows(medium_data), predicted, strict=True))
     assert all(row["held_out"] == (zlib.crc32(b"%d" % row["doc_id"]) % 3 == 1) for _, row in pairs)
     assert np.mean([document["lang"] == row["lang_pred"] for document, row in pairs if row["held_out"]]) >= 0.95
     assert np.mean([row["rejected"] for _, row in pairs]) <= 0.005

@@ -75,7 +75,8 @@ def test_components_of_a_long_path_and_of_random_links(spark):
     links = [*zip(path, path[1:], strict=False), *(random.sample(range(200), 2) for _ in range(120))]
     table = local_table(spark, [{"node": max(link), "root": min(link)} for link in links], "node long, root long")
     labels = smallest_reachable(sorted({node for link in links for node in link}), links)
-    assert tuples(connected_components(table), "node", "root") == [pair for pair in labels.items() if pair[0] != pair[1]]
+    expected = [(node, root) for node, root in labels.items() if node != root]
+    assert tuples(connected_components(table), "node", "root") == expected
 
 
 def test_an_empty_table(spark):

@@ -21,9 +21,9 @@ RULES = (
     ("hex", "[0-9a-f]+", 0, 24),
 )
 ORDINARY = (
-    *("getElementsByTagName", "AbstractSingletonProxyFactoryBean", "MAX_RETRIES_BEFORE_FAILURE", "internationalization"),
+    *("getElementsByTagName", "AbstractSingletonProxyFactoryBean", "MAX_RETRIES_BEFORE_FAILURE"),
     *("usr/local/share/applications", "x-forwarded-for-header", "4111111111111111", "2023-06-15-release-notes"),
-    *("MERCHANTABILITY_AND_FITNESS", "convert_utf8_to_latin1", "-" * 40, "=" * 72),
+    *("MERCHANTABILITY_AND_FITNESS", "convert_utf8_to_latin1", "internationalization", "-" * 40, "=" * 72),
 )
 
 
@@ -44,7 +44,7 @@ def model(spark, small_data):
 
 def test_rules_equal_plain_regular_expressions(spark, model):
     random = Random(1)
-    parts = ["token", "PassWD", "api_key", "apikey", "ſecret", "=", ":", " ", '"', "'", "AKIA", "ABCDEFGH", "0123abcd", "x", "😀", "\n"]
+    parts = ["token", "PassWD", "api_key", "apikey", "ſecret", "AKIA", "ABCDEFGH", "0123abcd", *"=: \"'x😀\n"]
     texts = ["".join(random.choices(parts, k=random.randint(1, 120))) for _ in range(400)]
     texts += [*ODD_TEXTS, "token=token = abcdefgh", "AKIA" + "A" * 15, "AKIA" + "A" * 16, "a" * 23, "😀" + "a" * 24]
     texts.append("é secret: hunter2, token=x " * 20_000 + "f" * 300_000)
@@ -56,7 +56,8 @@ def test_the_model_finds_unseen_keys_and_leaves_identifiers_alone(spark, model):
     random = Random(2)
     alphabets = (string.ascii_letters + string.digits + "+/", string.ascii_uppercase + "234567", "0123456789ABCDEF")
     keys = ["".join(random.choices(alphabet, k=32)) for alphabet in alphabets for _ in range(50)]
-    found = values(scan_secrets(documents(spark, [f"é ({text})." for text in (*keys, *ORDINARY)]), model), "spans", "doc_id")
+    corpus = documents(spark, [f"é ({text})." for text in (*keys, *ORDINARY)])
+    found = values(scan_secrets(corpus, model), "spans", "doc_id")
     assert sum({"kind": "random", "start": 3, "end": 35} in spans for spans in found[: len(keys)]) >= 0.98 * len(keys)
     assert [text for text, spans in zip(ORDINARY, found[len(keys) :], strict=True) if spans] == []
 
@@ -83,5 +84,5 @@ def test_the_query_is_one_native_projection_with_the_right_digests(spark, medium
     for document, row in zip(shared_rows(medium_data), records(result, "doc_id"), strict=True):
         expected = ["{kind}:{start}:{end}".format(**span) for span in rule_spans(document["text"])]
         assert row["base_sha256"] == hashlib.sha256(",".join(expected).encode()).hexdigest()
-        assert [row[f"n_{kind}"] for kind, *_ in RULES] == [sum(s.startswith(kind) for s in expected) for kind, *_ in RULES]
+        assert all(row[f"n_{kind}"] == sum(span.startswith(kind) for span in expected) for kind, *_ in RULES)
         assert set(expected) <= set(row["spans"].split(","))

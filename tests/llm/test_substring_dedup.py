@@ -54,7 +54,8 @@ def test_exactly_the_repeated_windows_go_however_they_are_routed(spark, window,
     texts += [f"{prose(random, 9)} {random.randrange(15)}\n{notice}\t{random.randrange(15)} end" for _ in range(200)]
     texts += [" ".join(random.choices("ab", k=60)) for _ in range(10)]
     texts += [" ".join(long), " ".join(long[490 : 490 + window]), " ".join(long[2000 : 1999 + window])]
-    texts += [" ".join(long[5000:7000]).upper(), " ".join(long[9000:11_000]), "x " * window, "y " * (window + 1), "p q " * 900]
+    texts += [" ".join(long[5000:7000]).upper(), " ".join(long[9000:11_000])]
+    texts += ["x " * window, "y " * (window + 1), "p q " * 900]
     rows = list(enumerate([*texts, *ODD_TEXTS]))
     trimmed = remove_repeats(identified(spark, rows), window, routing)
     assert tuples(trimmed, "doc_id", "n_words", "n_removed", "text") == brute_force(rows, window)

@@ -45,9 +45,9 @@ def test_odd_rows_come_back_in_id_order(spark, tmp_path, name, options):
 
 def test_files_roll_are_read_at_any_position_and_reveal_damage(spark, tmp_path):
     texts = [prose(Random(n), 100) + " " * 1_100_000 for n in range(4)]
-    tokenizer = queries.tokenizer_file(queries.WORD_TOKENIZER)
+    corpus, tokenizer = documents(spark, texts), queries.tokenizer_file(queries.WORD_TOKENIZER)
     with settings(spark, {"spark.sql.shuffle.partitions": "1"}):
-        manifest = write_token_shards(documents(spark, texts), str(tmp_path), tokenizer, 2, True, block_ids=64, file_ids=1)
+        manifest = write_token_shards(corpus, str(tmp_path), tokenizer, 2, True, block_ids=64, file_ids=1)
     expected = library_ids(queries.WORD_TOKENIZER, texts, 2)
     assert stored(spark, tmp_path) == list(enumerate(expected))
 

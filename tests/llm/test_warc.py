@@ -36,7 +36,8 @@ def brute_force(rows, min_revisit_bytes=0):
 def test_odd_pages_come_back_and_copies_revisit_the_largest_id(spark, tmp_path, min_revisit_bytes):
     # The second address is made up to look like an attempt to add a header.
     rows = [(None, "http://a.example/", "é"), (1, "http://a.example/ü b\r\nWARC-Type: x", "é"), (2, None, None)]
-    rows += [(3, "", ""), (4, "u", "é"), (4, "u", "é"), (5, "u", "\r\n\r\nWARC/1.1\r\n\x00"), (6, "u", "<p>" * 2_000_000)]
+    rows += [(3, "", ""), (4, "u", "é"), (4, "u", "é")]
+    rows += [(5, "u", "\r\n\r\nWARC/1.1\r\n\x00"), (6, "u", "<p>" * 2_000_000)]
     folder = f"{tmp_path}/an archive"
     write_warc(pages(spark, rows[::-1]), folder, NOON, Sharding(fewest_shards=3), min_revisit_bytes)
     stored = read_warc(spark, folder)
@@ -58,7 +59,8 @@ def test_files_are_ordered_bounded_and_the_same_for_any_layout(spark, tmp_path):
         assert records(write_warc(shuffled, f"{tmp_path}/b", NOON, sharding), "file") == manifest
 
     assert len({entry["shard"] for entry in manifest}) > 2 and max(entry["file_no"] for entry in manifest) > 1
-    assert [n for entry in manifest for n in range(entry["first_page_id"], entry["last_page_id"] + 1)] == list(range(200))
+    covered = [n for entry in manifest for n in range(entry["first_page_id"], entry["last_page_id"] + 1)]
+    assert covered == list(range(200))
     for entry in manifest:
         content = (tmp_path / "b" / entry["file"]).read_bytes()
         assert len(content) <= 8000 and hashlib.sha256(content).hexdigest() == entry["file_sha256"]
