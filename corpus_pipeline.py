@@ -11,9 +11,9 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 
 from spotwatt.llm import decontamination, exact_dedup, language_id, near_dedup
-from spotwatt.llm.corpus import settle
+from spotwatt.llm.corpus import write_step
 from spotwatt.llm.queries import read_corpus_table, round_trip_digests
-from spotwatt.scratch import new_folder
+from spotwatt.scratch import new_folder, remove_at_exit, scratch_scope
 from spotwatt.session import build_session
 
 
@@ -53,10 +53,17 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents, writing each result as Parquet for the next one to read."""
+    """Apply all stages to the folder's documents, writing each result as Parquet for the next one to read.
+
+    What a stage needs only for itself is removed as soon as its result is written.
+    """
     docs = read_corpus_table(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = settle(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        path = new_folder(spark, name)
+        with scratch_scope(spark):
+            write_step(stage(spark, docs, sf_dir), path)
+        remove_at_exit(spark, path)
+        docs = spark.read.parquet(path)
     return docs
 
 
