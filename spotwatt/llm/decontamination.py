@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spotwatt.llm import cgk
-from spotwatt.llm.batches import Columns, Words, fold, map_chunks, offsets_of, ranges, run_starts, runs, window_hashes
+from spotwatt.llm.batches import Columns, Words, fold, map_chunks, ranges, run_starts, runs, window_hashes
 from spotwatt.llm.corpus import DOC_ID, DOC_KEY, TEXT, keyed_texts, look_up, settle, whole_text, without
 from spotwatt.operators.frames import union_all
 

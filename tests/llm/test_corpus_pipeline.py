@@ -13,6 +13,7 @@ from tests.llm.corpora import documents, identified, prose, tuples
 
 LETTERS = "aeiklmnt"
 QUESTION = prose(Random(0), 30, LETTERS)
+TYPED_EXTRAS = ("timestamp_micros(123456789) AS seen_at", "map('a', array(1.5, NULL)) AS tags", "X'00FF' AS raw")
 
 
 @pytest.fixture
@@ -31,11 +32,11 @@ def test_each_stage_drops_its_own_cases_and_keeps_all_columns(spark, data_dir):
         [(50, clean[2][1] + " one more", "aa"), (51, clean[2][1].upper(), None)],
         [(60, f"{prose(random, 100, LETTERS)} {QUESTION}", "aa")],
     ]
-    docs = identified(spark, clean + sum(dropped, []))
+    docs = identified(spark, clean + sum(dropped, [])).selectExpr("*", *TYPED_EXTRAS)
     columns = docs.columns
     for number, (_, stage) in enumerate(corpus_pipeline.STAGES[:-1], 1):
         docs = materialize(stage(spark, docs, data_dir))
-        expected = identified(spark, clean + sum(dropped[number:], []))
+        expected = identified(spark, clean + sum(dropped[number:], [])).selectExpr("*", *TYPED_EXTRAS)
         assert docs.columns == columns
         assert tuples(docs, "*") == tuples(expected, "*")
 
