@@ -19,7 +19,7 @@ from tokenizers import Regex, pre_tokenizers
 
 from spotwatt.llm.batches import Columns, derive, flat_bytes, from_flat_bytes, list_array, offsets_of, ranges
 from spotwatt.llm.corpus import WHITESPACE, doc_id, texts_of
-from spotwatt.llm.token_memo import Encoded, TokenMemo
+from spotwatt.llm.token_memo import Encoded, TokenMemo, letter_run_ends
 
 TOKEN_IDS = "token_ids"
 DECODED = "decoded"
@@ -31,8 +31,6 @@ _PLAIN_WORD = r"\A ?[A-Za-zÀ-ÖØ-öø-ɏ]+\z"
 _BLANK = np.isin(np.arange(256), list(WHITESPACE.encode()))
 # The first bytes of every character that Unicode counts as white space.
 _MAYBE_BLANK = _BLANK | np.isin(np.arange(256), [0xC2, 0xE1, 0xE2, 0xE3])
-_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
-_OTHER_ASCII = ~_LETTER & (np.arange(256) < 0x80)
 
 _POSITION_BITS = 32
 _POSITION_MASK = (1 << _POSITION_BITS) - 1
@@ -111,9 +109,8 @@ class BytePairCodec:
 
     def _safe_cuts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Offsets that are sure to be piece boundaries, so that the fragments between can be encoded alone."""
-        cut = np.zeros(len(data) + 1, bool)
-        cut[:-2] = _BLANK[data[:-1]] & ~_MAYBE_BLANK[data[1:]]
-        cut[1:-1] |= _LETTER[data[:-1]] & _OTHER_ASCII[data[1:]]
+        cut = letter_run_ends(data)
+        cut[:-2] |= _BLANK.take(data[:-1]) & ~_MAYBE_BLANK.take(data[1:])
         added = self._added_token_spans(data, offsets)
         ends = np.concatenate([offsets, added.ravel()])
         # White space at the end of a text, or before an added token, is one piece whatever comes next.

@@ -98,7 +98,7 @@ def stored_token_ids(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
     """Write the corpus as token files, and give each document's place, length and checksum as read back."""
     folder, tokenizer = new_folder(spark, "tokens"), tokenizer_file(WORD_TOKENIZER, tokenizer_dir)
     documents = read_corpus_table(spark, data_dir)
-    token_shards.write_token_shards(documents, folder, tokenizer, END_OF_DOCUMENT, word_by_word=True)
+    token_shards.write_token_shards(documents, folder, tokenizer, END_OF_DOCUMENT)
     checksum = F.crc32(token_shards.PACKED_IDS).alias("ids_crc32")
     return token_shards.read_token_shards(spark, folder).select(DOC_ID, "start", "n_tokens", checksum)
 

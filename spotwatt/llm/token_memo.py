@@ -1,6 +1,7 @@
 """Remembering the token ids of recurring fragments, which make up nine tenths of ordinary text."""
 
 from collections.abc import Callable
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -10,34 +11,68 @@ from spotwatt.llm.batches import flat_bytes, from_flat_bytes
 # Token ids end to end, and the offsets that separate those of one input from the next.
 Encoded = tuple[np.ndarray, np.ndarray]
 
-_MOST_FRAGMENTS = 400_000
-_LONGEST_FRAGMENT = 32
+_MOST_FRAGMENTS = 800_000
+_MOST_BYTES = 64 << 20
+_SLOT_BITS = 22
+# A key is a fragment's bytes and then its length, in three 64-bit words. Longer fragments are never recognised.
+_KEY_BYTES = 24
+_KEY_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+_FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 _ID_BYTES = 4
 
 
+def letter_run_ends(data: np.ndarray) -> np.ndarray:
+    """For each gap of some bytes, both ends included, whether an ASCII letter meets another kind of ASCII there."""
+    is_letter = (data | np.uint8(0x20)) - np.uint8(ord("a")) < 26
+    ends = np.zeros(len(data) + 1, bool)
+    ends[1:-1] = is_letter[:-1] & ~is_letter[1:] & (data[1:] < 0x80)
+    return ends
+
+
 class TokenMemo:
-    """A bounded memo. When it is full the newer half goes, since frequent fragments are met early."""
+    """A bounded hash table that is probed for all fragments at once and compares their bytes exactly.
+
+    A collision replaces the older entry. When the memo is full its newer half goes, as frequent fragments come early.
+    """
 
     def __init__(self) -> None:
-        self._packed_ids: dict[bytes, bytes] = {}
+        self._packed_ids = pa.array([b""])
+        self._keys = np.zeros((_KEY_BYTES // 8, 1), np.uint64)
+
+    @cached_property
+    def _entry_in_slot(self) -> np.ndarray:
+        return np.zeros(1 << _SLOT_BITS, np.int32)
 
     def encode(self, fragments: pa.Array, encode_new: Callable[[pa.Array], Encoded]) -> Encoded:
         """The ids of all fragments. ``encode_new`` is given each one that is not remembered, once."""
-        coded = fragments.dictionary_encode()
-        spellings = coded.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False)
-        packed = np.fromiter(map(self._packed_ids.get, spellings), object, len(spellings))
-        new = np.flatnonzero(np.equal(packed, None))
-        if len(new):
-            ids, offsets = encode_new(coded.dictionary.take(new))
-            fresh = from_flat_bytes(ids.astype(np.int32).view(np.uint8), offsets * _ID_BYTES, pa.binary())
-            packed[new] = fresh.to_numpy(zero_copy_only=False)
-            self._remember(spellings[new], packed[new])
-        data, offsets = flat_bytes(pa.array(packed, pa.binary()).take(coded.indices))
+        keys, slots, fits = _keys_of(fragments)
+        entries = np.minimum(self._entry_in_slot.take(slots), len(self._packed_ids) - 1)
+        if len(missed := np.flatnonzero(~fits | (self._keys.take(entries, axis=1) != keys).any(axis=0))):
+            new = fragments.take(missed).dictionary_encode()
+            self._entry_in_slot[slots[missed]] = entries[missed] = len(self._packed_ids) + new.indices.to_numpy()
+            _, firsts = np.unique(new.indices.to_numpy(), return_index=True)
+            self._add(keys[:, missed[firsts]], *encode_new(new.dictionary))
+        data, offsets = flat_bytes(self._packed_ids.take(entries))
+        while len(self._packed_ids) > _MOST_FRAGMENTS or self._packed_ids.nbytes > _MOST_BYTES:
+            half = len(self._packed_ids) // 2
+            self._packed_ids, self._keys = self._packed_ids[:half], self._keys[:, :half].copy()
         return data.view(np.int32), offsets // _ID_BYTES
 
-    def _remember(self, spellings: np.ndarray, packed: np.ndarray) -> None:
-        known = self._packed_ids
-        known.update(pair for pair in zip(spellings, packed, strict=True) if len(pair[0]) <= _LONGEST_FRAGMENT)
-        if len(known) > _MOST_FRAGMENTS:
-            for _ in range(len(known) - _MOST_FRAGMENTS // 2):
-                known.popitem()
+    def _add(self, keys: np.ndarray, ids: np.ndarray, offsets: np.ndarray) -> None:
+        packed = from_flat_bytes(ids.astype(np.int32).view(np.uint8), offsets * _ID_BYTES, pa.binary())
+        self._packed_ids, self._keys = pa.concat_arrays([self._packed_ids, packed]), np.hstack([self._keys, keys])
+
+
+def _keys_of(fragments: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each fragment's key, its slot, and whether the key holds all of it."""
+    data, offsets = flat_bytes(fragments)
+    starts, lengths = offsets[:-1], np.minimum(np.diff(offsets), _KEY_BYTES)
+    padded = np.pad(data, (0, _KEY_BYTES))
+    eight_bytes_at = np.ndarray(len(padded) - 7, "<u8", padded, strides=1)
+    keys, mixed = np.zeros((_KEY_BYTES // 8, len(starts)), np.uint64), np.zeros(len(starts), np.uint64)
+    keys[-1] = lengths << 56
+    held = np.minimum(lengths, _KEY_BYTES - 1)
+    for word, skipped in zip(keys, range(0, _KEY_BYTES, 8), strict=True):
+        word |= eight_bytes_at[starts + skipped] & _FIRST_BYTES.take(held - skipped, mode="clip")
+        mixed = (mixed ^ mixed >> 32 ^ word) * _KEY_MULTIPLIER
+    return keys, (mixed >> 64 - _SLOT_BITS).view(np.int64), lengths < _KEY_BYTES

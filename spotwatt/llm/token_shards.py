@@ -8,28 +8,17 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from spotwatt.llm import shard_files
-from spotwatt.llm.batches import (
-    Columns,
-    Words,
-    as_columns,
-    chunks,
-    from_flat_bytes,
-    map_batches,
-    offsets_of,
-    run_starts,
-)
+from spotwatt.llm.batches import Columns, as_columns, chunks, from_flat_bytes, map_batches, offsets_of, run_starts
 from spotwatt.llm.corpus import DOC_ID, DOC_KEY, TEXT, keyed_texts
+from spotwatt.llm.text_encoder import encoder_for
 from spotwatt.llm.token_file import PlaneLayout, TokenFileReader, TokenFileWriter
-from spotwatt.llm.token_memo import Encoded, TokenMemo
 
 PACKED_IDS = "packed_ids"
 
 _MANIFEST = f"shard int, file_no int, n_documents long, n_tokens long, {shard_files.FILE_COLUMNS}"
 _STORED = f"{DOC_ID} long, start long, n_tokens long, {PACKED_IDS} binary"
-_WORDS_PER_CALL = 256
 _IDS_PER_BATCH = 1 << 20
 
 
@@ -38,7 +27,6 @@ def write_token_shards(
     folder: str,
     tokenizer_path: str,
     end_id: int,
-    word_by_word: bool = False,
     plane_bits: int = 8,
     block_ids: int = PlaneLayout.block_ids,
     file_ids: int = 1 << 27,
@@ -52,15 +40,13 @@ def write_token_shards(
     Args:
         folder: A shared folder that holds no finished write.
         tokenizer_path: A file of the ``tokenizers`` library. Only the submitting machine needs it.
-        word_by_word: Say that the tokenizer drops white space and never looks across it. Each distinct word is
-            then encoded once and remembered, which is several times faster.
         plane_bits: 8 for byte planes or 1 for bit planes.
         file_ids: A file is closed, between documents, once it holds this many ids.
     """
     if end_id < 0:
         raise ValueError(f"Token ids can't be negative: {end_id}.")
     spark = documents.sparkSession
-    encoder = spark.sparkContext.broadcast(_Encoder(tokenizer_path, word_by_word))
+    encoder = spark.sparkContext.broadcast(encoder_for(tokenizer_path))
     layout = PlaneLayout(max(encoder.value.largest_id, end_id, 1).bit_length(), plane_bits, block_ids)
     uri = shard_files.begin(spark, folder)
 
@@ -115,31 +101,3 @@ def _stored_documents(reader: TokenFileReader, file_start: int) -> Iterator[Colu
             "n_tokens": lengths[first:end],
             PACKED_IDS: from_flat_bytes(ids.view(np.uint8), bounds, pa.binary()),
         }
-
-
-class _Encoder:
-    """A tokenizer and, in each worker, its memo. What is broadcast has the size of the vocabulary."""
-
-    def __init__(self, tokenizer_path: str, word_by_word: bool) -> None:
-        self._tokenizer = Tokenizer.from_file(tokenizer_path)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._memo = TokenMemo() if word_by_word else None
-        self.largest_id = max(self._tokenizer.get_vocab().values())
-
-    def encode(self, texts: pa.Array) -> Encoded:
-        if self._memo is None:
-            lists = [self._tokenizer.encode(text, add_special_tokens=False).ids for text in texts.to_pylist()]
-            return np.fromiter(chain.from_iterable(lists), np.int32), offsets_of(np.array([len(ids) for ids in lists]))
-        words = Words.of(texts)
-        ids, offsets = self._memo.encode(words.flat, self._encode_words)
-        return ids, offsets[words.offsets]
-
-    def _encode_words(self, words: pa.Array) -> Encoded:
-        spellings, ids, lengths = words.to_numpy(zero_copy_only=False).tolist(), [], []
-        for start in range(0, len(spellings), _WORDS_PER_CALL):
-            group = spellings[start : start + _WORDS_PER_CALL]
-            encoding = self._tokenizer.encode(group, is_pretokenized=True, add_special_tokens=False)
-            ids += encoding.ids
-            lengths.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(group)))
-        return np.array(ids, np.int32), offsets_of(np.concatenate(lengths))

@@ -6,14 +6,22 @@ import numpy as np
 import pyarrow as pa
 import pytest
 import zstandard
+from hypothesis import given
+from hypothesis import settings as trials
+from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from spotwatt.llm import queries
+from spotwatt.llm.batches import flat_bytes
+from spotwatt.llm.text_encoder import WordEncoder, encoder_for
 from spotwatt.llm.token_file import TokenFileReader
+from spotwatt.llm.token_memo import TokenMemo
 from spotwatt.llm.token_shards import read_token_shards, write_token_shards
 from tests.builders import records, settings
 from tests.llm.corpora import ODD_TEXTS, documents, identified, prose, shared_rows, tuples
 
+AWKWARD_PARTS = [*" \n\x1c\x85\xa0'.,<=1éÉßİΣ日J", "\u030c", "\u0338", "S", "ll", "Re", "<|endoftext|>", "<|ENDOFTEXT|>"]
+
 
 def library_ids(name, texts, end_id):
     tokenizer = Tokenizer.from_file(queries.tokenizer_file(name))
@@ -29,7 +37,7 @@ def stored(spark, folder):
 @pytest.mark.parametrize(
     ("name", "options"),
     [
-        (queries.WORD_TOKENIZER, {"end_id": 2, "word_by_word": True}),
+        (queries.WORD_TOKENIZER, {"end_id": 2}),
         (queries.BYTE_TOKENIZER, {"end_id": 2**32 - 1, "plane_bits": 1, "block_ids": 1001}),
     ],
 )
@@ -47,7 +55,7 @@ def test_files_roll_are_read_at_any_position_and_reveal_damage(spark, tmp_path):
     texts = [prose(Random(n), 100) + " " * 1_100_000 for n in range(4)]
     corpus, tokenizer = documents(spark, texts), queries.tokenizer_file(queries.WORD_TOKENIZER)
     with settings(spark, {"spark.sql.shuffle.partitions": "1"}):
-        manifest = write_token_shards(corpus, str(tmp_path), tokenizer, 2, True, block_ids=64, file_ids=1)
+        manifest = write_token_shards(corpus, str(tmp_path), tokenizer, 2, block_ids=64, file_ids=1)
     expected = library_ids(queries.WORD_TOKENIZER, texts, 2)
     assert stored(spark, tmp_path) == list(enumerate(expected))
 
@@ -65,6 +73,34 @@ def test_files_roll_are_read_at_any_position_and_reveal_damage(spark, tmp_path):
         TokenFileReader(pa.BufferReader(content[:-1]))
 
 
+def test_encoding_word_by_word_equals_encoding_whole_texts():
+    path = queries.tokenizer_file(queries.WORD_TOKENIZER)
+    encoder, library = encoder_for(path), Tokenizer.from_file(path)
+    assert isinstance(encoder, WordEncoder)
+
+    @trials(deadline=None, max_examples=500)
+    @given(st.lists(st.text() | st.lists(st.sampled_from(AWKWARD_PARTS)).map("".join), min_size=1, max_size=3))
+    def check(texts):
+        ids, offsets = encoder.encode(pa.array(texts))
+        expected = [library.encode(text, add_special_tokens=False).ids for text in texts]
+        assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == expected
+
+    check()
+
+
+def test_the_memo_stays_bounded_and_right(monkeypatch):
+    def byte_values(fragments):
+        asked.extend(fragments.to_pylist())
+        return flat_bytes(fragments)
+
+    monkeypatch.setattr("spotwatt.llm.token_memo._MOST_FRAGMENTS", 7)
+    memo, asked, longest = TokenMemo(), [], "x" * 23
+    for fragments in (["a", longest, "a", ""], ["a\0", longest, longest + "y"], [longest + "z", "d", "e"], ["a", "e"]):
+        ids, offsets = memo.encode(pa.array(fragments), byte_values)
+        assert [bytes(part.tolist()).decode() for part in np.split(ids, offsets[1:-1])] == fragments
+    assert asked == ["a", longest, "a\0", longest + "y", longest + "z", "d", "e", "e"]
+
+
 def test_an_empty_table_and_a_finished_folder(spark, tmp_path):
     tokenizer = queries.tokenizer_file(queries.WORD_TOKENIZER)
     with pytest.raises(FileNotFoundError):
