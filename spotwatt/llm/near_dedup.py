@@ -154,9 +154,9 @@ def _link_cell(similarity: Similarity, cell: pa.RecordBatch) -> Columns:
     distinct, codes = np.unique(np.concatenate(sets), return_inverse=True)
     coded_sets, in_one = np.split(codes, offsets_of(sizes)[1:-1]), np.zeros(len(distinct), bool)
 
-    roots = before.copy()
-    for one in range(len(cell) - 1):
-        others = np.arange(one + 1, len(cell))
+    roots, filled = before.copy(), np.flatnonzero(sizes)
+    for place, one in enumerate(filled[:-1], 1):
+        others = filled[place:]
         others = others[(roots[others] != roots[one]) & (sides[others] == -sides[one])]
         others = others[(buckets[others] == buckets[one]).any(axis=1)]
         others = similarity.survivors(signatures, one, others)

@@ -48,8 +48,10 @@ def test_the_threshold_null_and_shared_ids_and_very_long_texts(spark):
     long, on_edge, under_edge = made_up_words(random, 150_000), made_up_words(random, 104), made_up_words(random, 104)
     texts = [long, edited(random, long, 50), on_edge, on_edge[:84], under_edge, under_edge[:83]]
     rows = [*enumerate(map(" ".join, texts)), (None, "same"), (7, "same"), (7, "same"), (8, "same"), (8, "b"), (9, "b")]
+    rows += [(4, None), (5, "")]
     assert tuples(find_near_copies(identified(spark, rows)), "doc_id", "component_id", "kept") == [
-        *[(None, None, True), (0, 0, True), (1, 0, False), (2, 2, True), (3, 2, False), (4, 4, True), (5, 5, True)],
+        *[(None, None, True), (0, 0, True), (1, 0, False), (2, 2, True), (3, 2, False)],
+        *[(4, 4, True), (4, 4, True), (5, 5, True), (5, 5, True)],
         *[(7, 7, True), (7, 7, True), (8, 7, False), (8, 7, False), (9, 7, False)],
     ]
 
