@@ -15,6 +15,10 @@ from spotwatt.sources.tables import append_rows
 # The values of the partition columns that name one partition.
 Part = tuple[int, ...]
 
+# A partition is due for compaction once it has this many files beyond what its size calls for.
+MOST_SMALL_FILES = 8
+_FULL_FILE_BYTES = 4 << 20
+
 _STAGING, _RECEIPTS = "_staging", "_receipts"
 _FRESH, _MOVED, _EMPTIED = "fresh", "moved", "emptied"
 _READY, _CLEARED, _PUBLISHED = "_READY", "_CLEARED", "_PUBLISHED"
@@ -68,6 +72,11 @@ class PartitionedFolder:
         """The partitions that the rows belong in."""
         return {tuple(row) for row in rows.select(*self.filing.values()).distinct().collect()}
 
+    def crowded(self, parts: Collection[Part]) -> set[Part]:
+        """Those of the given partitions that hold too many small files."""
+        held = {part: folders.files_and_bytes(self.spark, self.folder_of(part)) for part in self.parts() & set(parts)}
+        return {part for part, (files, size) in held.items() if files - size // _FULL_FILE_BYTES >= MOST_SMALL_FILES}
+
     def belongs_in(self, parts: Collection[Part]) -> Column:
         return F.concat_ws("/", *self.filing.values()).isin(["/".join(map(str, part)) for part in parts])
 

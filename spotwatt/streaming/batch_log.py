@@ -6,15 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from spotwatt.sources import folders
 from spotwatt.sources.partitioned import Part, PartitionedFolder
 
 BATCH = "batch_id"
 
-# A partition is compacted once it has this many files beyond what its size calls for.
-MOST_SMALL_FILES = 8
-_FULL_FILE_BYTES = 16 << 20
-
 
 class ChangeLog:
     """The rows that each batch changed, in a folder per batch. No batch reads it, so it costs only what it changes."""
@@ -62,7 +57,7 @@ class Ledger:
         if folder.has_receipt(receipt):
             return
         rows = rows.withColumn(BATCH, F.lit(batch_id).cast("long"))
-        if crowded := [part for part in folder.parts() & set(compact) if self._is_crowded(part)]:
+        if crowded := folder.crowded(compact):
             elsewhere = rows.where(~folder.belongs_in(crowded)).select(*folder.schema.fieldNames())
             merged = folder.read(crowded).unionByName(elsewhere)
             folder.swap(merged, crowded, rows.where(folder.belongs_in(crowded)), receipt)
@@ -73,7 +68,3 @@ class Ledger:
         """All rows, or only those of the given partitions, or of earlier batches."""
         rows = self.folder.read(parts)
         return (rows if before_batch is None else rows.where(F.col(BATCH) < before_batch)).drop(BATCH)
-
-    def _is_crowded(self, part: Part) -> bool:
-        files, size = folders.files_and_bytes(self.folder.spark, self.folder.folder_of(part))
-        return files - size // _FULL_FILE_BYTES >= MOST_SMALL_FILES
