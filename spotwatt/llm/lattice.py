@@ -1,6 +1,6 @@
 """The probability of a word summed over all its segmentations into the pieces of a subword vocabulary."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from itertools import pairwise
 
@@ -13,6 +13,8 @@ from sentencepiece import SentencePieceProcessor
 from spotwatt.llm.batches import flat_bytes, run_starts
 
 _WORD_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
+# A lattice takes about 150 bytes for each byte of its words.
+_BYTES_PER_LATTICE = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -122,18 +124,27 @@ class PieceModel:
 
     def log_likelihoods(self, words: pa.Array) -> np.ndarray:
         """The natural log of each word's marginal probability."""
-        lattice = self._trie.lattice(words)
-        return lattice.forward(self.log_weights)[lattice.exits]
+        likelihoods = np.empty(len(words))
+        for span, lattice in self._lattices(words):
+            likelihoods[span] = lattice.forward(self.log_weights)[lattice.exits]
+        return likelihoods
 
     def expected_counts(self, words: pa.Array, counts: np.ndarray) -> np.ndarray:
         """How often each piece is expected to be used when every word occurs as often as ``counts`` says."""
-        lattice = self._trie.lattice(words)
-        before, after = lattice.forward(self.log_weights), lattice.reversed().forward(self.log_weights)
-        through = before[lattice.sources] + self.log_weights[lattice.pieces] + after[lattice.targets]
-        uses = np.exp(through + (np.log(counts) - before[lattice.exits])[lattice.words])
-        return np.bincount(lattice.pieces, uses, len(self.pieces))
+        expected = np.zeros(len(self.pieces))
+        for span, lattice in self._lattices(words):
+            before, after = lattice.forward(self.log_weights), lattice.reversed().forward(self.log_weights)
+            through = before[lattice.sources] + self.log_weights[lattice.pieces] + after[lattice.targets]
+            uses = np.exp(through + (np.log(counts[span]) - before[lattice.exits])[lattice.words])
+            expected += np.bincount(lattice.pieces, uses, len(self.pieces))
+        return expected
 
     def updated(self, counts: np.ndarray, strength: float) -> "PieceModel":
         """The model after seeing ``counts`` of its pieces and end mark. Its own weights are worth ``strength``."""
         shares = counts + strength * np.exp(self.log_weights)
         return replace(self, log_weights=np.log(shares / shares.sum()))
+
+    def _lattices(self, words: pa.Array) -> Iterator[tuple[slice, _Lattice]]:
+        _, offsets = flat_bytes(words)
+        for first, end in pairwise([*run_starts(offsets[:-1] // _BYTES_PER_LATTICE), len(words)]):
+            yield slice(first, end), self._trie.lattice(words[first:end])
