@@ -47,12 +47,17 @@ class WaveletTree:
 
 
 class FMIndex:
-    """An index of passages whose symbols, all below ``alphabet``, are given end to end with the offsets between."""
+    """An index of passages whose symbols, all below ``alphabet``, are given end to end with the offsets between.
 
-    def __init__(self, symbols: np.ndarray, offsets: np.ndarray, alphabet: int) -> None:
+    Args:
+        copies: How many occurrences each passage stands for.
+    """
+
+    def __init__(self, symbols: np.ndarray, offsets: np.ndarray, alphabet: int, copies: np.ndarray) -> None:
         text = np.insert(symbols.astype(np.int64) + 1, offsets[1:], 0)
         order, common = _sort_suffixes(text)
         self._rows = len(text)
+        self._copies_before = offsets_of(np.repeat(copies, np.diff(offsets) + 1)[order])
 
         transform = text[order - 1]
         starts = run_starts(transform)
@@ -83,7 +88,7 @@ class FMIndex:
         while len(going := np.flatnonzero(at >= first)):
             first, at, matched, interval = first[going], at[going], matched[going], interval.take(going, axis=1)
             extended = self._prepend(symbols[at] + 1, interval)
-            found = extended[1] - extended[0] >= occurrences
+            found = self._copies_before[extended[1]] - self._copies_before[extended[0]] >= occurrences
             advances = found | (matched == 0)
             edge = np.where(self._common[interval[0]] >= self._common[interval[1]], interval[0], interval[1])
             interval = np.where(found, extended, self._enclosing.take(edge, axis=1))

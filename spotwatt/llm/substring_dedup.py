@@ -24,7 +24,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spotwatt.llm.batches import Columns, Words, list_array, map_chunks, map_groups, offsets_of, runs, window_hashes
+from spotwatt.llm.batches import (
+    Columns,
+    Words,
+    list_array,
+    map_chunks,
+    map_groups,
+    offsets_of,
+    ranges,
+    runs,
+    window_hashes,
+)
 from spotwatt.llm.corpus import DOC_ID, DOC_KEY, TEXT, keyed_texts, look_up, settle
 from spotwatt.llm.fm_index import FMIndex
 from spotwatt.operators.frames import union_all
@@ -116,12 +126,11 @@ def _search(passages: DataFrame, window: int, anchor_words: int, routing: Routin
     return settle(map_groups(routed, ["shard"], partial(_search_shard, window=window), schema))
 
 
-def _window_starts(words: Words, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For every whole window: its first word among all, its passage, and its number in that passage."""
-    positions = np.arange(len(words.flat))
-    positions = positions[positions + window <= np.repeat(words.offsets[1:], words.counts)]
-    owners = words.owners[positions]
-    return positions, owners, positions - words.offsets[owners]
+def _windows(starts: np.ndarray, sizes: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For every whole window of some passages: its first word among all, its passage, and its number there."""
+    counts = np.maximum(sizes - window + 1, 0)
+    positions, owners = ranges(starts, starts + counts), np.repeat(np.arange(len(counts)), counts)
+    return positions, owners, positions - starts[owners]
 
 
 def _anchors(chunk: pa.RecordBatch, window: int, anchor_words: int) -> Columns:
@@ -136,7 +145,7 @@ def _anchors(chunk: pa.RecordBatch, window: int, anchor_words: int) -> Columns:
         least[:-step] = np.minimum(least[:-step], least[step:])
         covered += step
 
-    positions, owners, numbers = _window_starts(words, window)
+    positions, owners, numbers = _windows(words.offsets[:-1], words.counts, window)
     chosen = (least[positions] & _POSITION_MASK).astype(np.int64)
     first, last = runs(hashes[chosen], owners, numbers // _BLOCK_WINDOWS)
     return {
@@ -165,13 +174,14 @@ def _route(chunk: pa.RecordBatch, window: int) -> Columns:
 
 
 def _search_shard(shard: pa.RecordBatch, window: int) -> Columns:
-    words = Words.of(shard[TEXT])
+    passages = shard[TEXT].dictionary_encode()
+    words, passage_of_row = Words.of(passages.dictionary), passages.indices.to_numpy()
     distinct, symbols = words.coded
-    index = FMIndex(symbols, words.offsets, len(distinct))
+    index = FMIndex(symbols, words.offsets, len(distinct), copies=np.bincount(passage_of_row))
     # Every passage is in the index itself, so it takes two occurrences to make a repeat.
     lengths, rows = index.matching_statistics(symbols, words.offsets, occurrences=2)
 
-    positions, owners, numbers = _window_starts(words, window)
+    positions, owners, numbers = _windows(words.offsets[passage_of_row], words.counts[passage_of_row], window)
     repeated = lengths[positions] >= window
     goes_on = shard["spread"].to_numpy(zero_copy_only=False)[owners]
     copies = np.flatnonzero(goes_on & repeated)

@@ -36,13 +36,15 @@ def brute_force(rows, window):
 @settings(deadline=None)
 @given(PASSAGES, PASSAGES, st.integers(1, 3))
 def test_matching_statistics_equal_counting_every_substring(indexed, streamed, occurrences):
-    counts = Counter(tuple(own[a:b]) for own in indexed for a in range(len(own)) for b in range(a + 1, len(own) + 1))
+    copies = np.arange(len(indexed)) % 2 + 1
+    held = [own for own, times in zip(indexed, copies, strict=True) for _ in range(times)]
+    counts = Counter(tuple(own[a:b]) for own in held for a in range(len(own)) for b in range(a + 1, len(own) + 1))
     expected = [
         sum(counts[tuple(own[a:b])] >= occurrences for b in range(a + 1, len(own) + 1))
         for own in indexed + streamed
         for a in range(len(own))
     ]
-    index = FMIndex(*end_to_end(indexed), alphabet=4)
+    index = FMIndex(*end_to_end(indexed), alphabet=4, copies=copies)
     assert index.matching_statistics(*end_to_end(indexed + streamed), occurrences)[0].tolist() == expected
 
 
