@@ -1,4 +1,4 @@
-"""Exact and approximate quartiles."""
+"""Exact and approximate quartiles, and bins of equal frequency."""
 
 from collections.abc import Sequence
 from functools import reduce
@@ -55,6 +55,25 @@ def exact_quartiles(rows: DataFrame, by: Sequence[str], value: str, interpolate:
     )
 
 
+def equal_frequency_bins(rows: DataFrame, by: Sequence[str], value: str, bins: int) -> DataFrame:
+    """The ``lowest`` and ``highest`` value in each of at most ``bins`` runs of a group's non-null values.
+
+    Every row counts, so the bins do not depend on how the rows are laid out. All copies of a value go to the bin of
+    their middle rank, which leaves a frequent value alone in its bin.
+    """
+    counted = rows.where(F.col(value).isNotNull()).groupBy(*by, value).agg(F.count("*").alias("copies"))
+    blocked = range_blocks(counted, by, [value])
+    up_to_here = Window.partitionBy(*by, BLOCK).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    middle_rank = F.col(ROWS_BEFORE) + F.sum("copies").over(up_to_here) - F.col("copies") / 2
+    return (
+        blocked.join(block_offsets(blocked, by, weight="copies"), [*by, BLOCK])
+        .withColumn("bin", F.floor(middle_rank * bins / F.col(KEY_ROWS)))
+        .groupBy(*by, "bin")
+        .agg(F.min(value).alias("lowest"), F.max(value).alias("highest"))
+        .drop("bin")
+    )
+
+
 def approximate_quartiles(
     rows: DataFrame, by: Sequence[str], value: str, rank_error: float = DEFAULT_RANK_ERROR
 ) -> DataFrame:

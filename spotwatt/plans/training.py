@@ -7,7 +7,7 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from spotwatt.models.boosting import CANDIDATES, DEFAULT_ROUND_LIMIT, Candidate, Fit, TrainingPoints, boost
-from spotwatt.models.inputs import all_inputs
+from spotwatt.models.inputs import INPUT_BINS, all_inputs
 from spotwatt.models.registry import MODEL_NAME, TRAINING_EXPERIMENT, Registry, Run
 from spotwatt.operators.frames import local_table
 from spotwatt.operators.split_checks import in_datasets
@@ -79,7 +79,8 @@ def _keep(fit: Fit, test: DataFrame, registry: Registry, run: Run) -> Trained:
         lambda: fit.model.save(model_path),
         lambda: text_files.write_json(ranking, registry.artifact_path(run, "importances")),
     )
-    run.params |= {"best_round": str(fit.best_round), "input_count": str(len(fit.model.inputs.names))}
+    settled = {"best_round": fit.best_round, "input_count": len(fit.model.inputs.names), "bins": INPUT_BINS}
+    run.params |= {name: str(value) for name, value in settled.items()}
     run.metrics = {name: scores[name] for name in TEST_METRICS}
     run.model_path, run.val_rmse = model_path, fit.val_rmse
     log.info("%s: best round %d, test RMSE %s", run.run_name, fit.best_round, scores.test_rmse)
