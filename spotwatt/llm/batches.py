@@ -22,6 +22,7 @@ CHUNK_BYTES = 2 << 20
 
 Columns = Mapping[str, Any]
 
+_NARROW_TYPES = {pa.large_string(): pa.string(), pa.large_binary(): pa.binary()}
 _WINDOW_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -30,7 +31,11 @@ def map_batches(
 ) -> DataFrame:
     """``mapInArrow`` for a function that yields its columns by name."""
     declared, arrow = _prepare(rows, schema)
-    return rows.mapInArrow(lambda batches: (pa.RecordBatch.from_pydict(c, arrow) for c in transform(batches)), declared)
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (pa.RecordBatch.from_pydict(columns, arrow) for columns in transform(map(_narrowed, batches)))
+
+    return rows.mapInArrow(apply, declared)
 
 
 def map_chunks(rows: DataFrame, transform: Callable[[pa.RecordBatch], Columns], schema: str) -> DataFrame:
@@ -56,7 +61,7 @@ def map_groups(
     declared, arrow = _prepare(rows, schema)
 
     def apply(group: pa.Table) -> pa.Table:
-        return pa.Table.from_pydict(transform(pa.concat_batches(group.to_batches())), arrow)
+        return pa.Table.from_pydict(transform(_narrowed(pa.concat_batches(group.to_batches()))), arrow)
 
     return rows.groupBy(*keys).applyInArrow(apply, declared)
 
@@ -67,6 +72,14 @@ def _prepare(rows: DataFrame, schema: StructType | str) -> tuple[StructType, pa.
     return declared, to_arrow_schema(declared)
 
 
+def _narrowed(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """Text and binary columns with 32-bit offsets, even if the session is set to send 64-bit ones."""
+    for place, field in enumerate(batch.schema):
+        if field.type in _NARROW_TYPES:
+            batch = batch.set_column(place, field.name, batch[place].cast(_NARROW_TYPES[field.type]))
+    return batch
+
+
 def chunks(batches: Iterable[pa.RecordBatch], column: str = TEXT) -> Iterator[pa.RecordBatch]:
     """Cut batches between rows, so that a chunk's ``column`` exceeds ``CHUNK_BYTES`` by at most one value."""
     for batch in filter(len, batches):
