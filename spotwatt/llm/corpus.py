@@ -74,6 +74,20 @@ def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "
     return rows.withColumn("lookup_key", F.struct(*keys)).join(packed, "lookup_key", how).drop("lookup_key")
 
 
+def thin_repeats(rows: DataFrame, keys: DataFrame, most: int) -> DataFrame:
+    """The rows with no more than ``most`` copies of each, for a step whose result further copies can't change.
+
+    ``keys`` has a row for each row, of the columns in which only copies agree. Rows with few copies pass as they are,
+    and every task thins the others before they are shuffled.
+    """
+    names = keys.columns
+    crowded = settle(keys.groupBy(*names).count().where(F.col("count") > most).drop("count"))
+    if crowded.isEmpty():
+        return rows
+    thinned = first_rows(look_up(rows, crowded, names, "left_semi"), names, names, most, "place").drop("place")
+    return look_up(rows, crowded, names, "left_anti").unionByName(thinned)
+
+
 def settle(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to the shared folder, and free the shuffle files behind them at once.
 

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from spotwatt.llm.batches import Columns, derive, list_array, map_groups, offsets_of
 from spotwatt.llm.components import NODE, ROOT, connected_components
-from spotwatt.llm.corpus import DOC_ID, DOC_KEY, TEXT, keyed_texts, look_up, one_row_each, settle, texts_of
+from spotwatt.llm.corpus import DOC_ID, DOC_KEY, TEXT, keyed_texts, look_up, one_row_each, settle, thin_repeats
 from spotwatt.llm.minhash import Similarity
 
 CELL_DOCUMENTS = 256
@@ -37,7 +37,7 @@ def find_near_copies(
     """For every row: its key, ``n_shingles``, ``component_id``, the smallest id that links lead to, and ``kept``.
 
     A text without words is linked with nothing and is kept. So is a row without an id, whose ``component_id`` is null.
-    Rows that share an id, as repeated rows do, are in one component. No rows give no rows.
+    Rows that share an id are in one component, and a repeated row is compared only once. No rows give no rows.
 
     Args:
         cell_documents: About how many documents one task compares at a time. It does not affect the result.
@@ -52,7 +52,8 @@ def find_near_copies(
             F.first("buckets").alias("buckets"),
         )
     )
-    near_links = _link_nodes(texts_of(documents), nodes, similarity, cell_documents)
+    texts = thin_repeats(keyed_texts(documents), linkable.select(*DOC_KEY), most=1).select(DOC_ID, TEXT)
+    near_links = _link_nodes(texts, nodes, similarity, cell_documents)
     same_set = linkable.join(nodes.select("set_digest", F.col(NODE).alias(ROOT)), "set_digest")
     copy_links = same_set.where(F.col(DOC_ID) != F.col(ROOT)).select(F.col(DOC_ID).alias(NODE), ROOT)
     roots = connected_components(near_links.union(copy_links)).withColumnRenamed(NODE, DOC_ID)
