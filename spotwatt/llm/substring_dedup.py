@@ -35,7 +35,7 @@ from spotwatt.llm.batches import (
     runs,
     window_hashes,
 )
-from spotwatt.llm.corpus import DOC_ID, DOC_KEY, TEXT, keyed_texts, look_up, settle
+from spotwatt.llm.corpus import DOC_ID, DOC_KEY, TEXT, keyed_texts, look_up, settle, thin_repeats
 from spotwatt.llm.fm_index import FMIndex
 from spotwatt.operators.frames import union_all
 
@@ -117,6 +117,8 @@ def _search(passages: DataFrame, window: int, anchor_words: int, routing: Routin
     routes = settle(
         anchors.join(recurring, "anchor").groupBy(*_PASSAGE_KEY).agg(F.sort_array(F.collect_set(route)).alias("routes"))
     )
+    # No salt parts the copies of a repeated row. Two prove the repeat, and what is found holds for all with their key.
+    passages = thin_repeats(passages, anchors.where(F.col("first") == 0).select(*_PASSAGE_KEY), most=2)
     routed = map_chunks(
         look_up(passages, routes, _PASSAGE_KEY),
         partial(_route, window=window),
