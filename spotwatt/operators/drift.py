@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spotwatt.functions.numbers import finite_or_null
-from spotwatt.operators.frames import rows_of, union_labelled
+from spotwatt.operators.frames import exact_column, rows_of, union_labelled
 from spotwatt.operators.ordering import BLOCK, range_blocks
 from spotwatt.operators.profiling import COLUMN, VALUE, cells
+from spotwatt.operators.sizing import SHARE, in_shares, tasks_for
 from spotwatt.operators.split_checks import ALL_ZONES
 from spotwatt.schemas import NUMERIC_FEATURES, ZONE
 
@@ -20,21 +21,26 @@ def feature_drift(train: DataFrame, served: DataFrame, features: Sequence[str] =
     """The exact two-sample Kolmogorov-Smirnov ``distance`` of each feature, per zone and over all rows.
 
     Beside it are each side's counts of finite and of missing values. The distance is null if a side has no finite
-    value. Equal values are counted together and cut into range blocks, so no zone or feature is sorted in one task.
+    value. Equal values are counted within bounded shares of the rows and cut into range blocks, so no zone or feature
+    is held or sorted in one task.
     """
     sides = zip(_SIDES, (train, served), strict=True)
-    values = union_labelled({side: cells(rows, features, "double", [ZONE]) for side, rows in sides}, "side")
+    numbers = [exact_column(name).cast("double").alias(name) for name in features]
+    both = union_labelled({side: rows.select(ZONE, *numbers) for side, rows in sides}, "side")
+    tasks = tasks_for(both.sparkSession, both.count() * len(features))
+    by_zone = both.repartitionByRange(tasks, ZONE, F.xxhash64(*map(exact_column, features)))
+    values = cells(in_shares(by_zone, tasks, F.spark_partition_id()), features, "double", [SHARE, "side", ZONE])
     scopes = rows_of([{"scope": "zone", ZONE: F.col(ZONE)}, {"scope": "all", ZONE: ALL_ZONES}])
     counted = (
-        values.select("side", F.col(COLUMN).alias("feature"), finite_or_null(F.col(VALUE)).alias(VALUE), scopes)
+        values.select(SHARE, "side", F.col(COLUMN).alias("feature"), finite_or_null(F.col(VALUE)).alias(VALUE), scopes)
         .dropna(subset=[ZONE])
-        .groupBy(*_GROUP, VALUE)
+        .groupBy(SHARE, *_GROUP, VALUE)
         .agg(
             *[F.count_if((F.col("side") == side) & F.isnotnull(VALUE)).alias(side) for side in _SIDES],
             *[F.count_if((F.col("side") == side) & F.isnull(VALUE)).alias(f"{side}_missing") for side in _SIDES],
         )
     )
-    blocked = range_blocks(counted, _GROUP, [VALUE])
+    blocked = range_blocks(counted.drop(SHARE), _GROUP, [VALUE], tasks)
 
     in_group = Window.partitionBy(*_GROUP)
     earlier_blocks = in_group.orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
@@ -48,12 +54,13 @@ def feature_drift(train: DataFrame, served: DataFrame, features: Sequence[str] =
             *[F.sum(side).over(in_group).alias(f"{side}_count") for side in _SIDES],
         )
     )
-    up_to_here = Window.partitionBy(*_GROUP, BLOCK).orderBy(VALUE).rowsBetween(Window.unboundedPreceding, 0)
+    up_to_here = Window.partitionBy(*_GROUP, BLOCK).orderBy(VALUE).rangeBetween(Window.unboundedPreceding, 0)
     train_share, served_share = (
         F.try_divide(F.col(f"{side}_before") + F.sum(side).over(up_to_here), f"{side}_count") for side in _SIDES
     )
     return (
-        blocked.join(offsets, [*_GROUP, BLOCK])
+        blocked.repartition(tasks, *_GROUP, BLOCK)
+        .join(offsets, [*_GROUP, BLOCK])
         .withColumn("gap", F.abs(train_share - served_share))
         .groupBy(*_GROUP)
         .agg(
