@@ -11,6 +11,7 @@ from spotwatt.operators.frames import exact_column, local_table, rows_of, union_
 from spotwatt.operators.ordering import first_rows
 from spotwatt.operators.quantiles import QUARTILES, exact_quartiles
 from spotwatt.operators.sampling import DEFAULT_SEED
+from spotwatt.operators.sizing import SHARE, in_shares, tasks_for
 
 TABLE = "table_name"
 COLUMN = "column_name"
@@ -93,9 +94,11 @@ def duplicate_counts(rows: DataFrame) -> DataFrame:
         is_nested = isinstance(column.dataType, StructType)
         fields += [whole[name] for name in column.dataType.fieldNames()] if is_nested else [whole]
     flat = rows.select(*[field.alias(f"field_{place}") for place, field in enumerate(fields)])
+    content = F.xxhash64(F.lit(0), *[name for name, kind in flat.dtypes if "map<" not in kind])
     copies = F.col("count")
     return (
-        flat.groupBy(*flat.columns)
+        in_shares(flat, tasks_for(rows.sparkSession, rows.count()), content)
+        .groupBy(SHARE, *flat.columns)
         .count()
         .agg(
             F.coalesce(F.sum(copies), F.lit(0)).alias("row_count"),
