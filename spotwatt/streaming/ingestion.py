@@ -5,7 +5,8 @@ because a late row can undo an earlier decision: a lower ``seq`` with an implaus
 response's reading, and the key falls back to another response, to its value from before the stream, or to
 nothing. So the stream keeps every landed row and each key's original value, and settles the keys that a
 batch touches from those alone. Both are filed by day and zone bucket and are compacted as they fill, so what a
-batch reads does not grow with the number of batches before it.
+batch reads does not grow with the number of batches before it. Load can neither revise a stored instant nor add a
+fuel to it, so its rows for keys from before the stream decide nothing, and are neither kept nor settled.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +21,7 @@ from spotwatt.operators.cleaning import with_instants
 from spotwatt.operators.frames import union_all
 from spotwatt.schemas import SERIES_KEY, TIME
 from spotwatt.scratch import materialize
-from spotwatt.session import run_concurrently
+from spotwatt.session import map_concurrently
 from spotwatt.sources.monthly import ZONE_BUCKET, MonthlyTable, zone_bucket
 from spotwatt.streaming.batch_log import Ledger
 from spotwatt.streaming.runner import CATCH_UP, Pace, read_arrivals, start_stream
@@ -43,20 +44,20 @@ def start_ingestion(
             return rows.join(touched, key, "left_semi")
 
         arrived = materialize(batch)
-        touched, days, months = run_concurrently(
-            spark,
-            lambda: materialize(arrived.select(*key).distinct()),
-            lambda: landed.folder.parts_of(arrived),
-            lambda: table.parts_of(arrived),
-        )
-        current = at_touched_keys(table.read(months))
+        touched = arrived.select(*key).hint("merge")
+        days, months = map_concurrently(spark, lambda folder: folder.parts_of(arrived), [landed.folder, table])
+        current = table.read(months)
         earlier = materialize(at_touched_keys(landed.read(days, before_batch=batch_id)))
-        untouched_so_far = current.join(earlier.select(*key).distinct(), key, "left_anti")
-        run_concurrently(
-            spark,
-            lambda: originals.write(untouched_so_far, batch_id, compact=days),
-            lambda: landed.write(arrived, batch_id, compact=days),
-        )
+        seen = earlier.select(*key).hint("merge")
+        untouched_so_far = current.join(seen, key, "left_anti")
+        if feed.revisable or feed.is_wide:
+            records = {originals: at_touched_keys(untouched_so_far), landed: arrived}
+            current = at_touched_keys(current)
+        else:
+            arrived = materialize(arrived.join(untouched_so_far.hint("merge"), key, "left_anti"))
+            records = {landed: arrived}
+            current = current.join(seen, key, "left_semi")
+        map_concurrently(spark, lambda ledger: ledger.write(records[ledger], batch_id, compact=days), records)
         settled = _settle(earlier.unionByName(arrived), at_touched_keys(originals.read(days)), feed)
         changes = row_changes(current.select(*settled.columns), settled, feed.stored.key)
         table.apply(materialize(changes.withColumn("ingestion_timestamp", F.current_timestamp())))
