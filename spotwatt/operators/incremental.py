@@ -18,6 +18,7 @@ from spotwatt.operators.series import hourly_market
 from spotwatt.schemas import LOAD, PRICE, SERIES_KEY, TIME, ZONE
 from spotwatt.scratch import materialize
 
+OUTDATED = "outdated"
 DEFAULT_TOLERANCE = 1e-6
 # An anchor is normally a week back. This allows for gaps; a zone with longer ones is just rebuilt whole.
 ANCHOR_SEARCH_HOURS = 4 * WEEK_ROWS
@@ -67,19 +68,30 @@ def matrix_changes(
         scope: The result of :func:`rebuild_scope`.
         tolerance: The largest difference in a value that does not count as an update.
     """
+    rebuilt = rebuilt_rows(readings, scope).select(*saved.columns)
+    return row_changes(_affected(saved, scope), rebuilt, SERIES_KEY, tolerance)
+
+
+def rebuilt_rows(readings: DataFrame, scope: DataFrame) -> DataFrame:
+    """The matrix of ``readings`` from the first changed hour of each zone in the ``scope`` on."""
     anchor = F.col("anchor")
     needed = _beside_zones(readings, scope).where(anchor.isNull() | (hour_start(F.col(TIME)) > anchor[TIME]))
     anchors = scope.where(anchor.isNotNull()).select(ZONE, "anchor.*")
-    rebuilt = add_features(union_all([hourly_market(needed), anchors]))
+    return _affected(add_features(union_all([hourly_market(needed), anchors])), scope)
+
+
+def mark_outdated(saved: DataFrame, scope: DataFrame) -> DataFrame:
+    """Add ``outdated``: whether :func:`rebuilt_rows` take the place of a saved row."""
+    outdated = F.coalesce(F.col(TIME) >= F.col("first_changed"), F.lit(False))
+    return _beside_zones(saved, scope, "left").select(*saved.columns, outdated.alias(OUTDATED))
 
-    def affected(matrix: DataFrame) -> DataFrame:
-        return _beside_zones(matrix, scope).where(F.col(TIME) >= F.col("first_changed")).select(*saved.columns)
 
-    return row_changes(affected(saved), affected(rebuilt), SERIES_KEY, tolerance)
+def _affected(matrix: DataFrame, scope: DataFrame) -> DataFrame:
+    return _beside_zones(matrix, scope).where(F.col(TIME) >= F.col("first_changed")).select(*matrix.columns)
 
 
-def _beside_zones(series: DataFrame, zones: DataFrame) -> DataFrame:
+def _beside_zones(series: DataFrame, zones: DataFrame, how: str = "inner") -> DataFrame:
     """Join one row per zone onto a series. Salting by the hour keeps a zone that holds most rows out of one task."""
     salted = series.withColumn("salt", F.pmod(epoch_hour(F.col(TIME)), F.lit(_JOIN_SALTS)))
     copies = zones.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_JOIN_SALTS - 1))))
-    return salted.join(copies, [ZONE, "salt"]).drop("salt")
+    return salted.join(copies, [ZONE, "salt"], how).drop("salt")

@@ -7,12 +7,12 @@ from pyspark.sql.streaming import StreamingQuery
 from spotwatt.operators import next_hour
 from spotwatt.operators.frames import union_all
 from spotwatt.operators.series import READINGS_SCHEMA, resample_hourly, stack_readings
-from spotwatt.plans.transform import update_matrix
+from spotwatt.plans.transform import renew_matrix
 from spotwatt.schemas import FEATURE_MATRIX, LOAD, SERIES_KEY, STORED_LOAD, STORED_PRICES, STORED_TABLES, ZONE
 from spotwatt.sources.monthly import MonthlyTable, by_month_and_zone, parts_since
 from spotwatt.sources.tables import save_result
 from spotwatt.streaming.batch_log import ChangeLog, Ledger
-from spotwatt.streaming.runner import CATCH_UP, Pace, cached, read_arrivals, start_aggregation, start_stream
+from spotwatt.streaming.runner import CATCH_UP, Pace, read_arrivals, start_aggregation, start_stream
 
 
 def hourly_load_log(spark: SparkSession, state_dir: str) -> ChangeLog:
@@ -71,8 +71,7 @@ def start_feature_matrix(
     matrix = MonthlyTable(spark, matrix_path, FEATURE_MATRIX)
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch) as arrived:
-            readings.write(arrived, batch_id, compact=readings.folder.parts_of(arrived))
-            update_matrix(matrix, arrived, lambda since: readings.read(parts_since(readings.folder, since)), 0.0)
+        readings.write(batch, batch_id, compact=readings.folder.parts_of(batch))
+        renew_matrix(matrix, batch, lambda since: readings.read(parts_since(readings.folder, since)))
 
     return start_stream(stack_readings(*sources), update, state_dir, pace)
