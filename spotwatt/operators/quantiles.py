@@ -1,5 +1,6 @@
 """Exact and approximate quartiles, and bins of equal frequency."""
 
+import sys
 from collections.abc import Sequence
 from functools import reduce
 from operator import or_
@@ -8,10 +9,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spotwatt.operators.ordering import BLOCK, BLOCK_ROWS, KEY_ROWS, ROWS_BEFORE, block_offsets, range_blocks
+from spotwatt.scratch import materialize
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 DEFAULT_RANK_ERROR = 0.001
 
+# On a logarithmic scale this fine, values share a stretch if they are within about 0.2 percent of each other.
+_STRETCHES_PER_LOG = 512
+
 
 def exact_quartiles(rows: DataFrame, by: Sequence[str], value: str, interpolate: bool = True) -> DataFrame:
     """``p25``, ``p50`` and ``p75`` of each group that has a non-null value.
@@ -61,19 +66,44 @@ def equal_frequency_bins(rows: DataFrame, by: Sequence[str], value: str, bins: i
     Every row counts, so the bins do not depend on how the rows are laid out. All copies of a value go to the bin of
     their middle rank, which leaves a frequent value alone in its bin.
     """
-    counted = rows.where(F.col(value).isNotNull()).groupBy(*by, value).agg(F.count("*").alias("copies"))
-    blocked = range_blocks(counted, by, [value])
-    up_to_here = Window.partitionBy(*by, BLOCK).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    blocked = range_blocks(_runs_within_bins(rows, by, value, bins), by, ["lowest"])
+    up_to_here = Window.partitionBy(*by, BLOCK).orderBy("lowest").rowsBetween(Window.unboundedPreceding, 0)
     middle_rank = F.col(ROWS_BEFORE) + F.sum("copies").over(up_to_here) - F.col("copies") / 2
     return (
         blocked.join(block_offsets(blocked, by, weight="copies"), [*by, BLOCK])
-        .withColumn("bin", F.floor(middle_rank * bins / F.col(KEY_ROWS)))
+        .withColumn("bin", _bin_of(middle_rank, bins))
         .groupBy(*by, "bin")
-        .agg(F.min(value).alias("lowest"), F.max(value).alias("highest"))
+        .agg(F.min("lowest").alias("lowest"), F.max("highest").alias("highest"))
         .drop("bin")
     )
 
 
+def _runs_within_bins(rows: DataFrame, by: Sequence[str], value: str, bins: int) -> DataFrame:
+    """Runs of a group's values that no bin ends in, with their ``lowest``, ``highest`` and number of ``copies``.
+
+    Close values are counted as one stretch. Only the stretches in which a bin ends, at most ``bins`` in a group, are
+    taken apart, so most distinct values are never shuffled or sorted.
+    """
+    size = F.log1p(F.least(F.abs(F.col(value).cast("double")), F.lit(sys.float_info.max)))
+    stretch = (size * F.when(F.col(value) < 0, -_STRETCHES_PER_LOG).otherwise(_STRETCHES_PER_LOG)).cast("int")
+    blocked = rows.where(F.col(value).isNotNull()).withColumn(BLOCK, stretch)
+    ends = [F.min(value).alias("lowest"), F.max(value).alias("highest")]
+    stretches = materialize(block_offsets(blocked, by, extra=ends))
+    start, end = F.col(ROWS_BEFORE), F.col(ROWS_BEFORE) + F.col(BLOCK_ROWS)
+    is_cut = (_bin_of(start, bins) < _bin_of(end, bins)) & (F.col("lowest") < F.col("highest"))
+    return (
+        blocked.join(F.broadcast(stretches.where(is_cut)), [*by, BLOCK], "left_semi")
+        .groupBy(*by, value)
+        .agg(F.count("*").alias("copies"))
+        .select(*by, F.col(value).alias("lowest"), F.col(value).alias("highest"), "copies")
+        .union(stretches.where(~is_cut).select(*by, "lowest", "highest", BLOCK_ROWS))
+    )
+
+
+def _bin_of(rank: Column, bins: int) -> Column:
+    return F.floor(rank * bins / F.col(KEY_ROWS))
+
+
 def approximate_quartiles(
     rows: DataFrame, by: Sequence[str], value: str, rank_error: float = DEFAULT_RANK_ERROR
 ) -> DataFrame:
