@@ -58,7 +58,8 @@ def train_candidates(
 
     def attempt(candidate: Candidate) -> Trained | Exception:
         try:
-            return _keep(boost(points, candidate), in_datasets(sets, "test"), registry, runs[candidate])
+            fit = boost(points, candidate, len(candidates))
+            return _keep(fit, in_datasets(sets, "test"), registry, runs[candidate])
         except Exception as error:
             log.exception("Training of the %s candidate failed.", candidate.name)
             return error
